@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialtone.operators import calls as C
 from dialtone.operators import reports as R
+from dialtone.sources.exports import export_lines, read_lines
 from dialtone.sources.tables import read_messages
+from dialtone.sources.workspace import fresh_dir
 
 # SQL prefix: accepted messages (``msg``), call keys and the keyed call table
 # (``calls``), written over the raw ``call_messages`` table.
@@ -45,6 +47,14 @@ calls AS (
   FROM acc GROUP BY caller, callee, calltime)
 """
 
+
+
+def java_hash_sql(expr: str, n: int) -> str:
+    """SQL for the JVM string hash of an ``n``-character text, wrapped to 32 bits."""
+    terms = " + ".join(f"CAST(unicode(substr({expr}, {i + 1}, 1)) AS BIGINT) * {31 ** (n - 1 - i)}" for i in range(n))
+    return f"((({terms}) + 2147483648) % 4294967296 - 2147483648)"
+
+
 MONTHLY_CALL_COUNTS_SQL = CALLS_SQL + """
 SELECT caller, month, count(*) AS sum_count FROM calls GROUP BY caller, month
 """
@@ -285,3 +295,15 @@ def hot_caller_share(spark: SparkSession, data_dir: str, threshold: float = 0.01
 def invalid_calltime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls whose call time is not a real moment, by month text."""
     return R.invalid_calltime_report(_keys(spark, data_dir))
+
+
+PAIR_REPORT_EXPORT_SQL = CALLS_SQL + """
+SELECT '(' || caller || ',' || callee || ',' || count(*) || ')' AS line FROM calls GROUP BY caller, callee
+"""
+
+
+def pair_report_export(spark: SparkSession, data_dir: str, export_to: str | None = None) -> DataFrame:
+    """Write the pair report as ``(caller,callee,count)`` text lines and read the lines back."""
+    target = export_to or fresh_dir(spark, "pair_report")
+    export_lines(R.pair_call_counts(_keys(spark, data_dir)), target, "caller", "callee", "call_count")
+    return read_lines(spark, target)
