@@ -14,13 +14,25 @@ from dialtone.functions.values import call_timestamp, duration_seconds, month_of
 from dialtone.functions.wire import parse_wire, reject_reason
 
 
+def parsed_once(value: str):
+    """The parsed wire struct of ``value``, computed exactly once per row.
+
+    A filter on fields of a parsed column would otherwise be pushed below
+    the projection that parses, with the parse copied into every condition
+    (once per field tested).  Producing the struct from a one-element
+    ``explode`` keeps it a generated column, which filters cannot be pushed
+    through.
+    """
+    return F.explode(F.array(parse_wire(value)))
+
+
 def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its wire fields and reject reason (NULL when accepted).
 
     Columns: ``seq``, ``caller``, ``callee``, ``calltime``, ``duration``,
     ``reason`` plus the columns named in ``keep``.
     """
-    parsed = messages.select("seq", *keep, parse_wire("value").alias("_w"))
+    parsed = messages.select("seq", *keep, parsed_once("value").alias("_w"))
     w = F.col("_w")
     return parsed.select(
         "seq",
@@ -49,8 +61,9 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     aggregate with map-side combining, so a message delivered many times
     crosses the shuffle once per map task at most.
     """
-    parsed = messages.select("seq", "value", reject_reason(parse_wire("value")).alias("reason"))
-    return parsed.where(F.col("reason").isNotNull()).distinct()
+    parsed = messages.select("seq", "value", parsed_once("value").alias("_w"))
+    reasons = parsed.select("seq", "value", reject_reason(F.col("_w")).alias("reason"))
+    return reasons.where(F.col("reason").isNotNull()).distinct()
 
 
 def typed_calls(calls: DataFrame) -> DataFrame:
