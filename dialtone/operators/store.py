@@ -61,7 +61,7 @@ def rebuild_table(spark: SparkSession, calls: DataFrame, namespace: str, table:
     so the old files stay readable until the switch.
     """
     write_salted(calls, path, buckets)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{path.rsplit('/', 1)[0]}/_namespace'")
     spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALTED_CALLS.fields)
     spark.sql(
