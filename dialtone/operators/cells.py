@@ -27,22 +27,30 @@ def _is(family: str, qualifier: str):
     return (F.col("family") == family) & (F.col("qualifier") == qualifier)
 
 
-def scan_cells(cells: DataFrame) -> DataFrame:
-    """One typed row per row key: ``row_key, caller, callee, calltime, duration, duration_s``.
-
-    A cell that is absent gives NULL.  Only the four call cells are read;
-    the family and qualifier filter reaches the Parquet scan.
-    """
+def _call_cells_only(cells: DataFrame) -> DataFrame:
     wanted = None
     for family, qualifier, _ in CALL_CELLS:
         cond = _is(family, qualifier)
         wanted = cond if wanted is None else (wanted | cond)
-    known = cells.where(wanted)
-    gathered = known.groupBy("row_key").agg(
+    return cells.where(wanted)
+
+
+def scan_cells(cells: DataFrame, require: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per row key: ``row_key, caller, callee, calltime, duration, duration_s``.
+
+    A cell that is absent gives NULL.  One aggregate over the cells, sort
+    based so that memory per row key stays constant however many cells it
+    holds.  With ``require`` (output columns that must be present), rows
+    lacking them are dropped and only the four call cells are read: the
+    family and qualifier filter then reaches the Parquet scan.
+    """
+    source = _call_cells_only(cells) if require else cells
+    gathered = source.groupBy("row_key").agg(
         *[F.max(F.when(_is(f, q), F.col("value"))).alias(name) for f, q, name in CALL_CELLS]
     )
-    everything = cells.select("row_key").distinct()
-    return everything.join(gathered, "row_key", "left").select(
+    for name in require:
+        gathered = gathered.where(F.col(name).isNotNull())
+    return gathered.select(
         "row_key", "caller", "callee", "calltime", "duration", duration_seconds("duration").alias("duration_s")
     )
 
@@ -104,10 +112,8 @@ def incomplete_rows(cells: DataFrame) -> DataFrame:
 
 def stored_calls(cells: DataFrame) -> DataFrame:
     """Stored calls that have a caller, callee and call time: ``row_key, caller, callee, calltime, duration``."""
-    scanned = scan_cells(cells)
-    return scanned.where(
-        F.col("caller").isNotNull() & F.col("callee").isNotNull() & F.col("calltime").isNotNull()
-    ).select("row_key", "caller", "callee", "calltime", "duration")
+    scanned = scan_cells(cells, require=("caller", "callee", "calltime"))
+    return scanned.select("row_key", "caller", "callee", "calltime", "duration")
 
 
 def snapshot_monthly_counts(cells: DataFrame) -> DataFrame:
@@ -116,10 +122,8 @@ def snapshot_monthly_counts(cells: DataFrame) -> DataFrame:
     Each row key is one call; rows lacking the caller or call time, or with a
     call time under six characters, are left out.
     """
-    scanned = scan_cells(cells)
-    usable = scanned.where(
-        F.col("caller").isNotNull() & F.col("calltime").isNotNull() & (F.length("calltime") >= 6)
-    )
+    scanned = scan_cells(cells, require=("caller", "calltime"))
+    usable = scanned.where(F.length("calltime") >= 6)
     return usable.groupBy("caller", month_of("calltime").alias("month")).agg(F.count(F.lit(1)).alias("sum_count"))
 
 
