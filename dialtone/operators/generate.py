@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialtone.functions.values import pad_duration
-from dialtone.sources.workspace import work_root
+from dialtone.sources.workspace import materialize
 
 DEFAULT_START = dt.datetime(2018, 1, 1)
 DEFAULT_END = dt.datetime(2019, 1, 1)
@@ -32,14 +32,15 @@ def draw(seed: int, draw_no: int) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
-def index_entries(entries: DataFrame, order_col: str = "line_no") -> DataFrame:
+def index_entries(spark: SparkSession, entries: DataFrame, order_col: str = "line_no") -> DataFrame:
     """Number the entries ``0..m-1`` in ``order_col`` order without a single-task window.
 
-    Rows are range-partitioned by ``order_col`` and checkpointed, each
-    partition's row count gives its offset (a table with one row per
-    partition, broadcast), and rows are numbered within their partition.
+    Rows are range-partitioned by ``order_col`` and written to the work
+    folder (so the partition ids are fixed), each partition's row count gives
+    its offset (a table with one row per partition, broadcast), and rows are
+    numbered within their partition.
     """
-    ranged = entries.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ranged = materialize(spark, entries.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id()), "entries")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
     within = Window.partitionBy("_part").orderBy(order_col)
@@ -72,8 +73,7 @@ def generate_calls(spark: SparkSession, entries: DataFrame, n: int, seed: int =
     ``entries`` holds ``line_no, tel``; every entry counts, repeats included.
     Fewer than two entries is an error.
     """
-    work_root(spark)
-    indexed = index_entries(entries.select("line_no", "tel"))
+    indexed = index_entries(spark, entries.select("line_no", "tel"))
     m = indexed.count()
     if m < 2:
         raise ValueError(f"need at least two directory entries to draw calls, found {m}")

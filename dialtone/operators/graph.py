@@ -15,18 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtone.sources.workspace import fresh_dir, work_root
-
-
-def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared work folder and read it back.
-
-    Cuts the lineage like ``checkpoint()`` but computes the plan once: the
-    write job is the only job, and the files outlive any executor.
-    """
-    path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+from dialtone.sources.workspace import materialize, work_root
 
 
 def nodes_of(keys: DataFrame) -> DataFrame:
