@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dialtone.operators import calls as C
 from dialtone.operators import lookup as L
 from dialtone.operators import reports as R
+from dialtone.operators import store as T
 from dialtone.plans.call_reports import CALLS_SQL, java_hash_sql
 from dialtone.sources.tables import read_messages, read_requests
+from dialtone.sources.workspace import fresh_dir
 
 # SQL: valid requests with month indexes (``req``) and their months (``req_months``).
 REQUESTS_SQL = r"""
@@ -80,3 +82,18 @@ def call_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     calls = C.latest_calls(read_messages(spark, data_dir))
     return L.calls_lookup(read_requests(spark, data_dir), calls)
+
+
+SALTED_CALL_LOOKUP_SQL = CALL_LOOKUP_BATCH_SQL
+
+
+def salted_call_lookup(spark: SparkSession, data_dir: str, buckets: int = 6) -> DataFrame:
+    """Answer the lookup requests from the salted, month-partitioned call table.
+
+    Compacts the message log into the salted layout, then reads only the
+    (month, salt) folders the requests need.  Same rows as
+    :func:`call_lookup_batch`.
+    """
+    path = fresh_dir(spark, "salted_lookup")
+    T.write_salted(C.latest_calls(read_messages(spark, data_dir)), path, buckets)
+    return L.calls_lookup_salted(spark, T.read_salted(spark, path), read_requests(spark, data_dir), buckets)

@@ -57,3 +57,16 @@ def test_lookup_counts_match_lookup_rows(spark):
     counts = {r.request_id: (r.months, r.calls) for r in
               L.lookup_call_counts(requests_df(spark), R.monthly_call_counts(C.call_keys(msgs))).collect()}
     assert counts == {1: (4, 0), 2: (2, 4), 3: (0, 0), 4: (1, 1)}
+
+
+def test_salted_lookup_prunes_partitions(spark, tmp_out):
+    from dialtone.operators import store as T
+
+    calls = C.latest_calls(messages_df(spark))
+    T.write_salted(calls, f"{tmp_out}/salted")
+    salted = T.read_salted(spark, f"{tmp_out}/salted")
+    found = L.calls_lookup_salted(spark, salted, requests_df(spark))
+    plain = L.calls_lookup(requests_df(spark), calls)
+    assert sorted(found.collect()) == sorted(plain.collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "201801" in plan
