@@ -16,7 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialtone.functions.values import call_timestamp, epoch_seconds_utc, is_month_key, month_index, month_of
+from dialtone.functions.values import (
+    call_timestamp,
+    epoch_seconds_utc,
+    is_month_key,
+    month_from_index,
+    month_index,
+    month_of,
+)
 
 
 def monthly_call_counts(keys: DataFrame) -> DataFrame:
@@ -297,3 +304,34 @@ def invalid_calltime_report(keys: DataFrame) -> DataFrame:
     return bad.groupBy(month_of("calltime").alias("month")).agg(
         F.count(F.lit(1)).alias("bad_calls"), F.min("calltime").alias("example")
     )
+
+
+def caller_churn(keys: DataFrame) -> DataFrame:
+    """Callers active in a calendar month and silent in the next: ``month, churned, active, churn_rate``.
+
+    Only valid ``yyyyMM`` months count; the last month of the data has no
+    following month to judge and is left out.  The per-caller pass holds one
+    row per active month.
+    """
+    monthly = _valid_monthly(keys).select("caller", "_mi")
+    following = Window.partitionBy("caller").orderBy("_mi")
+    flagged = monthly.withColumn("_next", F.lead("_mi").over(following))
+    last = monthly.agg(F.max("_mi").alias("_last")).withColumn("_k", F.lit(1))
+    judged = flagged.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k").where(F.col("_mi") < F.col("_last"))
+    churned = F.col("_next").isNull() | (F.col("_next") != F.col("_mi") + 1)
+    per_month = judged.groupBy("_mi").agg(
+        F.sum(churned.cast("bigint")).alias("churned"), F.count(F.lit(1)).alias("active")
+    )
+    return per_month.select(
+        month_from_index("_mi").alias("month"), "churned", "active", (F.col("churned") / F.col("active")).alias("churn_rate")
+    )
+
+
+def pair_duration_totals(calls: DataFrame) -> DataFrame:
+    """Latest durations per directed pair: ``caller, callee, calls, timed_calls, total_duration_s, avg_duration_s``."""
+    return calls.groupBy("caller", "callee").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count("duration_s").alias("timed_calls"),
+        F.sum("duration_s").cast("bigint").alias("total_duration_s"),
+        F.avg("duration_s").alias("avg_duration_s"),
+    )

@@ -307,3 +307,30 @@ def pair_report_export(spark: SparkSession, data_dir: str, export_to: str | None
     target = export_to or fresh_dir(spark, "pair_report")
     export_lines(R.pair_call_counts(_keys(spark, data_dir)), target, "caller", "callee", "call_count")
     return read_lines(spark, target)
+
+
+CALLER_CHURN_SQL = CALLS_SQL + _VALID_MONTHLY_SQL + """
+, last AS (SELECT max(mi) AS last_mi FROM m)
+SELECT printf('%04d%02d', a.mi // 12, a.mi % 12 + 1) AS month,
+       count(*) FILTER (WHERE b.caller IS NULL) AS churned, count(*) AS active,
+       count(*) FILTER (WHERE b.caller IS NULL) / count(*) AS churn_rate
+FROM m a LEFT JOIN m b ON b.caller = a.caller AND b.mi = a.mi + 1, last
+WHERE a.mi < last.last_mi
+GROUP BY a.mi
+"""
+
+PAIR_DURATION_TOTALS_SQL = CALLS_SQL + """
+SELECT caller, callee, count(*) AS calls, count(duration_s) AS timed_calls,
+       CAST(sum(duration_s) AS BIGINT) AS total_duration_s, avg(duration_s) AS avg_duration_s
+FROM calls GROUP BY caller, callee
+"""
+
+
+def caller_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, callers active that month and silent the next, and their share."""
+    return R.caller_churn(_keys(spark, data_dir))
+
+
+def pair_duration_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and average latest call duration per directed caller-callee pair."""
+    return R.pair_duration_totals(_latest(spark, data_dir))
