@@ -39,13 +39,15 @@ def salted_layout(calls: DataFrame, buckets: int = 6) -> DataFrame:
 def write_salted(calls: DataFrame, path: str, buckets: int = 6) -> None:
     """Write keyed calls to ``path`` partitioned by ``month`` and ``salt``.
 
-    Rows are clustered by (month, salt) before the write so each task writes
-    few files, and sorted by caller and call time inside each file so that
-    Parquet min/max statistics let a lookup skip row groups.
+    Rows are range-partitioned on (month, salt, caller, calltime): each task
+    writes a contiguous key range, so it touches one or a few partition
+    folders, a large folder (or one busy subscriber) is split across tasks
+    instead of landing in one, and files are sorted by caller and call time
+    so Parquet min/max statistics let a lookup skip row groups.
     """
     laid = salted_layout(calls, buckets).select(*[f.name for f in SALTED_CALLS.fields])
     (
-        laid.repartition("month", "salt")
+        laid.repartitionByRange("month", "salt", "caller", "calltime")
         .sortWithinPartitions("month", "salt", "caller", "calltime")
         .write.mode("errorifexists")
         .partitionBy("month", "salt")
