@@ -91,6 +91,6 @@ def unknown_numbers(roles: DataFrame, entries: DataFrame) -> DataFrame:
 
 def inactive_contacts(entries: DataFrame, keys: DataFrame) -> DataFrame:
     """Listed numbers that never made or received a call: ``tel, entries``."""
-    active = keys.select(F.col("caller").alias("tel")).unionByName(keys.select(F.col("callee").alias("tel"))).distinct()
+    active = keys.select(F.explode(F.array("caller", "callee")).alias("tel")).distinct()
     listed = entries.groupBy("tel").agg(F.count(F.lit(1)).alias("entries"))
     return listed.join(active, "tel", "left_anti")

@@ -135,6 +135,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     ``v``; every common ``w`` closes the triangle ``u, v, w`` exactly once.
     Set intersection replaces enumerating neighbour pairs.
     """
+    edges = materialize(edges.sparkSession, edges, "triangles/edges")
     ends = edges.select(F.col("a").alias("tel")).unionByName(edges.select(F.col("b").alias("tel")))
     degree = ends.groupBy("tel").agg(F.count(F.lit(1)).alias("deg"))
     da = degree.select(F.col("tel").alias("a"), F.col("deg").alias("da"))

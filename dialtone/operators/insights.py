@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions.values import call_timestamp, is_month_key, month_from_index, month_index, month_of
-from dialtone.operators.reports import pair_call_counts
+from dialtone.sources.workspace import materialize
 
 SHORT_CALL_S = 30
 NIGHT_HOURS = (22, 6)
@@ -97,6 +97,8 @@ def volume_forecast(keys: DataFrame) -> DataFrame:
     monthly = keys.where(is_month_key(month_of("calltime"))).groupBy(
         "caller", month_index(month_of("calltime")).alias("x")
     ).agg(F.count(F.lit(1)).cast("double").alias("y"))
+    # Written once: both the last month of the data and the per-caller sums read it.
+    monthly = materialize(keys.sparkSession, monthly, "forecast/monthly")
     last = monthly.agg(F.max("x").alias("last_x")).withColumn("_k", F.lit(1))
     sums = monthly.groupBy("caller").agg(
         F.min("x").alias("first_x"), F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy")
@@ -135,26 +137,42 @@ def nuisance_scores(calls: DataFrame, min_partners: int = 1) -> DataFrame:
     * ``repeat_rate``: calls per partner; nuisance callers rarely call twice.
 
     ``score = log1p(partners) * short_share * (1 - callback_share) / repeat_rate``;
-    higher is more suspicious.
+    higher is more suspicious.  Call-backs are found by folding each pair
+    onto its unordered form, so no self-join of the pair table is needed.
     """
-    pairs = pair_call_counts(calls)
-    back = pairs.select(F.col("callee").alias("caller"), F.col("caller").alias("callee"), F.lit(1).alias("called_back"))
-    with_back = pairs.join(back, ["caller", "callee"], "left")
-    reach = with_back.groupBy("caller").agg(
-        F.sum("call_count").alias("calls"),
-        F.count(F.lit(1)).alias("partners"),
-        F.sum(F.coalesce("called_back", F.lit(0))).alias("callbacks"),
+    per_pair = calls.groupBy("caller", "callee").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("duration_s").alias("timed"),
+        F.sum((F.col("duration_s") < SHORT_CALL_S).cast("int")).alias("short"),
     )
-    timing = calls.groupBy("caller").agg(
-        F.count("duration_s").alias("timed"), F.sum((F.col("duration_s") < SHORT_CALL_S).cast("int")).alias("short")
+    a = F.least("caller", "callee")
+    b = F.greatest("caller", "callee")
+    forward = F.col("caller") == a
+    folded = per_pair.groupBy(a.alias("a"), b.alias("b")).agg(
+        *[F.sum(F.when(forward, F.col(c))).alias(f"ab_{c}") for c in ("n", "timed", "short")],
+        *[F.sum(F.when(~forward, F.col(c))).alias(f"ba_{c}") for c in ("n", "timed", "short")],
     )
-    joined = reach.join(timing, "caller").where(F.col("partners") >= min_partners)
+    both_ways = F.col("ab_n").isNotNull() & F.col("ba_n").isNotNull() & (F.col("a") != F.col("b"))
+    sides = F.array(
+        F.struct(F.col("a").alias("tel"), F.col("ab_n").alias("n"), F.col("ab_timed").alias("timed"),
+                 F.col("ab_short").alias("short"), both_ways.cast("int").alias("back")),
+        F.struct(F.col("b").alias("tel"), F.col("ba_n").alias("n"), F.col("ba_timed").alias("timed"),
+                 F.col("ba_short").alias("short"), both_ways.cast("int").alias("back")),
+    )
+    directed = folded.select(F.inline(sides)).where(F.col("n").isNotNull())
+    per_caller = directed.groupBy("tel").agg(
+        F.sum("n").alias("calls"),
+        F.count(F.lit(1)).alias("partners"),
+        F.sum("back").alias("callbacks"),
+        F.sum("timed").alias("timed"),
+        F.sum("short").alias("short"),
+    ).where(F.col("partners") >= min_partners)
     short_share = F.when(F.col("timed") > 0, F.col("short") / F.col("timed")).otherwise(F.lit(0.0))
     callback_share = F.col("callbacks") / F.col("partners")
     repeat_rate = F.col("calls") / F.col("partners")
     score = F.log1p("partners") * short_share * (1 - callback_share) / repeat_rate
-    return joined.select(
-        F.col("caller").alias("tel"),
+    return per_caller.select(
+        "tel",
         F.col("calls").cast("bigint").alias("calls"),
         F.col("partners").cast("bigint").alias("partners"),
         short_share.alias("short_share"),

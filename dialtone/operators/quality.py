@@ -80,33 +80,32 @@ def correction_audit(messages: DataFrame) -> DataFrame:
 def duplicate_message_summary(messages: DataFrame) -> DataFrame:
     """One row: ``rows, messages, accepted, calls, replayed_calls, corrected_calls``.
 
-    Message-level and call-level counts are folded into one global aggregate
-    over a tagged union, so the row is built without joining partial results.
+    One chain of aggregates over a single parse of the log: per message (which
+    collapses redelivered copies), per call and duration text, per call, then
+    one global row.  Rejected messages ride along under a separate flag, so no
+    branch filters below a shared aggregate and the log is read once.
     """
-    classified = classify_messages(messages)
-    per_seq = classified.groupBy("seq", "reason", "caller", "callee", "calltime", "duration").agg(
+    classified = classify_messages(messages).withColumn("acc", F.col("reason").isNull())
+    per_seq = classified.groupBy("seq", "acc", "caller", "callee", "calltime", "duration").agg(
         F.count(F.lit(1)).alias("n")
     )
-    per_text = per_seq.where(F.col("reason").isNull()).groupBy("caller", "callee", "calltime", "duration").agg(
-        F.count(F.lit(1)).alias("seqs")
+    per_text = per_seq.groupBy("acc", "caller", "callee", "calltime", "duration").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("seqs")
     )
-    per_call = per_text.groupBy("caller", "callee", "calltime").agg(
-        F.sum("seqs").alias("seqs"), F.count(F.lit(1)).alias("texts")
-    )
-    zero = F.lit(0).cast("bigint")
-    msg_part = per_seq.select(
-        F.col("n").cast("bigint").alias("rows"), F.lit(1).cast("bigint").alias("messages"),
-        F.col("reason").isNull().cast("bigint").alias("accepted"),
-        zero.alias("calls"), zero.alias("replayed_calls"), zero.alias("corrected_calls"),
+    per_call = per_text.groupBy("acc", "caller", "callee", "calltime").agg(
+        F.sum("rows").alias("rows"), F.sum("seqs").alias("seqs"), F.count(F.lit(1)).alias("texts")
     )
-    call_part = per_call.select(
-        zero.alias("rows"), zero.alias("messages"), zero.alias("accepted"), F.lit(1).cast("bigint").alias("calls"),
-        (F.col("seqs") >= 2).cast("bigint").alias("replayed_calls"),
-        (F.col("texts") >= 2).cast("bigint").alias("corrected_calls"),
+    acc = F.col("acc")
+    totals = per_call.agg(
+        F.sum("rows").alias("rows"),
+        F.sum("seqs").alias("messages"),
+        F.sum(F.when(acc, F.col("seqs")).otherwise(0)).alias("accepted"),
+        F.sum(acc.cast("bigint")).alias("calls"),
+        F.sum((acc & (F.col("seqs") >= 2)).cast("bigint")).alias("replayed_calls"),
+        F.sum((acc & (F.col("texts") >= 2)).cast("bigint")).alias("corrected_calls"),
     )
     cols = ["rows", "messages", "accepted", "calls", "replayed_calls", "corrected_calls"]
-    both = msg_part.unionByName(call_part)
-    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+    return totals.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
 def offset_gap_check(messages: DataFrame) -> DataFrame:

@@ -241,13 +241,18 @@ def call_sessions(keys: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
 
 
 def number_roles(keys: DataFrame) -> DataFrame:
-    """Calls made and received per number: ``tel, calls_made, calls_received``."""
-    made = keys.groupBy(F.col("caller").alias("tel")).agg(F.count(F.lit(1)).alias("m"))
-    got = keys.groupBy(F.col("callee").alias("tel")).agg(F.count(F.lit(1)).alias("r"))
-    both = made.select("tel", "m", F.lit(0).cast("bigint").alias("r")).unionByName(
-        got.select("tel", F.lit(0).cast("bigint").alias("m"), "r")
+    """Calls made and received per number: ``tel, calls_made, calls_received``.
+
+    Each call is exploded into its two roles and summed in one aggregate, so
+    the calls are read once.
+    """
+    roles = F.array(
+        F.struct(F.col("caller").alias("tel"), F.lit(1).alias("m"), F.lit(0).alias("r")),
+        F.struct(F.col("callee").alias("tel"), F.lit(0).alias("m"), F.lit(1).alias("r")),
+    )
+    return keys.select(F.inline(roles)).groupBy("tel").agg(
+        F.sum("m").cast("bigint").alias("calls_made"), F.sum("r").cast("bigint").alias("calls_received")
     )
-    return both.groupBy("tel").agg(F.sum("m").cast("bigint").alias("calls_made"), F.sum("r").cast("bigint").alias("calls_received"))
 
 
 def number_degrees(keys: DataFrame) -> DataFrame:
@@ -311,18 +316,20 @@ def caller_churn(keys: DataFrame) -> DataFrame:
 
     Only valid ``yyyyMM`` months count; the last month of the data has no
     following month to judge and is left out.  The per-caller pass holds one
-    row per active month.
+    row per active month, and the last month is found on the per-month table
+    (one row per month).
     """
     monthly = _valid_monthly(keys).select("caller", "_mi")
     following = Window.partitionBy("caller").orderBy("_mi")
     flagged = monthly.withColumn("_next", F.lead("_mi").over(following))
-    last = monthly.agg(F.max("_mi").alias("_last")).withColumn("_k", F.lit(1))
-    judged = flagged.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k").where(F.col("_mi") < F.col("_last"))
     churned = F.col("_next").isNull() | (F.col("_next") != F.col("_mi") + 1)
-    per_month = judged.groupBy("_mi").agg(
+    per_month = flagged.groupBy("_mi").agg(
         F.sum(churned.cast("bigint")).alias("churned"), F.count(F.lit(1)).alias("active")
     )
-    return per_month.select(
+    judged = per_month.withColumn("_last", F.max("_mi").over(Window.partitionBy(F.lit(0)))).where(
+        F.col("_mi") < F.col("_last")
+    )
+    return judged.select(
         month_from_index("_mi").alias("month"), "churned", "active", (F.col("churned") / F.col("active")).alias("churn_rate")
     )
 
