@@ -60,3 +60,13 @@ def test_no_python_evaluation_in_batch_jobs(spark, small_dir, name):
     plan = _plan(catalogue()[name](spark, small_dir))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
+
+
+@pytest.mark.parametrize("name", sorted(set(catalogue()) - STREAMING_OR_WRITING))
+def test_message_log_is_read_at_most_once(spark, small_dir, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(catalogue()[name](spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"FileScan parquet [^\n]*call_messages", plan)) <= 1
