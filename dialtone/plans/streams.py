@@ -68,9 +68,7 @@ def _run(query) -> None:
 def ingest_call_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stream into a call log and a quarantine; return the call log."""
     root = fresh_dir(spark, "ingest")
-    calls_q, rejects_q = J.ingest(_source(spark, data_dir), f"{root}/calls", f"{root}/quarantine", f"{root}/checkpoints", DRAIN)
-    _run(calls_q)
-    _run(rejects_q)
+    _run(J.ingest(_source(spark, data_dir), f"{root}/calls", f"{root}/quarantine", f"{root}/checkpoint", DRAIN))
     log = J.read_call_log(spark, f"{root}/calls")
     return log.drop("publish_ts")
 
@@ -78,9 +76,7 @@ def ingest_call_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the stream and read the keyed call table it maintains."""
     root = fresh_dir(spark, "keyed_store")
-    calls_q, rejects_q = J.ingest(_source(spark, data_dir), f"{root}/calls", f"{root}/quarantine", f"{root}/checkpoints", DRAIN)
-    _run(calls_q)
-    _run(rejects_q)
+    _run(J.ingest(_source(spark, data_dir), f"{root}/calls", f"{root}/quarantine", f"{root}/checkpoint", DRAIN))
     return J.keyed_store(spark, f"{root}/calls")
 
 
@@ -128,9 +124,5 @@ def stream_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream accepted messages into the cell store (rejects to a quarantine); return the store content."""
     root = fresh_dir(spark, "cells")
-    source = _source(spark, data_dir)
-    cells_q = J.start_query(J.cells_stream(source), f"{root}/checkpoints/cells", DRAIN, f"{root}/cells")
-    rejects_q = J.start_query(J.rejected(source), f"{root}/checkpoints/rejects", DRAIN, f"{root}/quarantine")
-    _run(cells_q)
-    _run(rejects_q)
+    _run(J.ingest_cells(_source(spark, data_dir), f"{root}/cells", f"{root}/quarantine", f"{root}/checkpoint", DRAIN))
     return J.read_cell_store(spark, f"{root}/cells")

@@ -10,12 +10,14 @@ bounded, the watermark is on ``publish_ts``, which follows the log order.
 
 Sinks:
 
-* Append-only Parquet logs (file sink, exactly-once through its commit
-  log).  Redelivered messages are byte-for-byte copies, so readers collapse
-  them with ``distinct``; the keyed views take the greatest ``seq``.
+* Append-only Parquet logs.  Each micro-batch is parsed once and written
+  into its own ``batch_id`` partition of the call log and of the quarantine,
+  replacing that partition if the batch is retried, so every batch lands
+  exactly once.  Redelivered messages are byte-for-byte copies, so readers
+  collapse them with ``distinct``; the keyed views take the greatest ``seq``.
 * Change logs for running aggregates: each micro-batch writes the groups it
-  updated into its own ``batch_id`` partition, replacing that partition if
-  the batch is retried, and readers keep the latest version of every group.
+  updated into its own ``batch_id`` partition in the same way, and readers
+  keep the latest version of every group.
 """
 
 from __future__ import annotations
@@ -48,10 +50,8 @@ def _classified(messages: DataFrame) -> DataFrame:
     return classify_messages(messages, keep=("publish_ts", "value"))
 
 
-def accepted_calls(messages: DataFrame) -> DataFrame:
-    """Accepted messages typed as calls, in the call-log columns."""
-    acc = _classified(messages).where(F.col("reason").isNull())
-    return acc.select(
+def _calls_of(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).select(
         "seq", "caller", "callee", "calltime", "duration",
         duration_seconds("duration").alias("duration_s"),
         call_timestamp("calltime").alias("call_ts"),
@@ -60,25 +60,67 @@ def accepted_calls(messages: DataFrame) -> DataFrame:
     )
 
 
+def _rejects_of(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select("seq", "value", "reason", "publish_ts")
+
+
+def accepted_calls(messages: DataFrame) -> DataFrame:
+    """Accepted messages typed as calls, in the call-log columns."""
+    return _calls_of(_classified(messages))
+
+
 def rejected(messages: DataFrame) -> DataFrame:
     """Rejected messages: ``seq, value, reason, publish_ts``."""
-    return _classified(messages).where(F.col("reason").isNotNull()).select("seq", "value", "reason", "publish_ts")
+    return _rejects_of(_classified(messages))
 
 
-def ingest(messages: DataFrame, log_path: str, quarantine_path: str, checkpoint_root: str,
-           trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``<path>/batch_id=<n>``, replacing that partition on retry."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def split_writer(outputs: list[tuple[Callable[[DataFrame], DataFrame], str]]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing several projections of one parsed batch.
+
+    The batch is parsed once and kept while each ``(projection, path)`` is
+    written to its own per-batch partition.  A micro-batch always holds the
+    same offsets, so a retried batch rewrites the same rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            for project, path in outputs:
+                write_batch_partition(project(kept), path, batch_id)
+        finally:
+            kept.unpersist()
+
+    return write
+
+
+def ingest(messages: DataFrame, log_path: str, quarantine_path: str, checkpoint: str,
+           trigger: dict | None = None) -> StreamingQuery:
     """Validate and type the stream; append calls to a log and rejects to a quarantine.
 
-    Two queries with their own checkpoints read the same source; each sink is
-    exactly-once, so a restart neither loses nor repeats a batch.
+    One query parses each micro-batch once and writes both outputs; offsets
+    and batch ids live in the checkpoint, so a restart neither loses nor
+    repeats a batch.
     """
-    calls_q = start_query(accepted_calls(messages), f"{checkpoint_root}/calls", trigger, log_path)
-    rejects_q = start_query(rejected(messages), f"{checkpoint_root}/rejects", trigger, quarantine_path)
-    return calls_q, rejects_q
+    writer = split_writer([(_calls_of, log_path), (_rejects_of, quarantine_path)])
+    return start_query(_classified(messages), checkpoint, trigger, batch_fn=writer)
 
 
 def read_call_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The call log with redelivered copies collapsed: one row per ``seq``."""
+    """The call log with redelivered copies collapsed: one row per ``seq``.
+
+    Copies are byte-for-byte equal, so ``distinct`` on the row collapses them.
+    """
     return spark.read.parquet(log_path).select(*CALL_LOG_COLUMNS).distinct()
 
 
@@ -93,20 +135,10 @@ def keyed_store(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def changes_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each batch's updated groups to ``batch_id=<n>``.
-
-    Dynamic partition overwrite replaces only the batch's own partition, so
-    a retried batch leaves exactly one copy.
-    """
+    """A ``foreachBatch`` function that writes each batch's updated groups to ``batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        write_batch_partition(batch, path, batch_id)
 
     return write
 
@@ -178,9 +210,8 @@ def late_calls_stream(messages: DataFrame, late_after_s: int = LATE_AFTER_S) ->
     )
 
 
-def cells_stream(messages: DataFrame) -> DataFrame:
-    """Four store cells per accepted message, versioned by ``seq``."""
-    acc = _classified(messages).where(F.col("reason").isNull())
+def _cells_of(classified: DataFrame) -> DataFrame:
+    acc = classified.where(F.col("reason").isNull())
     cells = F.array(
         F.struct(F.lit("caller").alias("family"), F.lit("caller1").alias("qualifier"), F.col("caller").alias("value")),
         F.struct(F.lit("caller").alias("family"), F.lit("caller2").alias("qualifier"), F.col("callee").alias("value")),
@@ -190,6 +221,18 @@ def cells_stream(messages: DataFrame) -> DataFrame:
     return acc.select(row_key("caller", "callee", "calltime").alias("row_key"), "seq", F.inline(cells))
 
 
+def cells_stream(messages: DataFrame) -> DataFrame:
+    """Four store cells per accepted message, versioned by ``seq``."""
+    return _cells_of(_classified(messages))
+
+
+def ingest_cells(messages: DataFrame, cells_path: str, quarantine_path: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Write accepted messages to the cell store and rejects to a quarantine, one parse per batch."""
+    writer = split_writer([(_cells_of, cells_path), (_rejects_of, quarantine_path)])
+    return start_query(_classified(messages), checkpoint, trigger, batch_fn=writer)
+
+
 def read_cell_store(spark: SparkSession, path: str) -> DataFrame:
     """Current store content: under each row key, the cells of its greatest ``seq``."""
     cells = spark.read.parquet(path).select("row_key", "seq", "family", "qualifier", "value")

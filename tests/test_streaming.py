@@ -25,12 +25,10 @@ def test_ingest_restarts_without_loss_or_repeat(spark, tmp_out):
     landing = f"{tmp_out}/landing"
     _land(spark, landing, [WIRE_LINES[:4], WIRE_LINES[4:8]])
     args = (f"{tmp_out}/log", f"{tmp_out}/quarantine", f"{tmp_out}/ck", DRAIN)
-    for q in J.ingest(_stream(spark, landing), *args):
-        q.awaitTermination()
+    J.ingest(_stream(spark, landing), *args).awaitTermination()
     _land(spark, landing + "-late", [WIRE_LINES[8:], WIRE_LINES[:2]])
     spark.read.parquet(landing + "-late/*").write.mode("append").parquet(f"{landing}/part-900")
-    for q in J.ingest(_stream(spark, landing), *args):
-        q.awaitTermination()
+    J.ingest(_stream(spark, landing), *args).awaitTermination()
     log = J.read_call_log(spark, f"{tmp_out}/log")
     assert sorted(r.seq for r in log.collect()) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
     quarantine = {r.seq: r.reason for r in J.read_quarantine(spark, f"{tmp_out}/quarantine").collect()}
