@@ -64,12 +64,6 @@ def reject_reason(parsed: Column) -> Column:
     )
 
 
-def is_json_object(value: Column | str) -> Column:
-    """True when the value parses as a JSON object."""
-    parsed = parse_wire(value)
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
-
-
 def json_members(value: Column | str) -> Column:
     """Top-level members of a JSON object as ``map<string, variant>``, NULL when not an object."""
     return F.from_json(col_(value), "map<string,variant>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})

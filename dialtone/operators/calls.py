@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.functions.values import call_timestamp, duration_seconds, month_of
+from dialtone.functions.values import duration_seconds
 from dialtone.operators.decode import accepted_messages
 
 CALL_KEY = ("caller", "callee", "calltime")
@@ -43,8 +43,3 @@ def upsert_calls(accepted: DataFrame) -> DataFrame:
 def latest_calls(messages: DataFrame) -> DataFrame:
     """The keyed call table of a message log (see :func:`upsert_calls`)."""
     return upsert_calls(accepted_messages(messages))
-
-
-def with_call_fields(calls: DataFrame) -> DataFrame:
-    """Add ``month`` (first six characters of the call time) and ``call_ts``."""
-    return calls.withColumns({"month": month_of("calltime"), "call_ts": call_timestamp("calltime")})

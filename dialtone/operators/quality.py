@@ -17,7 +17,6 @@ from dialtone.operators.decode import classify_messages
 
 _OK = "accepted"
 _MICROS_PER_DAY = 86_400_000_000
-_MICROS_PER_HOUR = 3_600_000_000
 
 
 def utc_day(ts):
@@ -25,12 +24,6 @@ def utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts) if isinstance(ts, str) else ts) / _MICROS_PER_DAY).cast("int"))
 
 
-def utc_hour(ts):
-    """An instant truncated to the start of its hour in UTC, whatever the session time zone."""
-    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.timestamp_micros(F.floor(micros / _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
-
-
 def message_quality_summary(messages: DataFrame) -> DataFrame:
     """Per UTC day of ``publish_ts``: delivered rows, distinct messages, redelivered, accepted and rejects by reason."""
     classified = classify_messages(messages, keep=("publish_ts",)).select(

@@ -11,6 +11,7 @@ from dialtone.operators import contacts as K
 from dialtone.operators import generate as G
 from dialtone.plans.call_reports import CALLS_SQL
 from dialtone.plans.directory import ENTRIES_SQL
+from dialtone.sources.stream import publish_to_kafka
 from dialtone.sources.tables import read_contact_lines, read_messages
 from dialtone.sources.workspace import fresh_dir
 
@@ -68,17 +69,23 @@ def calls_generate(spark: SparkSession, data_dir: str, n: int | None = None, see
 
 
 def produce_call_messages(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = DEFAULT_SEED,
-                          target: str | None = None) -> DataFrame:
-    """Load the directory, draw calls, render each as a JSON message and publish it to a folder.
+                          target: str | None = None, kafka_servers: str | None = None,
+                          topic: str = "calllog") -> DataFrame:
+    """Load the directory, draw calls, render each as a JSON message and publish it.
 
-    Columns: ``id, caller, callee, calltime, duration, value``.
+    Messages go to the Kafka ``topic`` when ``kafka_servers`` is given, else
+    to a folder, one message per line.  Columns: ``id, caller, callee,
+    calltime, duration, value``.
     """
     calls = calls_generate(spark, data_dir, n, seed)
     rendered = calls.select(
         "id", "caller", "callee", "calltime", pad_duration("duration_s").alias("duration"),
         G.render_message(F.col("caller"), F.col("callee"), F.col("calltime"), F.col("duration_s")).alias("value"),
     )
-    G.write_messages(rendered, target or fresh_dir(spark, "produced_messages"))
+    if kafka_servers:
+        publish_to_kafka(rendered, kafka_servers, topic)
+    else:
+        G.write_messages(rendered, target or fresh_dir(spark, "produced_messages"))
     return rendered
 
 
