@@ -25,15 +25,20 @@ def call_keys(messages: DataFrame) -> DataFrame:
     return accepted_messages(messages).select(*CALL_KEY).distinct()
 
 
-def upsert_calls(accepted: DataFrame) -> DataFrame:
+def upsert_calls(accepted: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Reduce accepted messages to one row per call triple, greatest ``seq`` winning.
 
     The winner's duration wins even when smaller; rows repeated with the same
     ``seq`` are copies and change nothing, and applying any subset of the
-    messages again gives the same table, in any order.
+    messages again gives the same table, in any order.  With ``existing`` (a
+    keyed call table from an earlier run) the messages are applied on top of
+    it: a replayed older message never replaces a newer stored row.
     Columns: ``caller, callee, calltime, duration, duration_s, seq``.
     """
-    reduced = accepted.groupBy(*CALL_KEY).agg(
+    rows = accepted.select(*CALL_KEY, "duration", "seq")
+    if existing is not None:
+        rows = rows.unionByName(existing.select(*CALL_KEY, "duration", "seq"))
+    reduced = rows.groupBy(*CALL_KEY).agg(
         F.max_by(F.col("duration"), F.col("seq")).alias("duration"),
         F.max("seq").alias("seq"),
     )

@@ -70,3 +70,27 @@ def test_salted_lookup_prunes_partitions(spark, tmp_out):
     assert sorted(found.collect()) == sorted(plain.collect())
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "201801" in plan
+
+
+def test_contact_file_round_trip(spark, tmp_out):
+    from dialtone.sources.contact_file import read_contact_file
+
+    # Made-up directory export with a byte-order mark, a CRLF line, a bad line and a blank line.
+    text = "﻿13800000001\tAnna\r\n13800000002\tBo\n13800000009\n\n01000000003\tCam\n"
+    path = f"{tmp_out}/contacts.tsv"
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    lines = read_contact_file(spark, path)
+    loaded = [(r.tel, r.name) for r in K.contacts_load(lines).orderBy("line_no").collect()]
+    assert loaded == [("13800000001", "Anna"), ("13800000002", "Bo"), ("01000000003", "Cam")]
+    assert sorted(r.reason for r in K.contacts_rejects(lines).collect()) == ["no_name", "no_tel"]
+
+
+def test_upsert_on_top_of_an_existing_table(spark):
+    from tests.fixtures import WIRE_LINES
+
+    first = C.latest_calls(messages_df(spark, WIRE_LINES[:5], ()))
+    later = messages_df(spark, WIRE_LINES[5:] + WIRE_LINES[1:2], ())
+    merged = C.upsert_calls(C.accepted_messages(later), existing=first)
+    whole = C.latest_calls(messages_df(spark))
+    assert sorted(merged.collect()) == sorted(whole.collect())
