@@ -186,7 +186,13 @@ def reject_counts_stream(messages: DataFrame, watermark: str = PUBLISH_WATERMARK
 
 
 def publish_rate_stream(messages: DataFrame, watermark: str = PUBLISH_WATERMARK, width: str = "10 minutes") -> DataFrame:
-    """Distinct messages and their text length per tumbling publish-time window."""
+    """Distinct messages and their text length per tumbling publish-time window.
+
+    Started in ``append`` mode the query emits each window once, when the
+    publish-time watermark passes its end; in ``update`` mode it emits a
+    window whenever it grows, and a change log keeps the latest version, which
+    also covers the windows still open when a bounded run ends.
+    """
     distinct_msgs = messages.withWatermark("publish_ts", watermark).dropDuplicates(["seq", "publish_ts"])
     counts = distinct_msgs.groupBy(F.window("publish_ts", width).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
