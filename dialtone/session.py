@@ -10,8 +10,9 @@ it.  Settings:
   adaptive execution coalesces down to about ``advisory_partition_mb`` per
   partition; size it for the largest shuffle (input bytes / 128 MB, e.g.
   tens of thousands for 100 TB of messages);
-* the RocksDB state store, so streaming deduplication state (one entry per
-  distinct call) lives off-heap and spills to disk;
+* the RocksDB state store with changelog checkpointing, so streaming
+  deduplication state (one entry per distinct call) lives off-heap, spills
+  to disk, and each micro-batch checkpoints only the keys it changed;
 * UTC as the session zone (the jobs do not depend on it, but timestamps
   then print the way the data is written).
 """
@@ -37,6 +38,7 @@ def build_session(app: str = "dialtone", master: str | None = None, checkpoint_d
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     if checkpoint_dir:
