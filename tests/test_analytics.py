@@ -140,3 +140,21 @@ def test_clusters_and_scores_cover_every_caller(latest):
     assert {r.caller for r in segments} == callers and {r.segment for r in segments} <= {0, 1, 2, 3}
     scores = I.nuisance_scores(latest).collect()
     assert {r.tel for r in scores} == callers and all(r.score >= 0 for r in scores)
+
+
+def test_nuisance_scores_match_a_direct_computation(spark, small_dir):
+    calls = C.latest_calls(read_messages(spark, small_dir))
+    pdf = calls.select("caller", "callee", "duration_s").toPandas()
+    pairs = set(zip(pdf.caller, pdf.callee))
+    expected = {}
+    for caller, group in pdf.groupby("caller"):
+        partners = set(group.callee)
+        timed = group.duration_s.dropna()
+        short = float((timed < 30).mean()) if len(timed) else 0.0
+        back = sum(1 for p in partners if p != caller and (p, caller) in pairs) / len(partners)
+        repeat = len(group) / len(partners)
+        expected[caller] = np.log1p(len(partners)) * short * (1 - back) / repeat
+    got = {r.tel: r.score for r in I.nuisance_scores(calls).collect()}
+    assert got.keys() == expected.keys()
+    for tel, score in expected.items():
+        assert got[tel] == pytest.approx(score, rel=1e-9, abs=1e-12)
