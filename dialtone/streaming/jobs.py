@@ -32,6 +32,7 @@ from dialtone.functions.values import call_timestamp, duration_seconds, month_of
 from dialtone.operators.calls import CALL_KEY, upsert_calls
 from dialtone.operators.decode import classify_messages
 from dialtone.operators.quality import publish_lag_micros
+from dialtone.operators.store import read_salted, write_salted
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
@@ -244,3 +245,13 @@ def read_cell_store(spark: SparkSession, path: str) -> DataFrame:
     cells = spark.read.parquet(path).select("row_key", "seq", "family", "qualifier", "value")
     newest = cells.groupBy("row_key").agg(F.max("seq").alias("seq"))
     return cells.join(newest, ["row_key", "seq"]).select("row_key", "family", "qualifier", "value").distinct()
+
+
+def compact_keyed_store(spark: SparkSession, log_path: str, table_path: str, buckets: int = 6) -> DataFrame:
+    """Materialise the keyed call table of an ingested log as a salted, month-partitioned table.
+
+    Run periodically beside the ingest stream; each run writes a new folder
+    from the whole log, so readers of an earlier compaction are undisturbed.
+    """
+    write_salted(keyed_store(spark, log_path), table_path, buckets)
+    return read_salted(spark, table_path)

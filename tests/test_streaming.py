@@ -35,6 +35,8 @@ def test_ingest_restarts_without_loss_or_repeat(spark, tmp_out):
     assert quarantine == {10: "missing_field", 11: "malformed", 12: "short_calltime"}
     store = {(r.caller, r.callee, r.calltime): (r.seq, r.duration_s) for r in J.keyed_store(spark, f"{tmp_out}/log").collect()}
     assert store == EXPECTED_CALLS
+    compacted = J.compact_keyed_store(spark, f"{tmp_out}/log", f"{tmp_out}/salted")
+    assert {(r.caller, r.callee, r.calltime): (r.seq, r.duration_s) for r in compacted.collect()} == EXPECTED_CALLS
 
 
 def test_running_counts_never_double_count(spark, tmp_out):
