@@ -90,7 +90,7 @@ def _running_aggregate(spark: SparkSession, df: DataFrame, purpose: str, key_col
         .start()
     )
     _run(q)
-    return J.read_latest(spark, f"{root}/changes", key_cols)
+    return J.read_latest(spark, f"{root}/changes", key_cols, df.schema)
 
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +116,9 @@ def stream_publish_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted calls published more than a day after they took place."""
     root = fresh_dir(spark, "late_calls")
-    q = J.start_query(J.late_calls_stream(_source(spark, data_dir)), f"{root}/checkpoint", DRAIN, f"{root}/late")
-    _run(q)
-    return spark.read.parquet(f"{root}/late").distinct()
+    late = J.late_calls_stream(_source(spark, data_dir))
+    _run(J.start_query(late, f"{root}/checkpoint", DRAIN, f"{root}/late"))
+    return spark.read.schema(late.schema).parquet(f"{root}/late").distinct()
 
 
 def stream_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dialtone.functions.values import call_timestamp, duration_seconds, month_of, row_key
@@ -33,6 +34,7 @@ from dialtone.operators.calls import CALL_KEY, upsert_calls
 from dialtone.operators.decode import classify_messages
 from dialtone.operators.quality import publish_lag_micros
 from dialtone.operators.store import read_salted, write_salted
+from dialtone.sources.workspace import read_parquet_or_empty
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
@@ -117,17 +119,39 @@ def ingest(messages: DataFrame, log_path: str, quarantine_path: str, checkpoint:
     return start_query(_classified(messages), checkpoint, trigger, batch_fn=writer)
 
 
+CALL_LOG = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("caller", T.StringType()),
+        T.StructField("callee", T.StringType()),
+        T.StructField("calltime", T.StringType()),
+        T.StructField("duration", T.StringType()),
+        T.StructField("duration_s", T.IntegerType()),
+        T.StructField("call_ts", T.TimestampNTZType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("publish_ts", T.TimestampType()),
+    ]
+)
+QUARANTINE = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())]
+)
+CELL_LOG = T.StructType(
+    [T.StructField("row_key", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("family", T.StringType()),
+     T.StructField("qualifier", T.StringType()), T.StructField("value", T.StringType())]
+)
+
+
 def read_call_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The call log with redelivered copies collapsed: one row per ``seq``.
 
     Copies are byte-for-byte equal, so ``distinct`` on the row collapses them.
     """
-    return spark.read.parquet(log_path).select(*CALL_LOG_COLUMNS).distinct()
+    return read_parquet_or_empty(spark, log_path, CALL_LOG).select(*CALL_LOG_COLUMNS).distinct()
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine with redelivered copies collapsed: ``seq, value, reason``."""
-    return spark.read.parquet(path).select("seq", "value", "reason").distinct()
+    return read_parquet_or_empty(spark, path, QUARANTINE).select("seq", "value", "reason").distinct()
 
 
 def keyed_store(spark: SparkSession, log_path: str) -> DataFrame:
@@ -144,9 +168,12 @@ def changes_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, path: str, key_cols: list[str]) -> DataFrame:
-    """Latest version of every group in a change log written by :func:`changes_writer`."""
-    changes = spark.read.parquet(path)
+def read_latest(spark: SparkSession, path: str, key_cols: list[str], schema: T.StructType) -> DataFrame:
+    """Latest version of every group in a change log written by :func:`changes_writer`.
+
+    ``schema`` is the running aggregate's schema (an empty log reads as no rows).
+    """
+    changes = read_parquet_or_empty(spark, path, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
     values = [c for c in changes.columns if c not in key_cols and c != "batch_id"]
     latest = changes.groupBy(*key_cols).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -242,7 +269,7 @@ def ingest_cells(messages: DataFrame, cells_path: str, quarantine_path: str, che
 
 def read_cell_store(spark: SparkSession, path: str) -> DataFrame:
     """Current store content: under each row key, the cells of its greatest ``seq``."""
-    cells = spark.read.parquet(path).select("row_key", "seq", "family", "qualifier", "value")
+    cells = read_parquet_or_empty(spark, path, CELL_LOG)
     newest = cells.groupBy("row_key").agg(F.max("seq").alias("seq"))
     return cells.join(newest, ["row_key", "seq"]).select("row_key", "family", "qualifier", "value").distinct()
 

@@ -50,7 +50,8 @@ def test_running_counts_never_double_count(spark, tmp_out):
             .foreachBatch(J.changes_writer(f"{tmp_out}/changes-{name}")).start()
         )
         q.awaitTermination()
-        got = sorted(tuple(r) for r in J.read_latest(spark, f"{tmp_out}/changes-{name}", keys).collect())
+        schema = build(_stream(spark, landing)).schema
+        got = sorted(tuple(r) for r in J.read_latest(spark, f"{tmp_out}/changes-{name}", keys, schema).collect())
         keys_batch = C.call_keys(messages_df(spark))
         batch = R.monthly_call_counts(keys_batch) if name == "m" else R.pair_call_counts(keys_batch)
         assert got == sorted(tuple(r) for r in batch.collect())
@@ -66,3 +67,11 @@ def test_late_calls_side_report(spark, tmp_out):
     q.awaitTermination()
     late = spark.read.parquet(f"{tmp_out}/late").collect()
     assert [(r.seq, r.lag_s > 86400 * 365) for r in late] == [(1, True)]
+
+
+def test_an_empty_stream_gives_empty_results(spark, tmp_out):
+    landing = f"{tmp_out}/landing"
+    _land(spark, landing, [[]])
+    J.ingest(_stream(spark, landing), f"{tmp_out}/log", f"{tmp_out}/q", f"{tmp_out}/ck", DRAIN).awaitTermination()
+    assert J.read_call_log(spark, f"{tmp_out}/log").count() == 0
+    assert J.keyed_store(spark, f"{tmp_out}/log").count() == 0
