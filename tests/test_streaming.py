@@ -75,3 +75,17 @@ def test_an_empty_stream_gives_empty_results(spark, tmp_out):
     J.ingest(_stream(spark, landing), f"{tmp_out}/log", f"{tmp_out}/q", f"{tmp_out}/ck", DRAIN).awaitTermination()
     assert J.read_call_log(spark, f"{tmp_out}/log").count() == 0
     assert J.keyed_store(spark, f"{tmp_out}/log").count() == 0
+
+
+def test_closed_windows_are_emitted_once_in_append_mode(spark, tmp_out):
+    landing = f"{tmp_out}/landing"
+    # Publish times are 12:01 to 12:12 (one minute per seq); seq 2 is delivered twice.
+    _land(spark, landing, [WIRE_LINES])
+    spark.read.parquet(f"{landing}/*").where("seq = 2").write.parquet(f"{landing}/part-900")
+    rates = J.publish_rate_stream(_stream(spark, landing), watermark="0 seconds")
+    J.start_query(rates, f"{tmp_out}/ck", DRAIN, f"{tmp_out}/rates").awaitTermination()
+    rows = spark.read.schema(rates.schema).parquet(f"{tmp_out}/rates").collect()
+    assert len(rows) == 1
+    first = rows[0]
+    assert (first.window_start.minute, first.messages) == (0, 9)
+    assert first.bytes == sum(len(v) for s, v in WIRE_LINES if s <= 9)
