@@ -154,3 +154,25 @@ def merge_messages_into_store(cells: DataFrame, accepted: DataFrame) -> DataFram
     return merged.select(
         "caller", "callee", "calltime", "w.duration", duration_seconds("w.duration").alias("duration_s"), "w.source", "w.seq"
     )
+
+
+def snapshot_drift(cells: DataFrame, calls: DataFrame) -> DataFrame:
+    """Compare the store snapshot with a keyed call table: ``caller, callee, calltime, store_duration, call_duration, status``.
+
+    One row per call triple in either: ``missing`` (only in the calls),
+    ``store_only`` (only in the store), ``stale`` (durations differ) or
+    ``equal``.  Stored rows need a caller, callee and call time; of several
+    stored rows for one triple the greatest row key counts.
+    """
+    stored = stored_calls(cells).groupBy("caller", "callee", "calltime").agg(
+        F.max_by("duration", "row_key").alias("store_duration")
+    )
+    keyed = calls.select("caller", "callee", "calltime", F.col("duration").alias("call_duration"), F.lit(True).alias("_in_calls"))
+    both = stored.withColumn("_in_store", F.lit(True)).join(keyed, ["caller", "callee", "calltime"], "full_outer")
+    status = (
+        F.when(F.col("_in_store").isNull(), "missing")
+        .when(F.col("_in_calls").isNull(), "store_only")
+        .when(F.col("store_duration").eqNullSafe(F.col("call_duration")), "equal")
+        .otherwise("stale")
+    )
+    return both.select("caller", "callee", "calltime", "store_duration", "call_duration", status.alias("status"))

@@ -342,3 +342,27 @@ def pair_duration_totals(calls: DataFrame) -> DataFrame:
         F.sum("duration_s").cast("bigint").alias("total_duration_s"),
         F.avg("duration_s").alias("avg_duration_s"),
     )
+
+
+def callee_concentration(keys: DataFrame) -> DataFrame:
+    """How concentrated each caller's calls are: ``caller, calls, callees, top_share, hhi``.
+
+    ``top_share`` is the share of calls to the most called number and ``hhi``
+    the sum of squared shares over all callees (1 for a caller with one
+    callee, near 0 for one who spreads calls evenly over many).  Built from
+    pair counts, so a caller's callees are combined map-side.
+    """
+    pairs = pair_call_counts(keys)
+    per_caller = pairs.groupBy("caller").agg(
+        F.sum("call_count").alias("calls"),
+        F.count(F.lit(1)).alias("callees"),
+        F.max("call_count").alias("top"),
+        F.sum(F.col("call_count") * F.col("call_count")).alias("sq"),
+    )
+    return per_caller.select(
+        "caller",
+        F.col("calls").cast("bigint").alias("calls"),
+        F.col("callees").cast("bigint").alias("callees"),
+        (F.col("top") / F.col("calls")).alias("top_share"),
+        (F.col("sq") / (F.col("calls") * F.col("calls"))).alias("hhi"),
+    )

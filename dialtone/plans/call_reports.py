@@ -334,3 +334,16 @@ def caller_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_duration_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and average latest call duration per directed caller-callee pair."""
     return R.pair_duration_totals(_latest(spark, data_dir))
+
+
+CALLEE_CONCENTRATION_SQL = CALLS_SQL + """
+, p AS (SELECT caller, callee, count(*) AS n FROM calls GROUP BY 1, 2)
+SELECT caller, sum(n) AS calls, count(*) AS callees, max(n) / sum(n) AS top_share,
+       sum(n * n) / (sum(n) * sum(n)) AS hhi
+FROM p GROUP BY caller
+"""
+
+
+def callee_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per caller, the share of calls to the top callee and the concentration index over callees."""
+    return R.callee_concentration(_keys(spark, data_dir))

@@ -152,3 +152,27 @@ def salt_bucket_balance(spark: SparkSession, data_dir: str, buckets: int = 6) ->
 
 def read_snapshot_export(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path)
+
+
+STORE_SNAPSHOT_DRIFT_SQL = CALLS_SQL + """
+, scan AS (
+  SELECT row_key,
+         max(value) FILTER (WHERE family = 'caller' AND qualifier = 'caller1') AS caller,
+         max(value) FILTER (WHERE family = 'caller' AND qualifier = 'caller2') AS callee,
+         max(value) FILTER (WHERE family = 'info' AND qualifier = 'calltime') AS calltime,
+         max(value) FILTER (WHERE family = 'info' AND qualifier = 'duration') AS duration
+  FROM call_cells GROUP BY row_key),
+stored AS (
+  SELECT caller, callee, calltime, arg_max(duration, row_key) AS store_duration
+  FROM scan WHERE caller IS NOT NULL AND callee IS NOT NULL AND calltime IS NOT NULL GROUP BY 1, 2, 3)
+SELECT coalesce(s.caller, c.caller) AS caller, coalesce(s.callee, c.callee) AS callee,
+       coalesce(s.calltime, c.calltime) AS calltime, s.store_duration, c.duration AS call_duration,
+       CASE WHEN s.caller IS NULL THEN 'missing' WHEN c.caller IS NULL THEN 'store_only'
+            WHEN s.store_duration IS NOT DISTINCT FROM c.duration THEN 'equal' ELSE 'stale' END AS status
+FROM stored s FULL OUTER JOIN calls c ON s.caller = c.caller AND s.callee = c.callee AND s.calltime = c.calltime
+"""
+
+
+def store_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call of the store snapshot or the message log, classified as missing, store_only, stale or equal."""
+    return S.snapshot_drift(read_cells(spark, data_dir), C.latest_calls(read_messages(spark, data_dir)))
