@@ -103,17 +103,12 @@ def pagerank(spark: SparkSession, nodes: DataFrame, pairs: DataFrame, damping: f
         inflow = arcs.join(ranks.select(F.col("tel").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("tel")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        # Rank held by numbers without outgoing calls, spread evenly: a one-row table.
-        spread = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d")).withColumn("_k", F.lit(1))
-        new = (
-            ranks.join(inflow, "tel", "left")
-            .withColumn("_k", F.lit(1))
-            .join(F.broadcast(spread), "_k")
-            .select(
-                "tel", "has_out",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("_d") / n_nodes)).alias("rank"),
-                F.col("rank").alias("_old"),
-            )
+        # Rank held by numbers without outgoing calls, spread evenly: a scalar subquery.
+        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        new = ranks.join(inflow, "tel", "left").select(
+            "tel", "has_out",
+            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / n_nodes)).alias("rank"),
+            F.col("rank").alias("_old"),
         )
         new = materialize(spark, new, "pagerank/ranks")
         ranks = new.drop("_old")

@@ -97,13 +97,14 @@ def volume_forecast(keys: DataFrame) -> DataFrame:
     monthly = keys.where(is_month_key(month_of("calltime"))).groupBy(
         "caller", month_index(month_of("calltime")).alias("x")
     ).agg(F.count(F.lit(1)).cast("double").alias("y"))
-    # Written once: both the last month of the data and the per-caller sums read it.
+    # Written once, since both the per-caller sums and the data's last month read it.
     monthly = materialize(keys.sparkSession, monthly, "forecast/monthly")
-    last = monthly.agg(F.max("x").alias("last_x")).withColumn("_k", F.lit(1))
     sums = monthly.groupBy("caller").agg(
-        F.min("x").alias("first_x"), F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy")
+        F.min("x").alias("first_x"), F.max("x").alias("top_x"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
     )
-    span = sums.withColumn("_k", F.lit(1)).join(F.broadcast(last), "_k")
+    # The last month of the data: a scalar subquery over the per-caller sums.
+    span = sums.withColumn("last_x", sums.agg(F.max("top_x")).scalar())
     # Time is measured from each caller's first month (t = 0 .. b) to keep the sums small.
     b = (F.col("last_x") - F.col("first_x")).cast("double")
     n = b + 1

@@ -293,14 +293,13 @@ def self_calls(calls: DataFrame) -> DataFrame:
 def hot_caller_share(keys: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Callers holding at least ``threshold`` of all calls: ``caller, calls, share``.
 
-    The total comes from the per-caller counts through a one-row aggregate
-    joined on a constant key, so no row count travels through the driver.
+    The total is a scalar subquery over the per-caller counts (whose shuffle
+    is reused), so it needs neither a join nor a trip through the driver.
     """
     per_caller = keys.groupBy("caller").agg(F.count(F.lit(1)).alias("calls"))
-    total = per_caller.agg(F.sum("calls").alias("_total")).withColumn("_k", F.lit(1))
-    shares = per_caller.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    share = F.col("calls") / F.col("_total")
-    return shares.where(share >= F.lit(threshold)).select("caller", "calls", share.alias("share"))
+    total = per_caller.agg(F.sum("calls")).scalar()
+    share = F.col("calls") / total
+    return per_caller.where(share >= F.lit(threshold)).select("caller", "calls", share.alias("share"))
 
 
 def invalid_calltime_report(keys: DataFrame) -> DataFrame:
@@ -326,9 +325,9 @@ def caller_churn(keys: DataFrame) -> DataFrame:
     per_month = flagged.groupBy("_mi").agg(
         F.sum(churned.cast("bigint")).alias("churned"), F.count(F.lit(1)).alias("active")
     )
-    judged = per_month.withColumn("_last", F.max("_mi").over(Window.partitionBy(F.lit(0)))).where(
-        F.col("_mi") < F.col("_last")
-    )
+    # One row per month: a window over the whole table is small by construction.
+    last = F.max("_mi").over(Window.partitionBy(F.lit(0)))
+    judged = per_month.withColumn("_last", last).where(F.col("_mi") < F.col("_last"))
     return judged.select(
         month_from_index("_mi").alias("month"), "churned", "active", (F.col("churned") / F.col("active")).alias("churn_rate")
     )

@@ -70,3 +70,9 @@ def test_message_log_is_read_at_most_once(spark, small_dir, name):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"FileScan parquet [^\n]*call_messages", plan)) <= 1
+
+
+@pytest.mark.parametrize("name", sorted(set(catalogue()) - STREAMING_OR_WRITING))
+def test_no_cross_joins(spark, small_dir, name):
+    plan = _plan(catalogue()[name](spark, small_dir))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
