@@ -18,8 +18,12 @@ def tuple_line(*cols: str) -> Column:
 
 
 def export_lines(df: DataFrame, path: str, *cols: str) -> None:
-    """Write each row as one ``(a,b,c)`` text line into the folder ``path``."""
-    df.select(tuple_line(*cols).alias("value")).write.mode("errorifexists").text(path)
+    """Write each row as one ``(a,b,c)`` text line into the folder ``path``.
+
+    ``cols`` picks and orders the fields; by default every column is written.
+    Lines are written by the executors, in no particular order.
+    """
+    df.select(tuple_line(*(cols or df.columns)).alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_lines(spark, path: str) -> DataFrame:

@@ -131,3 +131,18 @@ class CatalogReportTable:
 
 def _ddl() -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MONTHLY.fields)
+
+
+def report_jdbc_write(report: DataFrame, url: str, table: str = "tb_month_tel", mode: str = "append",
+                      properties: dict[str, str] | None = None, batch_size: int = 1000, partitions: int = 8) -> None:
+    """Write a monthly report to a database table: ``mode`` is ``append`` (the default), ``overwrite`` or ``merge``.
+
+    ``append`` adds rows as they are, so a rerun adds the report again;
+    ``overwrite`` replaces the table's rows; ``merge`` replaces the
+    caller-months the report covers in one transaction.
+    """
+    target = JdbcReportTable(report.sparkSession, url, table, properties, batch_size, partitions)
+    actions = {"append": target.append, "overwrite": target.overwrite, "merge": target.merge}
+    if mode not in actions:
+        raise ValueError(f"mode must be one of {sorted(actions)}, not {mode!r}")
+    actions[mode](report)
