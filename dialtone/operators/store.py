@@ -58,13 +58,19 @@ def write_salted(calls: DataFrame, path: str, buckets: int = 6) -> None:
 def rebuild_table(spark: SparkSession, calls: DataFrame, namespace: str, table: str, path: str, buckets: int = 6) -> DataFrame:
     """Create the namespace if missing, write a new salted table and point ``namespace.table`` at it.
 
-    An existing table of that name is replaced: the catalog entry is dropped
+    An existing table of that name is replaced: its catalog entry is dropped
     and recreated over the new files, which live in a folder of their own,
-    so the old files stay readable until the switch.
+    so the old files stay untouched and readable.  Only tables over external
+    folders are replaced this way; dropping a managed table would delete its
+    files, so that is refused.
     """
     write_salted(calls, path, buckets)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{path.rsplit('/', 1)[0]}/_namespace'")
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
+    name = f"{namespace}.{table}"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; refusing to drop it and its files")
+        spark.sql(f"DROP TABLE {name}")
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALTED_CALLS.fields)
     spark.sql(
         f"CREATE TABLE {namespace}.{table} ({cols}) USING parquet PARTITIONED BY (month, salt) LOCATION '{path}'"

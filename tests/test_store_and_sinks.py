@@ -76,3 +76,12 @@ def test_text_export(spark, tmp_out):
     export_lines(pairs, f"{tmp_out}/pairs", "caller", "callee", "call_count")
     lines = {r.line for r in read_lines(spark, f"{tmp_out}/pairs").collect()}
     assert "(13800000001,13800000002,4)" in lines and len(lines) == 4
+
+
+def test_rebuild_replaces_an_external_table(spark, tmp_out):
+    calls = C.latest_calls(messages_df(spark))
+    first = T.rebuild_table(spark, calls, "rebuild_ns", "calls_t", f"{tmp_out}/v1")
+    assert first.count() == len(EXPECTED_CALLS)
+    second = T.rebuild_table(spark, calls.where(F.col("caller") == "13800000002"), "rebuild_ns", "calls_t", f"{tmp_out}/v2")
+    assert second.count() == 1
+    assert T.read_salted(spark, f"{tmp_out}/v1").count() == len(EXPECTED_CALLS)
