@@ -96,12 +96,15 @@ class CatalogReportTable:
         self.root = root.rstrip("/")
 
     @classmethod
-    def create(cls, spark: SparkSession, rows: DataFrame, name: str | None = None) -> "CatalogReportTable":
+    def create(cls, spark: SparkSession, rows: DataFrame, name: str | None = None,
+               namespace: str = "report_tables") -> "CatalogReportTable":
         """A new table under the session's work folder holding ``rows``."""
         name = name or f"tb_month_tel_{uuid.uuid4().hex[:12]}"
-        table = cls(spark, name, fresh_dir(spark, f"report_table/{name}"))
+        root = fresh_dir(spark, f"report_table/{name}")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{root.rsplit('/', 1)[0]}/_namespace'")
+        table = cls(spark, f"{namespace}.{name}", root)
         location = table._new_version(rows)
-        spark.sql(f"CREATE TABLE {name} ({_ddl()}) USING parquet LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {table.name} ({_ddl()}) USING parquet LOCATION '{location}'")
         return table
 
     def _new_version(self, rows: DataFrame) -> str:
