@@ -365,3 +365,29 @@ def callee_concentration(keys: DataFrame) -> DataFrame:
         (F.col("top") / F.col("calls")).alias("top_share"),
         (F.col("sq") / (F.col("calls") * F.col("calls"))).alias("hhi"),
     )
+
+
+def partner_churn(keys: DataFrame) -> DataFrame:
+    """Partners each caller gained and lost against the previous calendar month.
+
+    Columns: ``caller, month, partners, gained, lost``, one row per caller and
+    valid month in which the caller called anyone or had called someone the
+    month before.  Every (caller, callee, month) is emitted once as "this
+    month" and once as "the next month's previous month", and one aggregate
+    compares the two, so no self-join is needed.
+    """
+    valid = keys.where(is_month_key(month_of("calltime")))
+    present = valid.select("caller", "callee", month_index(month_of("calltime")).alias("_mi")).distinct()
+    sides = F.array(
+        F.struct(F.col("_mi").alias("mi"), F.lit(1).alias("cur"), F.lit(0).alias("prev")),
+        F.struct((F.col("_mi") + 1).alias("mi"), F.lit(0).alias("cur"), F.lit(1).alias("prev")),
+    )
+    flags = present.select("caller", "callee", F.inline(sides)).groupBy("caller", "callee", "mi").agg(
+        F.max("cur").alias("cur"), F.max("prev").alias("prev")
+    )
+    per_month = flags.groupBy("caller", "mi").agg(
+        F.sum("cur").cast("bigint").alias("partners"),
+        F.sum(((F.col("cur") == 1) & (F.col("prev") == 0)).cast("bigint")).alias("gained"),
+        F.sum(((F.col("cur") == 0) & (F.col("prev") == 1)).cast("bigint")).alias("lost"),
+    )
+    return per_month.select("caller", month_from_index("mi").alias("month"), "partners", "gained", "lost")

@@ -347,3 +347,25 @@ FROM p GROUP BY caller
 def callee_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per caller, the share of calls to the top callee and the concentration index over callees."""
     return R.callee_concentration(_keys(spark, data_dir))
+
+
+PARTNER_CHURN_SQL = CALLS_SQL + """
+, p AS (
+  SELECT DISTINCT caller, callee,
+         CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 5, 2) AS INTEGER) - 1 AS mi
+  FROM calls WHERE regexp_matches(month, '^[0-9]{4}(0[1-9]|1[0-2])$')),
+  f AS (
+  SELECT coalesce(c.caller, b.caller) AS caller, coalesce(c.callee, b.callee) AS callee,
+         coalesce(c.mi, b.mi + 1) AS mi, c.caller IS NOT NULL AS cur, b.caller IS NOT NULL AS prev
+  FROM p c FULL OUTER JOIN p b ON b.caller = c.caller AND b.callee = c.callee AND b.mi + 1 = c.mi)
+SELECT caller, printf('%04d%02d', mi // 12, mi % 12 + 1) AS month,
+       count(*) FILTER (WHERE cur) AS partners,
+       count(*) FILTER (WHERE cur AND NOT prev) AS gained,
+       count(*) FILTER (WHERE prev AND NOT cur) AS lost
+FROM f GROUP BY caller, mi
+"""
+
+
+def partner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per caller and month, partners called, and partners gained and lost since the previous month."""
+    return R.partner_churn(_keys(spark, data_dir))
