@@ -314,7 +314,7 @@ def caller_churn(keys: DataFrame) -> DataFrame:
     """Callers active in a calendar month and silent in the next: ``month, churned, active, churn_rate``.
 
     Only valid ``yyyyMM`` months count; the last month of the data has no
-    following month to judge and is left out.  The per-caller pass holds one
+    following month to compare with and is left out.  The per-caller pass holds one
     row per active month, and the last month is found on the per-month table
     (one row per month).
     """
@@ -327,8 +327,8 @@ def caller_churn(keys: DataFrame) -> DataFrame:
     )
     # One row per month: a window over the whole table is small by construction.
     last = F.max("_mi").over(Window.partitionBy(F.lit(0)))
-    judged = per_month.withColumn("_last", last).where(F.col("_mi") < F.col("_last"))
-    return judged.select(
+    compared = per_month.withColumn("_last", last).where(F.col("_mi") < F.col("_last"))
+    return compared.select(
         month_from_index("_mi").alias("month"), "churned", "active", (F.col("churned") / F.col("active")).alias("churn_rate")
     )
 
