@@ -7,7 +7,6 @@ read it.  Each run takes a fresh sub-folder; nothing here ever deletes.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +17,12 @@ _ROOT_KEY = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared work folder of this session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    A local-mode session without one gets a private folder, as tests do; on a
-    cluster an unset folder is an error, because a machine-local folder would
-    not survive the loss of an executor.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    where neither is set, a folder in the session's warehouse, which every
+    executor reaches as well.
     """
     root = spark.conf.get(_ROOT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {_ROOT_KEY} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="dialtone-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(_ROOT_KEY, root)
-    return root
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

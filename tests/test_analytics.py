@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +107,14 @@ def test_components_match_union_find(spark, keys):
     assert got == want
 
 
+def test_long_chains_and_odd_links_fold_onto_the_smallest_node(spark):
+    ids = list(range(2000))
+    random.Random(1).shuffle(ids)
+    links = list(zip(ids, ids[1:])) + [(5001, 5000), (5000, 5001), (None, 3), (7000, 7000)]
+    got = {r.node: r.component for r in G.component_links(spark, spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {n: 0 for n in range(1, 2000)} | {5001: 5000}
+
+
 def test_communities_label_every_node_with_a_member(spark, keys):
     pairs, nodes = _pairs_and_nodes(keys)
     labels = {r.tel: r.community for r in G.label_propagation(spark, nodes, pairs).collect()}
