@@ -9,8 +9,8 @@ only texts that share a prefix shingle are compared.
 
 Texts with the same prefix and size form one group, and only groups enter the
 join.  No shingle's groups are paired all with all: each group is first
-checked against the smallest group of each of its shingles, which connects
-clusters of copies with one comparison per copy.  Only groups that remain in
+checked against one other, the first group of the shingles they share, which
+connects clusters of copies with one comparison per copy.  Only groups that remain in
 different components are then paired, filtered by the number of prefix
 shingles they share, and their members verified on the full sets.  Links found
 inside a component would not change it, so the components are those of all links.
@@ -170,21 +170,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         heads, (sets["digest"] == heads["digest"]) & (sets["doc_id"] == heads["g"]), "left_semi").dropDuplicates(["doc_id", "digest"])
     shared = prefixes.select(
         F.col("doc_id").alias("g"), F.col("n_shingles").alias("n"), F.explode("prefix").alias("shingle"))
-    by_size = Window.partitionBy("shingle").orderBy("n", "g")
-    shared = shared.select("shingle", "g", "n", F.first("g").over(by_size).alias("head"), F.first("n").over(by_size).alias("head_n"),
-                           F.lead("g").over(by_size).alias("next")).where("g != head OR next IS NOT NULL").drop("next")
+    by_id = Window.partitionBy("shingle").orderBy("g")
+    shared = shared.select("shingle", "g", "n", F.first("g").over(by_id).alias("head"), F.first("n").over(by_id).alias("head_n"),
+                           F.lead("g").over(by_id).alias("next")).where("g != head OR next IS NOT NULL").drop("next")
     shared = materialize(spark, shared, "near_duplicates/shared")
 
+    # Each group against the head with which it shares most of its prefix.
+    stars = shared.where("g != head AND 5 * least(n, head_n) >= 4 * greatest(n, head_n)").groupBy("head", "g").count()
+    stars = stars.groupBy(F.col("g").alias("b")).agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("a"))
+    stars = stars.select("a", "b").unionAll(
+        members.where("doc_id != g").select(F.col("g").alias("a"), F.col("doc_id").alias("b")))
+    links = materialize(spark, _verify(stars, docs, members), "near_duplicates/links")
+
     # Linked sets agree in their common prefix shingles and in at most what lies behind one of the prefixes.
     def enough(n: Column, m: Column, common: Column) -> Column:
         return common + F.ceil(4 * F.greatest(n, m) / 5) - 1 >= _overlap_needed(n, m)
 
-    stars = shared.where("g != head AND 5 * head_n >= 4 * n").groupBy(F.col("head").alias("a"), F.col("g").alias("b")).agg(
-        F.first("head_n").alias("n"), F.first("n").alias("m"), F.count(F.lit(1)).alias("common"))
-    stars = stars.where(enough(F.col("n"), F.col("m"), F.col("common"))).select("a", "b").unionAll(
-        members.where("doc_id != g").select(F.col("g").alias("a"), F.col("doc_id").alias("b")))
-    links = materialize(spark, _verify(stars, docs, members), "near_duplicates/links")
-
     joined = members.join(component_links(spark, links, "near_duplicates/components"), F.col("doc_id") == F.col("node"), "left")
     joined = materialize(spark, joined.select(
         "doc_id", "g", "n", F.coalesce("component", "doc_id").alias("component")), "near_duplicates/joined")
