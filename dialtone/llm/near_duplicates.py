@@ -214,6 +214,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_per_component(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that stay when each component keeps its smallest ``doc_id``.
+
+    Rows without shingles or without an id stay.  Of rows that repeat a kept
+    id, one stays.
+    """
+    found = near_duplicates(docs)
+    copies = found.where("doc_id != component_id").select("doc_id").distinct()
+    rows = docs.select("doc_id", F.when(F.isnull("doc_id"), F.monotonically_increasing_id()).alias("row"), F.struct("*").alias("doc"))
+    return rows.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "row"]).select("doc.*")
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set size and near-duplicate component of all documents."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
