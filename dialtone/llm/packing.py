@@ -12,6 +12,7 @@ pieces of its length.  A document is cut only if it is longer than a sequence.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -27,34 +28,62 @@ from dialtone.sources.workspace import materialize
 
 SEQUENCE = 4096
 #: Lengths are rounded up to this many tokens for the patterns.
-UNIT = 8
+UNIT = 16
 END_OF_TEXT = 2
+#: The linear program stops once no solution can save more than this share of its sequences.
+SLACK = 0.001
 #: Tokenized words that one task remembers; the memory is emptied when full.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 #: Words tokenized in one call are separated by this token of the vocabulary.
 _BREAK = "<|startoftext|>"
 
 _PIECES = "array<struct<start: long, length: long, ids_crc32: long, doc_tokens: long, ids: binary>>"
 
 
+#: A comma or full stop between a letter and a space is a token of its own, so it can stand apart.
+_STOP = re.compile(r"(?<=[A-Za-z])([,.])(?= )")
+
+
 class WordTokens(dict):
     """Little-endian 32-bit ids of space-separated words, for vocabularies whose tokens never span a space."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(_BREAK)
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token ends a run of letters.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def __missing__(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._encode(word).tobytes()
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def words(self, text: str | None) -> list[str]:
+        return _STOP.sub(r" \1", text.replace("\n", " ")).split(" ") if text else []
 
     def learn(self, texts: list[list[str]]) -> None:
         """Tokenize the new words of some texts in a few long calls."""
         if len(self) > REMEMBERED:
             self.clear()
-        new = [w for w in set().union(*texts).difference(self) if _BREAK not in w.lower()]
-        for at in range(0, len(new), 2000):
-            words = new[at:at + 2000]
-            ids = np.array(self.tokenizer.encode_batch_fast([f" {_BREAK} ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        letters, others = [], []
+        for word in set().union(*texts).difference(self):
+            (letters if word.isalpha() else others).append(word)
+        for at in range(0, len(letters), 2000):
+            words = letters[at:at + 2000]
+            ids = self._encode(" ".join(words))
+            stops = np.flatnonzero(self.ends[ids]) + 1
+            if len(stops) == len(words):
+                raw, stops = ids.tobytes(), (4 * stops).tolist()
+                self.update(zip(words, map(raw.__getitem__, map(slice, [0, *stops], stops))))
+            else:
+                others += words
+        others = [w for w in others if _BREAK not in w.lower()]
+        for at in range(0, len(others), 2000):
+            words = others[at:at + 2000]
+            ids = self._encode(f" {_BREAK} ".join(words))
             parts = np.split(ids, np.flatnonzero(ids == self.separator))
             self.update(zip(words, [parts[0].tobytes(), *(p[1:].tobytes() for p in parts[1:])]))
 
@@ -80,7 +109,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, with_ids: bool) -> DataFra
         for batch in texts:
             out = []
             for at in range(0, len(batch), 500):
-                words = [(t or "").replace("\n", " ").split(" ") for t in batch.iloc[at:at + 500]]
+                words = [tokens.words(t) for t in batch.iloc[at:at + 500]]
                 tokens.learn(words)
                 out += [pieces(b"".join(map(tokens.__getitem__, w)) + end, with_ids) for w in words]
             yield pd.Series(out)
@@ -130,7 +159,7 @@ def filling_patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[i
     used = inverse @ (want + np.linspace(1e-7, 1e-6, len(want)))
     while True:
         value, pattern = _best_pattern(inverse.sum(0), sizes, capacity)
-        if value <= 1 + 1e-6:
+        if value <= 1 + SLACK:
             break
         step = inverse @ pattern
         ratios = np.where(step > 1e-9, used / np.where(step > 1e-9, step, 1), np.inf)
