@@ -9,8 +9,8 @@ only texts that share a prefix shingle are compared.
 
 Texts with the same prefix and size form one group, and only groups enter the
 join.  No shingle's groups are paired all with all: each group is first
-checked against one other, the first group of the shingles they share, which
-connects clusters of copies with one comparison per copy.  Only groups that remain in
+checked against the most typical one of those it resembles, which connects
+clusters of copies with one comparison per copy.  Only groups that remain in
 different components are then paired, filtered by the number of prefix
 shingles they share, and their members verified on the full sets.  Links found
 inside a component would not change it, so the components are those of all links.
@@ -18,6 +18,7 @@ inside a component would not change it, so the components are those of all links
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,8 @@ COMMON_IN_TASK = 12
 #: So many of the most common shingles are sent to every task (8 bytes each); the rest keep hash order.
 COMMON_KEPT = 100_000
 _TASK_SHINGLES = 4_000_000
+#: Up to so many ids of documents (24 bytes each) are sent to the texts; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -92,22 +95,28 @@ def _prefixes(common: np.ndarray):
     by_value = np.argsort(common)
     values = common[by_value]
 
-    def prefix(shingles: np.ndarray) -> np.ndarray:
+    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+        """The prefix, and the place of its last shingle in the global order as sortable bytes."""
         n = len(shingles)
+        if not n:
+            return shingles, b""
+        rank = np.zeros(n, np.int64)
         if len(values):
             at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
             rank = np.where(values[at] == shingles, by_value[at] + 1, 0)
-            shingles = shingles[np.argsort(rank, kind="stable")]
-        return shingles[:n - -(-4 * n // 5) + 1]
+        order = np.argsort(rank, kind="stable")[:n - -(-4 * n // 5) + 1]
+        return shingles[order], struct.pack(">IQ", int(rank[order[-1]]), int(shingles[order[-1]]))
 
-    @F.pandas_udf("n_shingles long, digest binary, prefix array<long>")
+    @F.pandas_udf("n_shingles long, digest binary, prefix array<long>, last binary")
     def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             sets = [shingle_set(t) for t in batch]
+            prefixes = [prefix(s) for s in sets]
             yield pd.DataFrame({
                 "n_shingles": [len(s) for s in sets],
                 "digest": [xxh3_128_digest(s.tobytes()) for s in sets],
-                "prefix": [prefix(s).view(np.int64) if len(s) else [] for s in sets],
+                "prefix": [p.view(np.int64) for p, _ in prefixes],
+                "last": [last for _, last in prefixes],
             })
 
     return describe
@@ -128,19 +137,42 @@ def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([linked(a, b) for a, b in zip(left, right)], dtype=bool)
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of document ids whose full sets are linked."""
+def _sendable(rows: DataFrame) -> DataFrame:
+    """Small rows, written and counted, to be broadcast to the texts if there are few enough."""
+    rows = materialize(rows.sparkSession, rows, "near_duplicates/ids")
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _sets_for(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``doc_id, shingles``: the full sets of the documents in the pairs ``a, b``."""
     # Not deterministic only for the optimiser, which would else compute the sets once more for the filter on them.
     sets_of = F.pandas_udf(_full_sets, "digest binary, shingles binary").asNondeterministic()
-    linked = F.pandas_udf(_linked, "boolean")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(
-        members.select(F.col("doc_id"), F.col("digest").alias("wanted")), "doc_id")
+    wanted = _sendable(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(
+        members.select(F.col("doc_id"), F.col("digest").alias("wanted")), "doc_id"))
     sets = docs.join(wanted, "doc_id").select("doc_id", "wanted", sets_of("text").alias("s")).where(
         "s.digest = wanted").select("doc_id", "s.*").dropDuplicates(["doc_id", "digest"]).drop("digest")
-    sets = materialize(docs.sparkSession, sets, "near_duplicates/sets")
+    return materialize(docs.sparkSession, sets, "near_duplicates/sets")
+
+
+def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are known and linked."""
+    linked = F.pandas_udf(_linked, "boolean")
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-    return pairs.join(a, "a").join(b, "b").where(linked("sa", "sb")).select("a", "b").distinct()
+    found = pairs.join(a, "a").join(b, "b").where(linked("sa", "sb")).select("a", "b").distinct()
+    return materialize(sets.sparkSession, found, "near_duplicates/links")
+
+
+def _still_open(shared: DataFrame, members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members with their components so far, and the shared shingles whose groups lie in several components."""
+    spark = shared.sparkSession
+    joined = members.join(component_links(spark, links, "near_duplicates/components"), F.col("doc_id") == F.col("node"), "left")
+    joined = materialize(spark, joined.select(
+        "doc_id", "g", "n", F.coalesce("component", "doc_id").alias("component")), "near_duplicates/joined")
+    spread = joined.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    groups = shared.select("shingle", "g", "n").join(spread, "g")
+    shingles = groups.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h")
+    return joined, materialize(spark, groups.join(shingles.select("shingle"), "shingle", "left_semi"), "near_duplicates/open")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -160,9 +192,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     group = F.xxhash64("n_shingles", "prefix")
     sets = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     members = materialize(spark, sets.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first(group).alias("key")), "near_duplicates/members")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first(group).alias("key"), F.first("last").alias("last")), "near_duplicates/members")
     groups = members.groupBy("key", "n").agg(F.min("doc_id").alias("g"))
-    members = members.join(groups, ["key", "n"]).select("digest", "doc_id", "n", "g")
+    members = members.join(groups, ["key", "n"]).select("digest", "doc_id", "n", "g", "last")
     members = materialize(spark, members, "near_duplicates/members")
 
     heads = members.where("doc_id = g").select("digest", "g")
@@ -170,43 +202,45 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         heads, (sets["digest"] == heads["digest"]) & (sets["doc_id"] == heads["g"]), "left_semi").dropDuplicates(["doc_id", "digest"])
     shared = prefixes.select(
         F.col("doc_id").alias("g"), F.col("n_shingles").alias("n"), F.explode("prefix").alias("shingle"))
-    by_id = Window.partitionBy("shingle").orderBy("g")
-    shared = shared.select("shingle", "g", "n", F.first("g").over(by_id).alias("head"), F.first("n").over(by_id).alias("head_n"),
-                           F.lead("g").over(by_id).alias("next")).where("g != head OR next IS NOT NULL").drop("next")
+    shared = shared.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("held > 1")
     shared = materialize(spark, shared, "near_duplicates/shared")
 
-    # Each group against the head with which it shares most of its prefix.
-    stars = shared.where("g != head AND 5 * least(n, head_n) >= 4 * greatest(n, head_n)").groupBy("head", "g").count()
-    stars = stars.groupBy(F.col("g").alias("b")).agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("a"))
-    stars = stars.select("a", "b").unionAll(
-        members.where("doc_id != g").select(F.col("g").alias("a"), F.col("doc_id").alias("b")))
-    links = materialize(spark, _verify(stars, docs, members), "near_duplicates/links")
-
-    # Linked sets agree in their common prefix shingles and in at most what lies behind one of the prefixes.
-    def enough(n: Column, m: Column, common: Column) -> Column:
-        return common + F.ceil(4 * F.greatest(n, m) / 5) - 1 >= _overlap_needed(n, m)
-
-    joined = members.join(component_links(spark, links, "near_duplicates/components"), F.col("doc_id") == F.col("node"), "left")
-    joined = materialize(spark, joined.select(
-        "doc_id", "g", "n", F.coalesce("component", "doc_id").alias("component")), "near_duplicates/joined")
-    spread = joined.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_groups = shared.select("shingle", "g", "n").join(spread, "g")
-    open_shingles = open_groups.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h")
-    open_groups = materialize(spark, open_groups.join(open_shingles.select("shingle"), "shingle", "left_semi"), "near_duplicates/open")
+    # A shingle's head is its most typical group, whose other shingles are held by most.  Each group meets the head
+    # with which it shares most of its prefix, if that is a quarter at least.
+    typical = shared.groupBy("g").agg(F.sum("held").alias("held"))
+    heads = shared.select("shingle", "g").join(typical, "g").groupBy("shingle").agg(F.max(F.struct("held", "g"))["g"].alias("head"))
+    stars = shared.join(heads, "shingle").where("g != head").groupBy("g", "head").agg(
+        F.count(F.lit(1)).alias("common"), F.first("n").alias("n")).where(F.col("common") >= F.col("n") / 20)
+    stars = stars.groupBy(F.col("g").alias("a")).agg(F.max(F.struct("common", "head"))["head"].alias("b"))
+    stars = stars.unionAll(members.where("doc_id != g").select(F.col("g").alias("a"), F.col("doc_id").alias("b")))
+    links = _verify(stars, _sets_for(stars, docs, members))
+
+    joined, open_groups = _still_open(shared, members, links)
     x, y = open_groups.alias("x"), open_groups.alias("y")
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.g") < F.col("y.g"))
                    & (5 * F.least("x.n", "y.n") >= 4 * F.greatest("x.n", "y.n"))
                    & (F.least("x.low", "y.low") != F.greatest("x.high", "y.high"))).groupBy(
-        F.col("x.g").alias("ga"), F.col("y.g").alias("gb")).agg(
-        F.first("x.n").alias("n"), F.first("y.n").alias("m"), F.count(F.lit(1)).alias("common")).where(
-        enough(F.col("n"), F.col("m"), F.col("common"))).select("ga", "gb")
+        F.col("x.g").alias("ga"), F.col("y.g").alias("gb"), F.col("x.n").alias("n"), F.col("y.n").alias("m")).agg(
+        F.count(F.lit(1)).alias("common"))
+
+    def linkable(shorter: Column) -> Column:
+        return F.col("common") + F.ceil(4 * shorter / 5) - 1 >= _overlap_needed(F.col("n"), F.col("m"))
+
+    # Whichever prefix ends first in the global order, the sets agree in their common prefix shingles and at most in
+    # what lies behind that prefix; for an id with several texts either may.
+    pairs = pairs.where(linkable(F.greatest("n", "m")))
+    ends = members.where("doc_id = g").groupBy("g").agg(F.when(F.min("last") == F.max("last"), F.max("last")).alias("last"))
+    pairs = pairs.join(ends.select(F.col("g").alias("ga"), F.col("last").alias("la")), "ga").join(
+        ends.select(F.col("g").alias("gb"), F.col("last").alias("lb")), "gb")
+    shorter = F.when(F.col("la") <= F.col("lb"), F.col("n")).when(F.col("la") > F.col("lb"), F.col("m")).otherwise(F.greatest("n", "m"))
+    pairs = pairs.where(linkable(shorter)).select("ga", "gb").distinct()
     within = joined.where("doc_id != g").select(F.col("g").alias("ga"), F.col("g").alias("gb")).distinct()
     ma = joined.select(F.col("g").alias("ga"), F.col("doc_id").alias("a"), F.col("component").alias("ca"))
     mb = joined.select(F.col("g").alias("gb"), F.col("doc_id").alias("b"), F.col("component").alias("cb"))
     pairs = pairs.unionAll(within).join(ma, "ga").join(mb, "gb").where(
         "ca != cb AND (ga != gb OR a < b)").select("a", "b")
     pairs = materialize(spark, pairs, "near_duplicates/pairs")
-    links = links.unionAll(_verify(pairs, docs, members))
+    links = links.unionAll(_verify(pairs, _sets_for(pairs, docs, members)))
 
     found = members.join(component_links(spark, links, "near_duplicates/components"), F.col("doc_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id"))
@@ -221,9 +255,11 @@ def one_per_component(docs: DataFrame) -> DataFrame:
     id, one stays.
     """
     found = near_duplicates(docs)
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
-    rows = docs.select("doc_id", F.when(F.isnull("doc_id"), F.monotonically_increasing_id()).alias("row"), F.struct("*").alias("doc"))
-    return rows.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "row"]).select("doc.*")
+    copies = _sendable(found.where("doc_id != component_id").select("doc_id").distinct())
+    repeated = _sendable(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(copies, "doc_id", "left_anti")
+    once = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rows.join(repeated, "doc_id", "left_anti").unionAll(once).select("doc.*")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
