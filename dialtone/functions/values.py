@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer with an optional sign, surrounded by optional white space.
-_INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-# A full call time: exactly fourteen ASCII digits.
-_CALLTIME_14 = r"^[0-9]{14}$"
+_INT_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
+# A full call time: exactly fourteen ASCII digits, with seconds below 60.
+_CALLTIME_14 = r"^[0-9]{12}[0-5][0-9]\z"
 # A month key: four digits, then 01 to 12.
-_YYYYMM = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+_YYYYMM = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def col_(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def call_timestamp(calltime: Column | str) -> Column:
     """``yyyyMMddHHmmss`` read as a wall-clock timestamp without zone.
 
     Only exactly fourteen ASCII digits that name a real date and time give a
-    value; 30 February, month 13 or hour 24 give NULL.
+    value; 30 February, month 13, hour 24 or second 60 give NULL.
     """
     t = col_(calltime)
     fields = [F.substring(t, start, n).cast("int") for start, n in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))]

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dialtone.functions.values import col_
 
@@ -24,16 +23,16 @@ MISSING_FIELD = "missing_field"
 SHORT_CALLTIME = "short_calltime"
 REJECT_REASONS = (MALFORMED, MISSING_FIELD, SHORT_CALLTIME)
 
-_CORRUPT = "_corrupt_record"
+_WIRE_STRUCT = ", ".join(f"{name}: string" for name in WIRE_FIELDS)
 
-WIRE_PARSE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in WIRE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
+# A field holding a bare JSON number; its digits are kept by quoting them before the text is parsed.
+_BARE_NUMBER = (
+    r'("(?:' + "|".join(WIRE_FIELDS) + r')"\s*:\s*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
 )
 
 # Strict JSON: no single quotes, no NaN/Infinity tokens, no comments.
 _JSON_OPTIONS = {
-    "columnNameOfCorruptRecord": _CORRUPT,
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,13 +41,28 @@ _JSON_OPTIONS = {
 }
 
 
+def _enclosed(value: Column) -> Column:
+    """The value as the only element of a list, followed by a mark that a parser reaches only if the value is whole JSON.
+
+    Spark's parser stops after the first JSON value and would ignore text behind it.
+    """
+    return F.concat(F.lit('{"m":['), value, F.lit('],"end":1}'))
+
+
+def _only_element(parsed: Column) -> Column:
+    # A lambda variable, so that the parse is written, and run, once.
+    return F.element_at(F.transform(F.array(parsed), lambda p: F.when((p["end"] == 1) & (F.size(p["m"]) == 1), p["m"][0])), 1)
+
+
 def parse_wire(value: Column | str) -> Column:
-    """Parse a message value into ``struct<call1, call2, calltime, duration, _corrupt_record>``.
+    """Parse a message value into ``struct<call1, call2, calltime, duration>``.
 
-    The struct is NULL for a NULL or empty value; ``_corrupt_record`` is set
-    when the text is not JSON or not a JSON object (``null``, ``[]``, ``"x"``).
+    The struct is NULL for a NULL or empty value, for text that is not JSON,
+    has anything after the JSON value, or is not an object (``null``, ``[]``,
+    ``"x"``).
     """
-    return F.from_json(col_(value), WIRE_PARSE_SCHEMA, _JSON_OPTIONS)
+    quoted = F.regexp_replace(col_(value), _BARE_NUMBER, '$1"$2"')
+    return _only_element(F.from_json(_enclosed(quoted), f"m array<struct<{_WIRE_STRUCT}>>, end int", _JSON_OPTIONS))
 
 
 def reject_reason(parsed: Column) -> Column:
@@ -58,7 +72,7 @@ def reject_reason(parsed: Column) -> Column:
         cond = parsed[name].isNull()
         missing = cond if missing is None else (missing | cond)
     return (
-        F.when(parsed.isNull() | parsed[_CORRUPT].isNotNull(), F.lit(MALFORMED))
+        F.when(parsed.isNull(), F.lit(MALFORMED))
         .when(missing, F.lit(MISSING_FIELD))
         .when(F.length(parsed["calltime"]) < 6, F.lit(SHORT_CALLTIME))
     )
@@ -66,4 +80,5 @@ def reject_reason(parsed: Column) -> Column:
 
 def json_members(value: Column | str) -> Column:
     """Top-level members of a JSON object as ``map<string, variant>``, NULL when not an object."""
-    return F.from_json(col_(value), "map<string,variant>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = F.from_json(_enclosed(col_(value)), "m array<map<string,variant>>, end int", _JSON_OPTIONS)
+    return _only_element(parsed)

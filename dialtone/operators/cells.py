@@ -73,13 +73,14 @@ def calls_to_cells(messages: DataFrame) -> DataFrame:
     )
 
 
-def records_to_cells(records: DataFrame, key_col: str, mapping: list[tuple[str, str, str]]) -> DataFrame:
+def records_to_cells(records: DataFrame, key_col: str, mapping: list[tuple[str | None, str | None, str]]) -> DataFrame:
     """Map records to wide-column cells: one row per record and mapped column.
 
-    ``mapping`` lists ``(family, qualifier, column)``; a NULL value gives no cell.
+    ``mapping`` lists ``(family, qualifier, column)``; a family of ``None`` is
+    ``info``, a qualifier of ``None`` the column's name.  A NULL value gives no cell.
     """
     entries = F.array(
-        *[F.struct(F.lit(f).alias("family"), F.lit(q).alias("qualifier"), F.col(c).cast("string").alias("value")) for f, q, c in mapping]
+        *[F.struct(F.lit(f or "info").alias("family"), F.lit(q or c).alias("qualifier"), F.col(c).cast("string").alias("value")) for f, q, c in mapping]
     )
     cells = records.select(F.col(key_col).alias("row_key"), F.inline(entries))
     return cells.where(F.col("value").isNotNull())

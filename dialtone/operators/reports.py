@@ -372,9 +372,10 @@ def partner_churn(keys: DataFrame) -> DataFrame:
 
     Columns: ``caller, month, partners, gained, lost``, one row per caller and
     valid month in which the caller called anyone or had called someone the
-    month before.  Every (caller, callee, month) is emitted once as "this
-    month" and once as "the next month's previous month", and one aggregate
-    compares the two, so no self-join is needed.
+    month before, up to the last month with any calls.  Every (caller, callee,
+    month) is emitted once as "this month" and once as "the next month's
+    previous month", and one aggregate compares the two, so no self-join is
+    needed.
     """
     valid = keys.where(is_month_key(month_of("calltime")))
     present = valid.select("caller", "callee", month_index(month_of("calltime")).alias("_mi")).distinct()
@@ -390,4 +391,19 @@ def partner_churn(keys: DataFrame) -> DataFrame:
         F.sum(((F.col("cur") == 1) & (F.col("prev") == 0)).cast("bigint")).alias("gained"),
         F.sum(((F.col("cur") == 0) & (F.col("prev") == 1)).cast("bigint")).alias("lost"),
     )
-    return per_month.select("caller", month_from_index("mi").alias("month"), "partners", "gained", "lost")
+    last = per_month.where("partners > 0").agg(F.max("mi")).scalar()
+    return per_month.where(F.col("mi") <= last).select("caller", month_from_index("mi").alias("month"), "partners", "gained", "lost")
+
+
+def caller_reactivation(keys: DataFrame) -> DataFrame:
+    """Callers who call again after at least one silent calendar month.
+
+    Columns: ``month, caller, last_month, silent_months, calls``.  The window
+    holds one row per month a caller was active.
+    """
+    before = F.lag("_mi").over(Window.partitionBy("caller").orderBy("_mi"))
+    back = _valid_monthly(keys).withColumn("_last", before).where(F.col("_mi") - F.col("_last") > 1)
+    return back.select(
+        "month", "caller", month_from_index("_last").alias("last_month"),
+        (F.col("_mi") - F.col("_last") - 1).cast("int").alias("silent_months"), F.col("sum_count").cast("bigint").alias("calls"),
+    )

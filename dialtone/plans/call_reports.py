@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialtone.operators import calls as C
 from dialtone.operators import reports as R
-from dialtone.sources.exports import export_lines, read_lines
+from dialtone.sources.exports import export_lines, tuple_line
 from dialtone.sources.tables import read_messages
-from dialtone.sources.workspace import fresh_dir
+from dialtone.sources.workspace import fresh_dir, materialize
 
 # SQL prefix: accepted messages (``msg``), call keys and the keyed call table
 # (``calls``), written over the raw ``call_messages`` table.
@@ -303,10 +303,10 @@ SELECT '(' || caller || ',' || callee || ',' || count(*) || ')' AS line FROM cal
 
 
 def pair_report_export(spark: SparkSession, data_dir: str, export_to: str | None = None) -> DataFrame:
-    """Write the pair report as ``(caller,callee,count)`` text lines and read the lines back."""
-    target = export_to or fresh_dir(spark, "pair_report")
-    export_lines(R.pair_call_counts(_keys(spark, data_dir)), target, "caller", "callee", "call_count")
-    return read_lines(spark, target)
+    """Write the pair report as ``(caller,callee,count)`` text lines and return them, one row per pair."""
+    pairs = materialize(spark, R.pair_call_counts(_keys(spark, data_dir)), "pair_counts")
+    export_lines(pairs, export_to or fresh_dir(spark, "pair_report"), "caller", "callee", "call_count")
+    return pairs.select(tuple_line("caller", "callee", "call_count").alias("line"))
 
 
 CALLER_CHURN_SQL = CALLS_SQL + _VALID_MONTHLY_SQL + """
@@ -362,10 +362,22 @@ SELECT caller, printf('%04d%02d', mi // 12, mi % 12 + 1) AS month,
        count(*) FILTER (WHERE cur) AS partners,
        count(*) FILTER (WHERE cur AND NOT prev) AS gained,
        count(*) FILTER (WHERE prev AND NOT cur) AS lost
-FROM f GROUP BY caller, mi
+FROM f WHERE mi <= (SELECT max(mi) FROM p) GROUP BY caller, mi
 """
 
 
+CALLER_REACTIVATION_SQL = CALLS_SQL + _VALID_MONTHLY_SQL + """
+, b AS (SELECT *, lag(month) OVER w AS last_month, mi - lag(mi) OVER w - 1 AS silent
+        FROM m WINDOW w AS (PARTITION BY caller ORDER BY mi))
+SELECT month, caller, last_month, CAST(silent AS INTEGER) AS silent_months, calls FROM b WHERE silent > 0
+"""
+
+
+def caller_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the callers who call again after one or more silent calendar months."""
+    return R.caller_reactivation(_keys(spark, data_dir))
+
+
 def partner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per caller and month, partners called, and partners gained and lost since the previous month."""
     return R.partner_churn(_keys(spark, data_dir))

@@ -199,29 +199,33 @@ def pair_counts_stream(messages: DataFrame) -> DataFrame:
     return distinct_call_counts(messages, {"caller": "caller", "callee": "callee"}, "call_count")
 
 
-PUBLISH_WATERMARK = "1 day"
+def _distinct_messages(messages: DataFrame, watermark: str | None) -> DataFrame:
+    """Each message once; its copies share ``seq`` and ``publish_ts``.
 
+    Without a watermark every message counts however late it arrives, and the
+    state keeps one small entry per message.  A watermark bounds the state and
+    drops what was published longer before the newest message.
+    """
+    bounded = messages.withWatermark("publish_ts", watermark) if watermark else messages
+    return bounded.dropDuplicates(["seq", "publish_ts"])
 
-def reject_counts_stream(messages: DataFrame, watermark: str = PUBLISH_WATERMARK) -> DataFrame:
-    """Rejected messages by publish hour (UTC) and reason, redeliveries counted once.
 
-    Copies of a message share ``seq`` and ``publish_ts``, so deduplicating on
-    both under a publish-time watermark keeps the state bounded.
-    """
-    rej = rejected(messages).withWatermark("publish_ts", watermark).dropDuplicates(["seq", "publish_ts"])
+def reject_counts_stream(messages: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Rejected messages by publish hour (UTC) and reason, redeliveries counted once."""
+    rej = _distinct_messages(rejected(messages), watermark)
     counts = rej.groupBy(F.window("publish_ts", "1 hour").alias("w"), "reason").agg(F.count(F.lit(1)).alias("rejects"))
     return counts.select(F.col("w.start").alias("hour"), "reason", "rejects")
 
 
-def publish_rate_stream(messages: DataFrame, watermark: str = PUBLISH_WATERMARK, width: str = "10 minutes") -> DataFrame:
+def publish_rate_stream(messages: DataFrame, watermark: str | None = None, width: str = "10 minutes") -> DataFrame:
     """Distinct messages and their text length per tumbling publish-time window.
 
-    Started in ``append`` mode the query emits each window once, when the
+    With a watermark and in ``append`` mode the query emits each window once, when the
     publish-time watermark passes its end; in ``update`` mode it emits a
     window whenever it grows, and a change log keeps the latest version, which
     also covers the windows still open when a bounded run ends.
     """
-    distinct_msgs = messages.withWatermark("publish_ts", watermark).dropDuplicates(["seq", "publish_ts"])
+    distinct_msgs = _distinct_messages(messages, watermark)
     counts = distinct_msgs.groupBy(F.window("publish_ts", width).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("bytes"),
@@ -270,8 +274,8 @@ def ingest_cells(messages: DataFrame, cells_path: str, quarantine_path: str, che
 def read_cell_store(spark: SparkSession, path: str) -> DataFrame:
     """Current store content: under each row key, the cells of its greatest ``seq``."""
     cells = read_parquet_or_empty(spark, path, CELL_LOG)
-    newest = cells.groupBy("row_key").agg(F.max("seq").alias("seq"))
-    return cells.join(newest, ["row_key", "seq"]).select("row_key", "family", "qualifier", "value").distinct()
+    # Every accepted message writes the same cells, so the newest value of each cell is that of the newest message.
+    return cells.groupBy("row_key", "family", "qualifier").agg(F.max_by("value", "seq").alias("value"))
 
 
 def compact_keyed_store(spark: SparkSession, log_path: str, table_path: str, buckets: int = 6) -> DataFrame:

@@ -54,7 +54,7 @@ def test_fewer_than_two_entries_fails(spark):
 def test_published_messages_decode_back(spark):
     calls = G.generate_calls(spark, _entries(spark), 300, seed=5)
     published = G.publish_calls(calls)
-    parsed = published.select(parse_wire("value").alias("w")).select("w.*").drop("_corrupt_record")
+    parsed = published.select(parse_wire("value").alias("w")).select("w.*")
     assert parsed.where(F.col("duration").rlike("^[0-9]{4}$")).count() == 300
     messages = published.select(F.monotonically_increasing_id().alias("seq"), F.lit(0).alias("kafka_partition"),
                                 F.lit(0).cast("bigint").alias("kafka_offset"), F.current_timestamp().alias("publish_ts"), "value")
