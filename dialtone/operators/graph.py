@@ -12,6 +12,8 @@ hot number are left to adaptive execution, which splits skewed partitions.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ DAMPING = 0.85
 
 
 def pagerank(spark: SparkSession, nodes: DataFrame, pairs: DataFrame, damping: float = DAMPING,
-             tol: float | None = None, max_rounds: int = 10000, check_every: int = 4) -> DataFrame:
+             tol: float | None = None, check_every: int = 4) -> DataFrame:
     """Weighted PageRank on the directed call graph: ``tel, rank``.
 
     ``r(v) = (1-d)/N + d * (sum_a r(a) w(a,v) / W(a) + D/N)`` where ``w`` is
@@ -102,7 +104,7 @@ def pagerank(spark: SparkSession, nodes: DataFrame, pairs: DataFrame, damping: f
         "tel", F.coalesce("has_out", F.lit(False)).alias("has_out")
     )
     ranks = materialize(spark, node_info.select("tel", "has_out", F.lit(1.0 / n_nodes).alias("rank")), "pagerank/ranks")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         inflow = arcs.join(ranks.select(F.col("tel").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("tel")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
@@ -124,70 +126,66 @@ def pagerank(spark: SparkSession, nodes: DataFrame, pairs: DataFrame, damping: f
     return ranks.select("tel", "rank")
 
 
-def triangle_counts(edges: DataFrame) -> DataFrame:
-    """Closed triangles each number belongs to: ``tel, triangles`` for every number with an edge.
+def closed_edges(edges: DataFrame) -> DataFrame:
+    """Edges with the contacts that close triangles over them: ``u, v, ws``, each triangle once.
 
-    Edges are oriented from the lower to the higher (degree, number), which
-    bounds every out-neighbour list by ``sqrt(2m)``.  Each oriented edge
-    ``u -> v`` then intersects the sorted out-neighbour lists of ``u`` and
-    ``v``; every common ``w`` closes the triangle ``u, v, w`` exactly once.
-    Set intersection replaces enumerating neighbour pairs.
+    Every edge points from the number with fewer partners to the one with more,
+    so no list of outgoing partners grows beyond the square root of twice the
+    number of edges.  Intersecting two lists replaces enumerating neighbour pairs.
     """
-    edges = materialize(edges.sparkSession, edges, "triangles/edges")
-    ends = edges.select(F.col("a").alias("tel")).unionByName(edges.select(F.col("b").alias("tel")))
-    degree = ends.groupBy("tel").agg(F.count(F.lit(1)).alias("deg"))
+    spark = edges.sparkSession
+    edges = materialize(spark, edges, "triangles/edges")
+    degree = edges.select(F.explode(F.array("a", "b")).alias("tel")).groupBy("tel").agg(F.count(F.lit(1)).alias("deg"))
     da = degree.select(F.col("tel").alias("a"), F.col("deg").alias("da"))
     db = degree.select(F.col("tel").alias("b"), F.col("deg").alias("db"))
-    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
+    a_first = F.struct("da", "a") < F.struct(F.col("db").alias("da"), F.col("b").alias("a"))
     oriented = edges.join(da, "a").join(db, "b").select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
     )
-    out_lists = oriented.groupBy("u").agg(F.array_sort(F.collect_list("v")).alias("nbrs"))
+    oriented = materialize(spark, oriented, "triangles/oriented")
+    out_lists = materialize(spark, oriented.groupBy("u").agg(F.collect_list("v").alias("nbrs")), "triangles/lists")
     with_u = oriented.join(out_lists.select("u", F.col("nbrs").alias("nu")), "u")
     with_v = with_u.join(out_lists.select(F.col("u").alias("v"), F.col("nbrs").alias("nv")), "v")
     closed = with_v.select("u", "v", F.array_intersect("nu", "nv").alias("ws")).where(F.size("ws") > 0)
-    credit_uv = closed.select(F.explode(F.array("u", "v")).alias("tel"), F.size("ws").cast("bigint").alias("t"))
-    credit_w = closed.select(F.explode("ws").alias("tel"), F.lit(1).cast("bigint").alias("t"))
-    per_node = credit_uv.unionByName(credit_w).groupBy("tel").agg(F.sum("t").alias("triangles"))
-    return degree.select("tel").join(per_node, "tel", "left").select(
-        "tel", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
-    )
+    return materialize(spark, closed, "triangles/closed")
 
 
-def label_propagation(spark: SparkSession, nodes: DataFrame, pairs: DataFrame, rounds: int = 10) -> DataFrame:
-    """Communities by weighted label propagation: ``tel, community``.
-
-    Each round every number adopts the label carrying the most call weight
-    among its neighbours (direction ignored), the smallest label on ties;
-    numbers without neighbours keep their own.  Runs a fixed number of
-    rounds or until no label changes.
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """Closed triangles each number belongs to: ``tel, triangles`` for every number with an edge."""
+    found = F.size("ws").cast("bigint")
+    credits = F.concat(
+        F.array(F.struct(F.col("u").alias("tel"), found.alias("t")), F.struct(F.col("v").alias("tel"), found.alias("t"))),
+        F.transform("ws", lambda w: F.struct(w.alias("tel"), F.lit(1).cast("bigint").alias("t"))))
+    none = edges.select(F.explode(F.array("a", "b")).alias("tel"), F.lit(0).cast("bigint").alias("t"))
+    return closed_edges(edges).select(F.inline(credits)).unionAll(none).groupBy("tel").agg(F.sum("t").alias("triangles"))
+
+
+def communities(spark: SparkSession, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Numbers that call each other densely: ``tel, community``, named by its smallest number.
+
+    The tie between two numbers is as strong as the calls between them times
+    one more than the contacts they share.  Every number belongs with the one
+    it has the strongest tie to, and communities are what these choices connect.
+    A number's choice depends on its own ties only, so the result is exact after
+    one pass and the rounds of the component search.
     """
-    work_root(spark)
-    a = F.least("caller", "callee")
-    b = F.greatest("caller", "callee")
-    weights = pairs.where(F.col("caller") != F.col("callee")).groupBy(a.alias("a"), b.alias("b")).agg(
-        F.sum("call_count").cast("double").alias("w")
-    )
-    arcs = weights.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
-        weights.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
-    )
-    arcs = materialize(spark, arcs, "communities/arcs")
-    labels = materialize(spark, nodes.select("tel", F.col("tel").alias("label")), "communities/labels")
-    for _ in range(rounds):
-        votes = arcs.join(labels.withColumnRenamed("tel", "src"), "src").groupBy(
-            F.col("dst").alias("tel"), "label"
-        ).agg(F.sum("w").alias("score"))
-        best = votes.groupBy("tel").agg(F.max("score").alias("top"))
-        winner = votes.join(best, "tel").where(F.col("score") == F.col("top")).groupBy("tel").agg(
-            F.min("label").alias("new_label")
-        )
-        new = labels.join(winner, "tel", "left").select(
-            "tel", F.coalesce("new_label", "label").alias("label"), F.col("label").alias("_old")
-        )
-        new = materialize(spark, new, "communities/labels")
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.drop("_old")
-        if changed == 0:
-            break
-    return labels.select("tel", F.col("label").alias("community"))
+    a, b = F.least("caller", "callee"), F.greatest("caller", "callee")
+    calls = materialize(spark, pairs.where(F.col("caller") != F.col("callee")).groupBy(a.alias("a"), b.alias("b")).agg(
+        F.sum("call_count").alias("calls")), "communities/calls")
+
+    def shared(x, y, n):
+        return F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), n.cast("bigint").alias("shared"))
+
+    one = F.lit(1)
+    over = F.concat(
+        F.array(shared(F.col("u"), F.col("v"), F.size("ws"))), F.transform("ws", lambda w: shared(F.col("u"), w, one)),
+        F.transform("ws", lambda w: shared(F.col("v"), w, one)))
+    common = closed_edges(calls.select("a", "b")).select(F.inline(over)).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    ties = calls.join(common, ["a", "b"], "left").select(
+        "a", "b", (F.col("calls") * (1 + F.coalesce("shared", F.lit(0)))).alias("tie"))
+    choices = ties.select(F.inline(F.array(
+        F.struct(F.col("a").alias("tel"), "tie", F.col("b").alias("other")), F.struct(F.col("b").alias("tel"), "tie", F.col("a").alias("other")))))
+    chosen = choices.groupBy("tel").agg(F.max(F.struct("tie", "other"))["other"].alias("other"))
+    return connected_components(spark, nodes, chosen.select(F.col("tel").alias("a"), F.col("other").alias("b"))).withColumnRenamed(
+        "component", "community")

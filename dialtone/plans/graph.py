@@ -10,6 +10,7 @@ from dialtone.operators import graph as G
 from dialtone.operators import reports as R
 from dialtone.plans.call_reports import CALLS_SQL
 from dialtone.sources.tables import read_messages
+from dialtone.sources.workspace import materialize
 
 _EDGES_SQL = """
 , nodes AS (SELECT caller AS tel FROM calls UNION SELECT callee FROM calls),
@@ -38,34 +39,35 @@ SELECT t.tel, (SELECT count(*) FROM credit c WHERE c.tel = t.tel) AS triangles F
 """
 
 
-def _keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.call_keys(read_messages(spark, data_dir))
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per directed pair, written once so that the message log is parsed once however often they are read."""
+    return materialize(spark, R.pair_call_counts(C.call_keys(read_messages(spark, data_dir))), "graph/pairs")
 
 
 def call_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each number with the smallest number of its connected component (calls in either direction)."""
-    keys = _keys(spark, data_dir)
-    return G.connected_components(spark, G.nodes_of(keys), G.undirected_edges(R.pair_call_counts(keys)))
+    pairs = _pairs(spark, data_dir)
+    return G.connected_components(spark, G.nodes_of(pairs), G.undirected_edges(pairs))
 
 
 def call_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every number in the directed call graph weighted by call counts."""
-    keys = _keys(spark, data_dir)
-    return G.pagerank(spark, G.nodes_of(keys), R.pair_call_counts(keys))
+    pairs = _pairs(spark, data_dir)
+    return G.pagerank(spark, G.nodes_of(pairs), pairs)
 
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed triangles of mutual contacts per number."""
-    keys = _keys(spark, data_dir)
-    return G.triangle_counts(G.undirected_edges(R.pair_call_counts(keys)))
+    pairs = _pairs(spark, data_dir)
+    return G.triangle_counts(G.undirected_edges(pairs))
 
 
 def call_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of numbers that call each other densely (weighted label propagation).
+    """Communities of numbers that call each other densely.
 
     Columns: ``tel, community, community_size``.
     """
-    keys = _keys(spark, data_dir)
-    labels = G.label_propagation(spark, G.nodes_of(keys), R.pair_call_counts(keys))
+    pairs = _pairs(spark, data_dir)
+    labels = G.communities(spark, G.nodes_of(pairs), pairs)
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "community").select("tel", "community", "community_size")

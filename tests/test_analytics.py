@@ -115,11 +115,13 @@ def test_long_chains_and_odd_links_fold_onto_the_smallest_node(spark):
     assert got == {n: 0 for n in range(1, 2000)} | {5001: 5000}
 
 
-def test_communities_label_every_node_with_a_member(spark, keys):
-    pairs, nodes = _pairs_and_nodes(keys)
-    labels = {r.tel: r.community for r in G.label_propagation(spark, nodes, pairs).collect()}
-    assert set(labels) == {r.tel for r in nodes.collect()}
-    assert set(labels.values()) <= set(labels)
+def test_communities_are_pairs_stars_and_dense_groups(spark):
+    groups = [("a1", "a2", "a3", "a4"), ("b1", "b2", "b3", "b4")]
+    calls = [(x, y, 1) for g in groups for x in g for y in g if x < y] + [("a4", "b1", 1)]
+    calls += [("p", "q", 3), ("q", "p", 1)] + [("hub", f"leaf{k}", 1) for k in range(5)] + [("own", "own", 9)]
+    pairs = spark.createDataFrame(calls, "caller string, callee string, call_count long")
+    got = {r.tel: r.community for r in G.communities(spark, G.nodes_of(pairs), pairs).collect()}
+    assert got == {x: g[0] for g in groups for x in g} | {"p": "p", "q": "p", "hub": "hub", "own": "own"} | {f"leaf{k}": "hub" for k in range(5)}
 
 
 def test_forecast_matches_least_squares(keys):
