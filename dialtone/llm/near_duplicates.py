@@ -33,11 +33,11 @@ from dialtone.operators.graph import component_links
 from dialtone.sources.workspace import materialize
 
 SHINGLE = 5
-#: Shingles found this often among about four million of one task count as common there.
-COMMON_IN_TASK = 12
+#: Shingles found this often among about a million of one task count as common there.
+COMMON_IN_TASK = 6
 #: So many of the most common shingles are sent to every task (8 bytes each); the rest keep hash order.
 COMMON_KEPT = 100_000
-_TASK_SHINGLES = 4_000_000
+_TASK_SHINGLES = 1_000_000
 #: Up to so many ids of documents (24 bytes each) are sent to the texts; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -107,17 +107,15 @@ def _prefixes(common: np.ndarray):
         order = np.argsort(rank, kind="stable")[:n - -(-4 * n // 5) + 1]
         return shingles[order], struct.pack(">IQ", int(rank[order[-1]]), int(shingles[order[-1]]))
 
+    def row(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, bytes]:
+        first, last = prefix(shingles)
+        return len(shingles), xxh3_128_digest(shingles.tobytes()), first.view(np.int64), last
+
     @F.pandas_udf("n_shingles long, digest binary, prefix array<long>, last binary")
     def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            sets = [shingle_set(t) for t in batch]
-            prefixes = [prefix(s) for s in sets]
-            yield pd.DataFrame({
-                "n_shingles": [len(s) for s in sets],
-                "digest": [xxh3_128_digest(s.tobytes()) for s in sets],
-                "prefix": [p.view(np.int64) for p, _ in prefixes],
-                "last": [last for _, last in prefixes],
-            })
+            # Set by set, so that a batch's full sets are never held together.
+            yield pd.DataFrame([row(shingle_set(t)) for t in batch], columns=["n_shingles", "digest", "prefix", "last"])
 
     return describe
 
