@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -37,9 +37,6 @@ REMEMBERED = 1_500_000
 #: Words tokenized in one call are separated by this token of the vocabulary.
 _BREAK = "<|startoftext|>"
 
-_PIECES = "array<struct<start: long, length: long, ids_crc32: long, doc_tokens: long, ids: binary>>"
-
-
 #: A comma or full stop between a letter and a space is a token of its own, so it can stand apart.
 _STOP = re.compile(r"(?<=[A-Za-z])([,.])(?= )")
 
@@ -102,20 +99,27 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, with_ids: bool) -> DataFra
     """``doc_id, start, length, ids_crc32, doc_tokens, ids``: each document's ids and an end mark, cut into pieces."""
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
-    def cut(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    fields = [("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64())]
+    fields += [("ids", pa.binary())] if with_ids else []
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _TOKENS:
             _TOKENS[tokenizer] = WordTokens(tokenizer)
         tokens = _TOKENS[tokenizer]
-        for batch in texts:
-            out = []
-            for at in range(0, len(batch), 500):
-                words = [tokens.words(t) for t in batch.iloc[at:at + 500]]
+        for batch in batches:
+            # A few hundred documents at a time, so that little is held beside the batch itself.
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                words = [tokens.words(t) for t in part.column(1).to_pylist()]
                 tokens.learn(words)
-                out += [pieces(b"".join(map(tokens.__getitem__, w)) + end, with_ids) for w in words]
-            yield pd.Series(out)
-
-    found = docs.select("doc_id", F.explode(F.pandas_udf(cut, _PIECES)("text")).alias("p")).select("doc_id", "p.*")
-    return found if with_ids else found.drop("ids")
+                found = [(k, p) for k, w in enumerate(words) for p in pieces(b"".join(map(tokens.__getitem__, w)) + end, with_ids)]
+                columns = [pa.array([p[name] for _, p in found], kind) for name, kind in fields]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array([k for k, _ in found], pa.int64())), *columns], ["doc_id", *(name for name, _ in fields)])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def _best_pattern(worth: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
