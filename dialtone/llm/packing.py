@@ -11,6 +11,7 @@ pieces of its length.  A document is cut only if it is longer than a sequence.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -32,8 +33,8 @@ UNIT = 16
 END_OF_TEXT = 2
 #: The linear program stops once no solution can save more than this share of its sequences.
 SLACK = 0.001
-#: Tokenized words that one task remembers; the memory is emptied when full.
-REMEMBERED = 1_500_000
+#: Tokenized words that one Python process remembers; the memory is emptied when full.
+REMEMBERED = 1_000_000
 #: Words tokenized in one call are separated by this token of the vocabulary.
 _BREAK = "<|startoftext|>"
 
@@ -85,7 +86,10 @@ class WordTokens(dict):
             self.update(zip(words, [parts[0].tobytes(), *(p[1:].tobytes() for p in parts[1:])]))
 
 
-_TOKENS: dict[str, WordTokens] = {}
+@functools.cache
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer of this Python process; later tasks in it go on with the words it has learned."""
+    return WordTokens(path)
 
 
 def pieces(ids: bytes, with_ids: bool) -> list[dict]:
@@ -103,9 +107,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, with_ids: bool) -> DataFra
     fields += [("ids", pa.binary())] if with_ids else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _TOKENS:
-            _TOKENS[tokenizer] = WordTokens(tokenizer)
-        tokens = _TOKENS[tokenizer]
+        tokens = word_tokens(tokenizer)
         for batch in batches:
             # A few hundred documents at a time, so that little is held beside the batch itself.
             for at in range(0, batch.num_rows, 500):
