@@ -26,7 +26,7 @@ from dialtone.plans import (
 )
 
 _MODULES = (call_reports, directory, lookups, store, quality, report_table, streams, generation, graph, analytics)
-_HELPERS = {"java_hash_sql", "read_snapshot_export"}
+_HELPERS = {"java_hash_sql"}
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

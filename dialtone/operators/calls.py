@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dialtone.functions.values import duration_seconds
 from dialtone.operators.decode import accepted_messages
@@ -48,3 +49,19 @@ def upsert_calls(accepted: DataFrame, existing: DataFrame | None = None) -> Data
 def latest_calls(messages: DataFrame) -> DataFrame:
     """The keyed call table of a message log (see :func:`upsert_calls`)."""
     return upsert_calls(accepted_messages(messages))
+
+
+def call_versions(messages: DataFrame) -> DataFrame:
+    """Every duration each call has had: ``caller, callee, calltime, version, duration, valid_from, valid_to``.
+
+    A message begins a version when its duration differs from that of the
+    message before it, so redeliveries and replays begin none.  The last
+    version has no ``valid_to``.
+    """
+    in_order = Window.partitionBy(*CALL_KEY).orderBy("seq")
+    accepted = accepted_messages(messages, keep=("publish_ts",))
+    begun = accepted.withColumn("_before", F.lag("duration").over(in_order)).where("_before IS NULL OR _before != duration")
+    return begun.select(
+        *CALL_KEY, F.row_number().over(in_order).alias("version"), "duration",
+        F.col("publish_ts").alias("valid_from"), F.lead("publish_ts").over(in_order).alias("valid_to"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.functions.values import duration_seconds, month_of, row_key
+from dialtone.functions.values import duration_seconds, month_of, row_key, salt_bucket
 from dialtone.operators.decode import accepted_messages
 
 # The cells of one stored call, as (family, qualifier, output column).
@@ -177,3 +177,35 @@ def snapshot_drift(cells: DataFrame, calls: DataFrame) -> DataFrame:
         .otherwise("stale")
     )
     return both.select("caller", "callee", "calltime", "store_duration", "call_duration", status.alias("status"))
+
+
+def without_subscribers(cells: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The cells of all calls that involve none of the numbers in ``tel``, unchanged.
+
+    A call involves the numbers in its caller and callee cells and, as cells
+    may be missing, the parts of its row key between hyphens.
+    """
+    calls = scan_cells(cells).select("row_key", F.explode(F.concat(F.split("row_key", "-"), F.array("caller", "callee"))).alias("tel"))
+    erased = calls.join(numbers.select("tel").distinct(), "tel", "left_semi").select("row_key").distinct()
+    return cells.join(erased, "row_key", "left_anti").select(*cells.columns)
+
+
+def salted_row_keys(cells: DataFrame, buckets: int = 6) -> DataFrame:
+    """Each stored call's key in the salted layout: ``row_key, salt, salted_key, reason``.
+
+    The salted key is ``salt_caller_calltime_callee`` and so begins with the
+    range of its subscriber-month.  ``reason`` says why a call has none.
+    """
+    calls = scan_cells(cells)
+    reason = F.coalesce(
+        *[F.when(F.col(name).isNull(), F.lit(f"no_{name}")) for name in ("caller", "callee", "calltime")],
+        F.when(F.length("calltime") < 6, F.lit("short_calltime")))
+    salt = F.when(reason.isNull(), salt_bucket("caller", month_of("calltime"), buckets))
+    key = F.concat(F.col("salt").cast("string"), *[x for name in ("caller", "calltime", "callee") for x in (F.lit("_"), F.col(name))])
+    return calls.select("*", salt.alias("salt"), reason.alias("reason")).select("row_key", "salt", key.alias("salted_key"), "reason")
+
+
+def rekeyed(cells: DataFrame, keys: DataFrame) -> DataFrame:
+    """The cells under their salted keys, with ``salt``; of calls that get the same key the greatest old key stays."""
+    kept = keys.where("reason IS NULL").groupBy("salt", "salted_key").agg(F.max("row_key").alias("row_key"))
+    return cells.join(kept, "row_key").select(F.col("salted_key").alias("row_key"), "family", "qualifier", "value", "salt")

@@ -11,6 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+#: Full-width forms of the printable ASCII characters, and those characters.
+FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
+ASCII = "".join(map(chr, range(0x21, 0x7F)))
 
 NO_TEL = "no_tel"
 NO_NAME = "no_name"
@@ -94,3 +99,20 @@ def inactive_contacts(entries: DataFrame, keys: DataFrame) -> DataFrame:
     active = keys.select(F.explode(F.array("caller", "callee")).alias("tel")).distinct()
     listed = entries.groupBy("tel").agg(F.count(F.lit(1)).alias("entries"))
     return listed.join(active, "tel", "left_anti")
+
+
+def plain_number(spelling: Column) -> Column:
+    """A number without white space, byte-order marks, full-width characters and a leading ``+86``."""
+    return F.regexp_replace(F.translate(F.regexp_replace(spelling, r"(?U)[\s\x{FEFF}]", ""), FULL_WIDTH, ASCII), r"^\+86", "")
+
+
+def number_spellings(keys: DataFrame, entries: DataFrame) -> DataFrame:
+    """Numbers written in several ways: ``number, spelling, calls_made, calls_received, entries``, one row per spelling."""
+    roles = F.array(F.struct(F.col("caller").alias("spelling"), F.lit(1).alias("made"), F.lit(0).alias("received"), F.lit(0).alias("listed")),
+                    F.struct(F.col("callee").alias("spelling"), F.lit(0).alias("made"), F.lit(1).alias("received"), F.lit(0).alias("listed")))
+    listed = entries.select(F.col("tel").alias("spelling"), F.lit(0).alias("made"), F.lit(0).alias("received"), F.lit(1).alias("listed"))
+    counts = keys.select(F.inline(roles)).unionByName(listed).groupBy("spelling").agg(
+        F.sum("made").alias("calls_made"), F.sum("received").alias("calls_received"), F.sum("listed").alias("entries"))
+    numbered = counts.withColumn("number", plain_number(F.col("spelling")))
+    ways = numbered.withColumn("_ways", F.count(F.lit(1)).over(Window.partitionBy("number")))
+    return ways.where("_ways > 1").select("number", "spelling", "calls_made", "calls_received", "entries")

@@ -26,16 +26,16 @@ def parsed_once(value: str):
     return F.explode(F.array(parse_wire(value)))
 
 
-def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def classify_messages(messages: DataFrame, keep: tuple[str, ...] = (), order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Every message with its wire fields and reject reason (NULL when accepted).
 
-    Columns: ``seq``, ``caller``, ``callee``, ``calltime``, ``duration``,
-    ``reason`` plus the columns named in ``keep``.
+    Columns: those that ``order`` the messages, ``caller``, ``callee``,
+    ``calltime``, ``duration``, ``reason`` plus the columns named in ``keep``.
     """
-    parsed = messages.select("seq", *keep, parsed_once("value").alias("_w"))
+    parsed = messages.select(*order, *keep, parsed_once("value").alias("_w"))
     w = F.col("_w")
     return parsed.select(
-        "seq",
+        *order,
         *keep,
         w["call1"].alias("caller"),
         w["call2"].alias("callee"),

@@ -8,7 +8,7 @@ request expands into one key range per month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions.values import is_month_key, month_from_index, month_index, month_of, salt_bucket
@@ -97,30 +97,21 @@ def calls_lookup(requests: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-MAX_LITERAL_PARTITIONS = 10_000
+def requested_messages(accepted: DataFrame, requests: DataFrame) -> DataFrame:
+    """The accepted messages of the callers and months that the requests ask for.
+
+    Caller and month are the same for all messages of a call, so a lookup
+    needs to reduce only these messages to calls.
+    """
+    wanted = request_months(requests).select(F.col("tel").alias("caller"), "month").distinct()
+    return accepted.withColumn("month", month_of("calltime")).join(wanted, ["caller", "month"], "left_semi").select(*accepted.columns)
 
 
-def calls_lookup_salted(spark: SparkSession, salted: DataFrame, requests: DataFrame, buckets: int = 6) -> DataFrame:
-    """:func:`calls_lookup` over a month/salt-partitioned call table, reading only the needed folders.
+def calls_lookup_salted(salted: DataFrame, requests: DataFrame, buckets: int = 6) -> DataFrame:
+    """:func:`calls_lookup` over a month/salt-partitioned call table.
 
-    The (month, salt) pairs the requests touch are at most the months of the
-    data times ``buckets``; when there are no more than
-    ``MAX_LITERAL_PARTITIONS`` of them they are passed to the scan as a
-    literal filter, so only those partition folders are listed and read
-    (a join alone does not prune partitions for an inline request table).
-    Beyond that bound the plain join is used.
+    Month and salt are join keys, so Spark reads only the partition folders
+    that the requests touch.
     """
-    ranges = month_scan_ranges(requests, buckets)
-    wanted = ranges.select("month", "salt").distinct()
-    pairs = wanted.limit(MAX_LITERAL_PARTITIONS + 1).collect()
-    table = salted
-    if len(pairs) <= MAX_LITERAL_PARTITIONS:
-        cond = F.lit(False)
-        for month in sorted({p.month for p in pairs}):
-            salts = sorted({p.salt for p in pairs if p.month == month})
-            cond = cond | ((F.col("month") == month) & F.col("salt").isin(salts))
-        table = salted.where(cond)
-    keyed = ranges.select("request_id", F.col("tel").alias("caller"), "month", "salt")
-    return table.join(keyed, ["caller", "month", "salt"]).select(
-        "request_id", "caller", "callee", "calltime", "duration_s"
-    )
+    keyed = month_scan_ranges(requests, buckets).select("request_id", F.col("tel").alias("caller"), "month", "salt")
+    return salted.join(keyed, ["caller", "month", "salt"]).select("request_id", "caller", "callee", "calltime", "duration_s")

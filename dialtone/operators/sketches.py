@@ -1,8 +1,8 @@
 """Approximate answers with bounded error for very large logs.
 
-Spark's sketches run as partial and final aggregates: HyperLogLog++ for
-distinct counts and the Greenwald-Khanna summary for quantiles, each a
-fixed-size buffer per group, merged after the shuffle.
+Spark's sketches run as partial and final aggregates: HyperLogLog for distinct
+counts, which stays small for groups with few values, and the
+Greenwald-Khanna summary for quantiles, merged after the shuffle.
 """
 
 from __future__ import annotations
@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 from dialtone.functions.values import month_of
 
 
-def approx_distinct_callees(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_callees(accepted: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct callees per caller: ``caller, callees_est``.
 
     Distinct counts ignore repeats, so the sketch reads accepted messages
-    directly and skips deduplicating calls.  With relative standard
-    deviation ``rsd`` = 1%, a 5% error is five deviations out.
+    directly and skips deduplicating calls.  With
+    ``2 ** lg_k`` registers the relative standard deviation is below 1%.
     """
-    est = accepted.groupBy("caller").agg(F.approx_count_distinct("callee", rsd).alias("est"))
+    est = accepted.groupBy("caller").agg(F.hll_sketch_estimate(F.hll_sketch_agg("callee", lg_k)).alias("est"))
     return est.select("caller", F.greatest(F.col("est"), F.lit(1)).cast("double").alias("callees_est"))
 
 
-def approx_monthly_active_callers(keys: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_monthly_active_callers(keys: DataFrame, lg_k: int = 17) -> DataFrame:
     """Estimated distinct callers and exact calls per month: ``month, callers_est, calls``."""
     return keys.groupBy(month_of("calltime").alias("month")).agg(
-        F.approx_count_distinct("caller", rsd).cast("double").alias("callers_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("caller", lg_k)).cast("double").alias("callers_est"),
         F.count(F.lit(1)).alias("calls"),
     )
 

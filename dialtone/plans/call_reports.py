@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialtone.operators import calls as C
+from dialtone.operators import load
 from dialtone.operators import reports as R
 from dialtone.sources.exports import export_lines, tuple_line
 from dialtone.sources.tables import read_messages
@@ -381,3 +382,50 @@ def caller_reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per caller and month, partners called, and partners gained and lost since the previous month."""
     return R.partner_churn(_keys(spark, data_dir))
+
+
+CALL_VERSION_HISTORY_SQL = CALLS_SQL + """
+, before AS (
+  SELECT *, lag(duration) OVER (PARTITION BY caller, callee, calltime ORDER BY seq) AS earlier FROM acc)
+SELECT caller, callee, calltime, CAST(row_number() OVER w AS INTEGER) AS version, duration,
+       publish_ts AS valid_from, lead(publish_ts) OVER w AS valid_to
+FROM before WHERE earlier IS DISTINCT FROM duration
+WINDOW w AS (PARTITION BY caller, callee, calltime ORDER BY seq)
+"""
+
+# SQL: calls with the moments at which they start and end (``timed``).
+_ENDS_SQL = CALLS_SQL + """
+, timed AS (SELECT caller, callee, call_ts AS s, call_ts + to_seconds(duration_s) AS e FROM calls
+            WHERE call_ts IS NOT NULL AND duration_s > 0)
+"""
+
+SIMULTANEOUS_CALLS_SQL = _ENDS_SQL + """
+, part AS (SELECT caller AS tel, s, e FROM timed UNION ALL SELECT callee, s, e FROM timed WHERE callee <> caller),
+level AS (
+  SELECT a.tel, a.s AS since, count(*) AS n FROM (SELECT DISTINCT tel, s FROM part) a
+  JOIN part b ON a.tel = b.tel AND b.s <= a.s AND a.s < b.e GROUP BY 1, 2)
+SELECT tel, max(n) AS peak_calls, arg_min(since, (-n, since)) AS peak_start FROM level GROUP BY tel HAVING max(n) > 1
+"""
+
+DAILY_PEAK_LOAD_SQL = _ENDS_SQL + """
+, moment AS (
+  SELECT s AS since FROM timed
+  UNION SELECT unnest(range(date_trunc('day', s) + INTERVAL 1 DAY, e, INTERVAL 1 DAY)) FROM timed),
+level AS (SELECT since, count(*) AS n FROM moment JOIN timed ON s <= since AND since < e GROUP BY 1)
+SELECT CAST(since AS DATE) AS day, max(n) AS peak_calls, arg_min(since, (-n, since)) AS peak_start FROM level GROUP BY 1
+"""
+
+
+def call_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each call record with the time it was valid."""
+    return C.call_versions(read_messages(spark, data_dir))
+
+
+def simultaneous_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers that were in several calls at once, a sign of cloned numbers or wrong records."""
+    return load.simultaneous_calls(C.latest_calls(read_messages(spark, data_dir)))
+
+
+def daily_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most calls in progress at once on each day, to size the network's lines."""
+    return load.daily_peak_load(C.latest_calls(read_messages(spark, data_dir)))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialtone.operators import calls as C
 from dialtone.operators import contacts as K
 from dialtone.operators import reports as R
+from dialtone.operators.cells import records_to_cells
 from dialtone.plans.call_reports import CALLS_SQL
 from dialtone.sources.tables import read_contact_lines, read_messages
 
@@ -82,3 +84,35 @@ def inactive_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directory numbers that neither made nor received a call."""
     keys = C.call_keys(read_messages(spark, data_dir))
     return K.inactive_contacts(K.contacts_load(read_contact_lines(spark, data_dir)), keys)
+
+
+NUMBER_SPELLINGS_SQL = CALLS_SQL + ENTRIES_SQL + f"""
+, uses AS (
+  SELECT caller AS spelling, 1 AS m, 0 AS r, 0 AS e FROM calls UNION ALL SELECT callee, 0, 1, 0 FROM calls
+  UNION ALL SELECT tel, 0, 0, 1 FROM entries),
+counts AS (SELECT spelling, sum(m) AS calls_made, sum(r) AS calls_received, sum(e) AS entries FROM uses GROUP BY 1),
+numbered AS (
+  SELECT regexp_replace(translate(regexp_replace(spelling,
+           '[\\s\\x{{0B}}\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{FEFF}}]', '', 'g'),
+           '{K.FULL_WIDTH}', '{K.ASCII.replace("'", "''")}'), '^\\+86', '') AS number, * FROM counts)
+SELECT * FROM numbered QUALIFY count(*) OVER (PARTITION BY number) > 1
+"""
+
+CONTACTS_TO_CELLS_SQL = _DIR_SQL + """
+, named AS (SELECT tel, arg_max(name, line_no) AS name FROM entries GROUP BY tel)
+SELECT tel AS row_key, 'info' AS family, 'tel' AS qualifier, tel AS value FROM named
+UNION ALL SELECT tel, 'info', 'name', name FROM named
+"""
+
+
+def number_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers that calls and directory write in several ways, which splits one subscriber's counts."""
+    keys = C.call_keys(read_messages(spark, data_dir))
+    return K.number_spellings(keys, K.contacts_load(read_contact_lines(spark, data_dir)))
+
+
+def contacts_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directory as cells of the wide-column store, the last entry of a number giving its name."""
+    entries = K.contacts_load(read_contact_lines(spark, data_dir))
+    latest = entries.groupBy("tel").agg(F.max_by("name", "line_no").alias("name"))
+    return records_to_cells(latest, "tel", [(None, None, "tel"), (None, None, "name")])

@@ -13,7 +13,7 @@ from dialtone.plans.call_reports import CALLS_SQL
 from dialtone.plans.directory import ENTRIES_SQL
 from dialtone.sources.stream import publish_to_kafka
 from dialtone.sources.tables import read_contact_lines, read_messages
-from dialtone.sources.workspace import fresh_dir
+from dialtone.sources.workspace import fresh_dir, materialize
 
 DEFAULT_SEED = 42
 
@@ -82,6 +82,7 @@ def produce_call_messages(spark: SparkSession, data_dir: str, n: int | None = No
         "id", "caller", "callee", "calltime", pad_duration("duration_s").alias("duration"),
         G.render_message(F.col("caller"), F.col("callee"), F.col("calltime"), F.col("duration_s")).alias("value"),
     )
+    rendered = materialize(spark, rendered, "generated_calls")
     if kafka_servers:
         publish_to_kafka(rendered, kafka_servers, topic)
     else:
@@ -91,6 +92,6 @@ def produce_call_messages(spark: SparkSession, data_dir: str, n: int | None = No
 
 def calls_publish(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Render every call of the keyed table as its topic message and publish the messages to a folder."""
-    published = G.publish_calls(C.latest_calls(read_messages(spark, data_dir)))
+    published = materialize(spark, G.publish_calls(C.latest_calls(read_messages(spark, data_dir))), "rendered_calls")
     G.write_messages(published, target or fresh_dir(spark, "published_messages"))
     return published

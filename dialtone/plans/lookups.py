@@ -8,6 +8,7 @@ from dialtone.operators import calls as C
 from dialtone.operators import lookup as L
 from dialtone.operators import reports as R
 from dialtone.operators import store as T
+from dialtone.operators.decode import accepted_messages
 from dialtone.plans.call_reports import CALLS_SQL, java_hash_sql
 from dialtone.sources.tables import read_messages, read_requests
 from dialtone.sources.workspace import fresh_dir
@@ -71,17 +72,20 @@ def month_scan_ranges(spark: SparkSession, data_dir: str, buckets: int = 6) -> D
 
 def lookup_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months spanned and outgoing calls found for each valid request."""
-    monthly = R.monthly_call_counts(C.call_keys(read_messages(spark, data_dir)))
-    return L.lookup_call_counts(read_requests(spark, data_dir), monthly)
+    requests = read_requests(spark, data_dir)
+    asked = L.requested_messages(accepted_messages(read_messages(spark, data_dir)), requests)
+    return L.lookup_call_counts(requests, R.monthly_call_counts(asked.select(*C.CALL_KEY).distinct()))
 
 
-def call_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_lookup_batch(spark: SparkSession, data_dir: str, rejects_to: str | None = None) -> DataFrame:
     """Each valid request's outgoing calls in every month of its span.
 
-    Invalid requests are set aside by :func:`lookup_requests_rejects`.
+    Invalid requests are written with their reasons to the folder ``rejects_to``.
     """
-    calls = C.latest_calls(read_messages(spark, data_dir))
-    return L.calls_lookup(read_requests(spark, data_dir), calls)
+    requests = read_requests(spark, data_dir)
+    L.request_rejects(requests).write.parquet(rejects_to or fresh_dir(spark, "lookup_rejects"))
+    asked = L.requested_messages(accepted_messages(read_messages(spark, data_dir)), requests)
+    return L.calls_lookup(requests, C.upsert_calls(asked))
 
 
 SALTED_CALL_LOOKUP_SQL = CALL_LOOKUP_BATCH_SQL
@@ -96,4 +100,4 @@ def salted_call_lookup(spark: SparkSession, data_dir: str, buckets: int = 6) ->
     """
     path = fresh_dir(spark, "salted_lookup")
     T.write_salted(C.latest_calls(read_messages(spark, data_dir)), path, buckets)
-    return L.calls_lookup_salted(spark, T.read_salted(spark, path), read_requests(spark, data_dir), buckets)
+    return L.calls_lookup_salted(T.read_salted(spark, path), read_requests(spark, data_dir), buckets)

@@ -12,9 +12,9 @@ from dialtone.operators import cells as S
 from dialtone.operators import store as T
 from dialtone.operators.decode import accepted_messages
 from dialtone.plans.call_reports import CALLS_SQL, java_hash_sql
-from dialtone.sources.exports import export_lines, read_lines
-from dialtone.sources.tables import read_cells, read_messages
-from dialtone.sources.workspace import fresh_dir
+from dialtone.sources.exports import export_lines
+from dialtone.sources.tables import CELLS, read_cells, read_messages, read_requests
+from dialtone.sources.workspace import fresh_dir, materialize
 
 # SQL: one row per row key with its four call cells (``scan``).
 SCAN_SQL = r"""
@@ -118,7 +118,7 @@ def cells_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_snapshot_reports(spark: SparkSession, data_dir: str, export_to: str | None = None) -> DataFrame:
     """Calls per caller per month from the store snapshot, also exported as ``(caller,month,count)`` lines."""
-    report = S.snapshot_monthly_counts(read_cells(spark, data_dir))
+    report = materialize(spark, S.snapshot_monthly_counts(read_cells(spark, data_dir)), "snapshot_counts")
     target = export_to or fresh_dir(spark, "snapshot_report")
     export_lines(report, target, "caller", "month", "sum_count")
     return report
@@ -150,10 +150,6 @@ def salt_bucket_balance(spark: SparkSession, data_dir: str, buckets: int = 6) ->
     )
 
 
-def read_snapshot_export(spark: SparkSession, path: str) -> DataFrame:
-    return read_lines(spark, path)
-
-
 STORE_SNAPSHOT_DRIFT_SQL = CALLS_SQL + """
 , scan AS (
   SELECT row_key,
@@ -176,3 +172,43 @@ FROM stored s FULL OUTER JOIN calls c ON s.caller = c.caller AND s.callee = c.ca
 def store_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call of the store snapshot or the message log, classified as missing, store_only, stale or equal."""
     return S.snapshot_drift(read_cells(spark, data_dir), C.latest_calls(read_messages(spark, data_dir)))
+
+
+SUBSCRIBER_ERASURE_SQL = """
+WITH gone AS (SELECT DISTINCT tel FROM lookup_requests WHERE tel IS NOT NULL),
+named AS (
+  SELECT row_key, unnest(string_split(row_key, '-')) AS tel FROM call_cells
+  UNION SELECT row_key, value FROM call_cells WHERE family = 'caller' AND qualifier IN ('caller1', 'caller2'))
+SELECT row_key, family, qualifier, value FROM call_cells
+WHERE row_key NOT IN (SELECT row_key FROM named JOIN gone USING (tel))
+"""
+
+STORE_REKEY_SALTED_SQL = SCAN_SQL + f"""
+, keyed AS (
+  SELECT max(row_key) AS old_key,
+         CAST(abs(xor({java_hash_sql("lpad(right(caller, 4), 4, '0')", 4)}, {java_hash_sql("substr(calltime, 1, 6)", 6)})) % 6 AS INTEGER)
+         || '_' || caller || '_' || calltime || '_' || callee AS new_key
+  FROM scan WHERE caller IS NOT NULL AND callee IS NOT NULL AND length(calltime) >= 6 GROUP BY new_key)
+SELECT new_key AS row_key, family, qualifier, value FROM call_cells JOIN keyed ON row_key = old_key
+"""
+
+
+def subscriber_erasure(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Erase all calls of the subscribers in the request table and write the remaining cells as a new store."""
+    target = out_path or fresh_dir(spark, "erased_store")
+    S.without_subscribers(read_cells(spark, data_dir), read_requests(spark, data_dir)).write.parquet(target)
+    return spark.read.schema(CELLS).parquet(target)
+
+
+def store_rekey_salted(spark: SparkSession, data_dir: str, out_path: str | None = None, buckets: int = 6) -> DataFrame:
+    """Write the call store anew under salted month keys, and the calls that cannot have one with the reason.
+
+    ``out_path`` gets the folders ``cells``, laid out by salt, and ``rejects``.
+    """
+    target = out_path or fresh_dir(spark, "salted_cells")
+    cells = read_cells(spark, data_dir)
+    keys = materialize(spark, S.salted_row_keys(cells, buckets), "salted_row_keys")
+    keys.where("reason IS NOT NULL").select("row_key", "reason").write.parquet(f"{target}/rejects")
+    moved = S.rekeyed(cells, keys).repartitionByRange("salt", "row_key").sortWithinPartitions("salt", "row_key")
+    moved.write.partitionBy("salt").parquet(f"{target}/cells")
+    return spark.read.schema(moved.schema).parquet(f"{target}/cells").drop("salt")

@@ -77,9 +77,33 @@ def stream_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the stream and read the keyed call table it maintains."""
     root = fresh_dir(spark, "keyed_store")
     _run(J.ingest(_source(spark, data_dir), f"{root}/calls", f"{root}/quarantine", f"{root}/checkpoint", DRAIN))
+    J.compact_calls(spark, f"{root}/calls")
     return J.keyed_store(spark, f"{root}/calls")
 
 
+INGEST_UNKEYED_TOPIC_SQL = CALLS_SQL + r"""
+, record AS (
+  SELECT json_extract_string(value, '$.call1') AS caller, json_extract_string(value, '$.call2') AS callee,
+         json_extract_string(value, '$.calltime') AS calltime, json_extract_string(value, '$.duration') AS duration,
+         publish_ts, kafka_partition, kafka_offset
+  FROM msg WHERE reason IS NULL)
+SELECT caller, callee, calltime, duration,
+       CASE WHEN regexp_matches(duration, '^\s*[+-]?[0-9]+\s*$')
+            THEN TRY_CAST(regexp_replace(duration, '\s', '', 'g') AS INTEGER) END AS duration_s,
+       publish_ts, kafka_partition, kafka_offset
+FROM record
+QUALIFY row_number() OVER (PARTITION BY caller, callee, calltime ORDER BY publish_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
+"""
+
+
+def ingest_unkeyed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the keyed call table current from topic records without keys, in the topic's own order."""
+    root = fresh_dir(spark, "unkeyed_topic")
+    records = _source(spark, data_dir).drop("seq")
+    _run(J.ingest_topic(records, f"{root}/calls", f"{root}/quarantine", f"{root}/checkpoint", DRAIN))
+    return J.topic_store(spark, f"{root}/calls")
+
+
 def _running_aggregate(spark: SparkSession, df: DataFrame, purpose: str, key_cols: list[str]) -> DataFrame:
     root = fresh_dir(spark, purpose)
     q = (

@@ -6,8 +6,9 @@ publish_ts, value``):
 * :func:`file_message_stream` tails a folder (or one file) of Parquet message
   files, as landed by a topic archiver or used in tests.
 * :func:`kafka_message_stream` reads the topic itself.  It needs the
-  ``spark-sql-kafka`` package on the classpath; the producer's stable
-  position is expected in the message key, which becomes ``seq``.
+  ``spark-sql-kafka`` package on the classpath.  A position in the message
+  key becomes ``seq``; records without keys have none and go to
+  :func:`dialtone.streaming.jobs.ingest_topic`, which follows the topic's order.
 
 Both are read with an explicit schema and offsets kept in the query
 checkpoint, so a restarted query resumes where it stopped.
@@ -55,6 +56,11 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
         .options(**(options or {}))
         .load()
     )
+    return topic_records(raw)
+
+
+def topic_records(raw: DataFrame) -> DataFrame:
+    """Kafka's own columns as those of the message log; ``seq`` is NULL for a record without a numeric key."""
     return raw.select(
         F.col("key").cast("string").try_cast("bigint").alias("seq"),
         F.col("partition").alias("kafka_partition"),

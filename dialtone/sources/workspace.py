@@ -53,3 +53,10 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def newest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The greatest ``n`` of the finished folders ``<path>_snapshots/through=<n>`` (a metadata call on the driver)."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}_snapshots/through=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=None)

@@ -22,7 +22,7 @@ Sinks:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +30,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dialtone.functions.values import call_timestamp, duration_seconds, month_of, row_key
-from dialtone.operators.calls import CALL_KEY, upsert_calls
+from dialtone.operators.calls import CALL_KEY
 from dialtone.operators.decode import classify_messages
 from dialtone.operators.quality import publish_lag_micros
 from dialtone.operators.store import read_salted, write_salted
-from dialtone.sources.workspace import read_parquet_or_empty
+from dialtone.sources.workspace import newest_snapshot, read_parquet_or_empty
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
@@ -154,9 +154,76 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_or_empty(spark, path, QUARANTINE).select("seq", "value", "reason").distinct()
 
 
+def latest(rows: DataFrame, key_cols: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of every key in the given order, with all columns."""
+    rest = [c for c in rows.columns if c not in key_cols and c not in order]
+    return rows.groupBy(*key_cols).agg(F.max(F.struct(*order, *rest)).alias("_last")).select(*key_cols, "_last.*")
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, key_cols: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The keyed table that a log of batches describes: its newest snapshot and the batches since, last row per key.
+
+    The snapshot's last batch is read again, in case it was being retried
+    then; rows read twice change nothing.
+    """
+    rows = read_parquet_or_empty(spark, path, _with_batch(schema))
+    through = newest_snapshot(spark, path)
+    if through is not None:
+        snapshot = spark.read.schema(_with_batch(schema)).parquet(f"{path}_snapshots/through={through}")
+        rows = rows.where(F.col("batch_id") >= through).unionByName(snapshot)
+    return latest(rows, key_cols, order)
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, key_cols: Sequence[str], order: Sequence[str]) -> None:
+    """Write the keyed table as a snapshot beside its log, so that readers need only the batches since.
+
+    Run it regularly beside the stream.  Batches up to the snapshot are no
+    longer read and may be archived.
+    """
+    newest = read_parquet_or_empty(spark, path, _with_batch(schema)).agg(F.max("batch_id")).first()[0]
+    if newest is not None and newest != newest_snapshot(spark, path):
+        rows = read_keyed(spark, path, schema, key_cols, order).where(F.col("batch_id") <= newest)
+        rows.write.mode("overwrite").parquet(f"{path}_snapshots/through={newest}")
+
+
 def keyed_store(spark: SparkSession, log_path: str) -> DataFrame:
     """The keyed call table over the ingested log: latest message per call, however late."""
-    return upsert_calls(read_call_log(spark, log_path))
+    return read_keyed(spark, log_path, CALL_LOG, CALL_KEY, ("seq",)).select(*CALL_KEY, "duration", "duration_s", "seq")
+
+
+def compact_calls(spark: SparkSession, log_path: str) -> None:
+    """Snapshot the keyed call table of :func:`keyed_store`."""
+    compact(spark, log_path, CALL_LOG, CALL_KEY, ("seq",))
+
+
+#: A topic's own order of its records, which need no message key.
+TOPIC_ORDER = ("publish_ts", "kafka_partition", "kafka_offset")
+TOPIC_CALLS = T.StructType([T.StructField(c, T.StringType()) for c in (*CALL_KEY, "duration")] + [
+    T.StructField("duration_s", T.IntegerType()), T.StructField("publish_ts", T.TimestampType()),
+    T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())])
+
+
+def ingest_topic(records: DataFrame, log_path: str, quarantine_path: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """:func:`ingest` for records without keys: only value, publish time, partition and offset are read."""
+    def calls(found: DataFrame) -> DataFrame:
+        accepted = found.where("reason IS NULL").withColumn("duration_s", duration_seconds("duration"))
+        return latest(accepted.select(TOPIC_CALLS.names), CALL_KEY, TOPIC_ORDER)
+
+    def rejects(found: DataFrame) -> DataFrame:
+        return found.where("reason IS NOT NULL").select(*TOPIC_ORDER, "value", "reason")
+
+    writer = split_writer([(calls, log_path), (rejects, quarantine_path)])
+    return start_query(classify_messages(records, ("value",), TOPIC_ORDER), checkpoint, trigger, batch_fn=writer)
+
+
+def topic_store(spark: SparkSession, log_path: str) -> DataFrame:
+    """The keyed call table of :func:`ingest_topic`: the last record of each call in the topic's order."""
+    return read_keyed(spark, log_path, TOPIC_CALLS, CALL_KEY, TOPIC_ORDER).select(TOPIC_CALLS.names)
 
 
 def changes_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -173,10 +240,7 @@ def read_latest(spark: SparkSession, path: str, key_cols: list[str], schema: T.S
 
     ``schema`` is the running aggregate's schema (an empty log reads as no rows).
     """
-    changes = read_parquet_or_empty(spark, path, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-    values = [c for c in changes.columns if c not in key_cols and c != "batch_id"]
-    latest = changes.groupBy(*key_cols).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return read_keyed(spark, path, schema, key_cols, ("batch_id",)).select(schema.names)
 
 
 def distinct_call_counts(messages: DataFrame, group: dict[str, object], count_name: str) -> DataFrame:

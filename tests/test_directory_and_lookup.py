@@ -65,11 +65,11 @@ def test_salted_lookup_prunes_partitions(spark, tmp_out):
     calls = C.latest_calls(messages_df(spark))
     T.write_salted(calls, f"{tmp_out}/salted")
     salted = T.read_salted(spark, f"{tmp_out}/salted")
-    found = L.calls_lookup_salted(spark, salted, requests_df(spark))
+    found = L.calls_lookup_salted(salted, requests_df(spark))
     plain = L.calls_lookup(requests_df(spark), calls)
     assert sorted(found.collect()) == sorted(plain.collect())
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "201801" in plan
+    assert "dynamicpruning" in plan
 
 
 def test_contact_file_round_trip(spark, tmp_out):

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from dialtone.functions.values import call_timestamp
 from dialtone.functions.wire import parse_wire, reject_reason
 from dialtone.operators import calls as C
-from dialtone.operators import cells
+from dialtone.operators import cells, load
 from dialtone.operators import reports as R
-from dialtone.plans import call_reports
+from dialtone.plans import call_reports, lookups
+from dialtone.sources.stream import file_message_stream, topic_records
 from dialtone.streaming import jobs as J
 
 CALL = '{"call1":"1","call2":"2","calltime":"20180101000000","duration":"0001"}'
@@ -95,3 +96,56 @@ def test_messages_published_long_before_the_newest_still_count(spark, tmp_path,
     stream(source).writeStream.outputMode("complete").format("memory").queryName(f"late_{total}").option(
         "checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True).start().awaitTermination()
     assert spark.table(f"late_{total}").agg(F.sum(total)).first()[0] == 3
+
+
+def _messages(spark, *calls):
+    """Made-up messages ``(caller, callee, calltime, duration)``, published an hour apart."""
+    rows = [(k, dt.datetime(2018, 5, 1, k), json.dumps(dict(zip(("call1", "call2", "calltime", "duration"), c)))) for k, c in enumerate(calls)]
+    return spark.createDataFrame(rows, "seq long, publish_ts timestamp, value string")
+
+
+def test_a_duration_that_returns_is_a_new_version_and_a_replay_is_none(spark):
+    got = C.call_versions(_messages(spark, *[("a", "b", "201801", d) for d in "11211"]))
+    assert [(r.version, r.duration, r.valid_from.hour, r.valid_to and r.valid_to.hour) for r in got.orderBy("version").collect()] == [
+        (1, "1", 0, 2), (2, "2", 2, 3), (3, "1", 3, None)]
+
+
+def test_calls_in_progress_at_once(spark):
+    calls = C.latest_calls(_messages(
+        spark, ("a", "b", "20180101235900", "120"), ("c", "a", "20180101235930", "30"), ("a", "a", "20180102000000", "10"),
+        ("d", "e", "20180104120000", "172800"), ("d", "e", "20180230000000", "9"), ("d", "f", "20180104120000", "0")))
+    assert _rows(load.simultaneous_calls(calls)) == [("a", 2, dt.datetime(2018, 1, 1, 23, 59, 30))]
+    assert _rows(load.daily_peak_load(calls)) == [
+        (dt.date(2018, 1, 1), 2, dt.datetime(2018, 1, 1, 23, 59, 30)), (dt.date(2018, 1, 2), 2, dt.datetime(2018, 1, 2)),
+        (dt.date(2018, 1, 4), 1, dt.datetime(2018, 1, 4, 12)), (dt.date(2018, 1, 5), 1, dt.datetime(2018, 1, 5)),
+        (dt.date(2018, 1, 6), 1, dt.datetime(2018, 1, 6))]
+
+
+def test_erasing_again_removes_nothing(spark):
+    store = spark.createDataFrame([("a-b-1", "caller", "caller1", "a"), ("a-b-1", "x", "y", "z"), ("k", "caller", "caller2", "a"), ("aa-b-1", "info", "n", "a")],
+                                  "row_key string, family string, qualifier string, value string")
+    numbers = spark.createDataFrame([("a",), (None,)], "tel string")
+    left = cells.without_subscribers(store, numbers)
+    assert _rows(left) == _rows(cells.without_subscribers(left, numbers)) == [("aa-b-1", "info", "n", "a")]
+
+
+def test_topic_records_need_no_key_and_an_older_record_never_wins(spark, tmp_path):
+    def land(*records):
+        rows = [(None, CALL.replace("0001", d).encode(), p, o, dt.datetime(2018, 1, day)) for d, p, o, day in records]
+        topic_records(spark.createDataFrame(rows, "key binary, value binary, partition int, offset long, timestamp timestamp")).write.mode(
+            "append").parquet(f"{tmp_path}/in")
+        source = file_message_stream(spark, f"{tmp_path}/in").drop("seq")
+        J.ingest_topic(source, f"{tmp_path}/log", f"{tmp_path}/rejects", f"{tmp_path}/state", {"availableNow": True}).awaitTermination()
+        return [(r.duration, r.kafka_partition, r.kafka_offset) for r in J.topic_store(spark, f"{tmp_path}/log").collect()]
+
+    assert land(("5", 0, 9, 2), ("6", 1, 3, 2), ("7", 1, 2, 2)) == [("6", 1, 3)]
+    J.compact(spark, f"{tmp_path}/log", J.TOPIC_CALLS, C.CALL_KEY, J.TOPIC_ORDER)
+    assert land(("8", 5, 99, 1)) == [("6", 1, 3)]
+    assert land(("9", 0, 10, 3)) == [("9", 0, 10)]
+
+
+def test_lookup_writes_rejected_requests_and_reduces_only_requested_messages(spark, small_dir, tmp_path):
+    found = lookups.call_lookup_batch(spark, small_dir, f"{tmp_path}/rejects")
+    assert _rows(spark.read.parquet(f"{tmp_path}/rejects")) == _rows(lookups.lookup_requests_rejects(spark, small_dir))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [caller") < plan.index("Join LeftSemi")

@@ -15,7 +15,7 @@ STREAMING_OR_WRITING = {
     "pair_report_export", "store_snapshot_reports", "store_merge_messages", "store_compact_salted",
     "report_upsert_merge", "report_jdbc_overwrite", "monthly_report_to_database", "produce_call_messages",
     "calls_publish", "salted_call_lookup", "call_graph_components", "call_graph_pagerank", "call_communities",
-    "calls_generate", "caller_behavior_clusters",
+    "calls_generate", "caller_behavior_clusters", "ingest_unkeyed_topic", "subscriber_erasure", "store_rekey_salted",
 }
 
 
