@@ -55,6 +55,13 @@ def _overlap_needed(n: Column, m: Column) -> Column:
     return F.ceil(4 * (n + m) / 9)
 
 
+def _few(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The texts a few hundred at a time, so that the sets of a whole batch are never held together."""
+    for batch in texts:
+        for at in range(0, len(batch), 500):
+            yield batch.iloc[at:at + 500]
+
+
 def _common_in_task(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """For each batch, in its first row, the shingles that many of its texts hold."""
     for batch in texts:
@@ -113,15 +120,14 @@ def _prefixes(common: np.ndarray):
 
     @F.pandas_udf("n_shingles long, digest binary, prefix array<long>, last binary")
     def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            # Set by set, so that a batch's full sets are never held together.
+        for batch in _few(texts):
             yield pd.DataFrame([row(shingle_set(t)) for t in batch], columns=["n_shingles", "digest", "prefix", "last"])
 
     return describe
 
 
 def _full_sets(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for batch in texts:
+    for batch in _few(texts):
         sets = [shingle_set(t).tobytes() for t in batch]
         yield pd.DataFrame({"digest": [xxh3_128_digest(s) for s in sets], "shingles": sets})
 

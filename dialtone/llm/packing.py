@@ -64,10 +64,14 @@ class WordTokens(dict):
 
     def learn(self, texts: list[list[str]]) -> None:
         """Tokenize the new words of some texts in a few long calls."""
+        words = set().union(*texts)
         if len(self) > REMEMBERED:
+            # What these texts share with earlier ones is likely to come again.
+            known = {w: self[w] for w in words.intersection(self)}
             self.clear()
+            self.update(known)
         letters, others = [], []
-        for word in set().union(*texts).difference(self):
+        for word in words.difference(self):
             (letters if word.isalpha() else others).append(word)
         for at in range(0, len(letters), 2000):
             words = letters[at:at + 2000]
