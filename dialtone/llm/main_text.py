@@ -4,18 +4,21 @@ The pages of one host are merged into a tree of containers: elements such as
 ``div`` or ``section`` under their parents, told apart by name and class.  For
 each container the tree knows how varied its layout (the elements in it) and
 its content (its own text) are over the host's pages, as entropies between 0
-and 1.  Templates repeat themselves; containers with little variety are removed
-with all they hold.  For hosts with few pages the variety of equal containers
-on all hosts counts as well.  Names count too: the importance of a ``nav`` or of
-a ``div`` of class ``comments`` is halved, since readers' comments vary as much
-as articles do, and an ``article`` is always important.
+and 1.  Templates repeat themselves; the text of containers with little variety
+is removed.  For hosts with few pages the variety of equal containers on all
+hosts counts as well.
+
+Some elements count for what they are: ``nav``, ``aside`` and the like are
+always removed, and an ``article`` is always important.  A telling name, as of a
+``div`` of class ``comments``, only weighs: readers' comments vary as much as
+articles do, so the variety of a named container counts by the share of the
+page's text that it holds.  Names never remove what holds the page's article.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,9 +42,11 @@ _PART = re.compile(r"[a-z]+")
 
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table figure details dialog menu".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption caption thead tbody tfoot summary fieldset legend center".split())
-#: Elements that have no end tag, or whose end tag is often left out and says nothing about containers.
-DROPPED = frozenset("head nav footer aside form menu dialog".split())
+#: Elements that never hold main text.
+DROPPED = frozenset("head nav footer aside menu dialog".split())
 KEPT = frozenset(("article", "main"))
+#: What a container is by its place and names, from the least to the most important.
+OUTSIDE, NAMED, OPEN, INSIDE, ARTICLE = range(5)
 #: Words in a class, id or role that name a part other than the main text.
 PARTS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer "
@@ -52,22 +57,43 @@ PARTS = frozenset(
 class Container:
     """An open element that can hold blocks."""
 
-    __slots__ = ("tag", "key", "role", "texts", "layout")
+    __slots__ = ("tag", "key", "parent", "named", "role", "share", "size", "texts", "layout")
 
     def __init__(self, tag: str, attributes: str, parent: Container | None):
         names = " ".join(m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)).lower() if attributes else ""
         self.tag = tag
         self.key = f"{parent.key if parent else ''}/{tag}.{_NUMBER.sub('#', names)}" if names else f"{parent.key if parent else ''}/{tag}"
-        if parent and parent.role == "dropped":
-            self.role = "dropped"
-        elif tag in DROPPED or (tag == "header" and not (parent and parent.role == "kept")) or not PARTS.isdisjoint(_PART.findall(names)):
-            self.role = "dropped"
+        self.parent = parent
+        self.named = tag == "form" or (tag not in ("html", "body") and not PARTS.isdisjoint(_PART.findall(names)))
+        within = parent.role if parent else OPEN
+        if within == OUTSIDE or tag in DROPPED or (tag == "header" and within < INSIDE):
+            self.role = OUTSIDE
         else:
-            self.role = "kept" if tag in KEPT else "open"
+            self.role = ARTICLE if tag in KEPT and not self.named else INSIDE if within >= INSIDE else OPEN
+        #: Of the page's text outside dropped elements, the share in the named container around this one.
+        self.share = 1.0
+        self.size = 0
         self.texts: list[str] = []
         self.layout: list[str] = []
 
 
+def _weigh_names(containers: list[Container]) -> None:
+    """Mark what lies in named containers, except for those that hold the page's longest article."""
+    for c in containers:
+        c.size = sum(map(len, c.texts)) if c.role != OUTSIDE else 0
+    for c in reversed(containers[1:]):
+        c.parent.size += c.size
+    holder = max((c for c in containers if c.role == ARTICLE), key=lambda c: (c.tag == "article", c.size), default=None)
+    while holder:
+        holder.named = False
+        holder = holder.parent
+    for c in containers[1:]:
+        if c.role != OUTSIDE and c.named:
+            c.role, c.share = NAMED, c.size / max(containers[0].size, 1)
+        elif c.role != OUTSIDE and c.parent.role == NAMED:
+            c.role, c.share = NAMED, c.parent.share
+
+
 def page_blocks(page: str) -> tuple[list[tuple[Container, str]], list[Container]]:
     """The text blocks of a page with the container of each, and all containers.
 
@@ -111,58 +137,66 @@ def page_blocks(page: str) -> tuple[list[tuple[Container, str]], list[Container]
                 seen.append(open_ones[-1])
     run.append(page[last:])
     end_block()
+    _weigh_names(seen)
     return blocks, seen
 
 
 def main_text(page: str | None, unimportant: frozenset[str] | set[str]) -> str:
-    """The blocks of a page that lie in no dropped or unimportant container, joined by line feeds."""
+    """The blocks of a page that lie in no dropped element and directly in no unimportant container, joined by line feeds."""
     if not page:
         return ""
     blocks, _ = page_blocks(page)
-    article = any(c.role == "kept" for c, _ in blocks)
+    article = any(c.role >= INSIDE for c, _ in blocks)
 
     def stays(container: Container) -> bool:
         if article and "/article" not in container.key and "/main" not in container.key:
             return False
-        return not any(container.key == key or container.key.startswith(key + "/") for key in unimportant)
+        return container.role != OUTSIDE and container.key not in unimportant
 
     return "\n".join(text for container, text in blocks if stays(container))
 
 
-def _container_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each container has which layout and content, by host."""
-    columns = ["host", "container", "role", "kind", "value", "n"]
+def _container_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Which layout and content each container has on which page, equal pages being one."""
+    columns = ["host", "container", "kind", "value", "page", "role", "share"]
     for batch in batches:
-        counts: Counter = Counter()
+        found: dict[tuple, tuple[int, float]] = {}
         for host, page in zip(batch["host"], batch["html"]):
-            for c in page_blocks(page)[1]:
-                if c.texts:
+            containers = page_blocks(page)[1]
+            digest = xxh3_64_intdigest(page) >> 1
+            for c in containers:
+                if c.texts and c.role != OUTSIDE:
                     layout = [tag for k, tag in enumerate(c.layout) if not k or tag != c.layout[k - 1]]
-                    counts[host, c.key, c.role, "layout", xxh3_64_intdigest(" ".join(layout)) >> 1] += 1
-                    counts[host, c.key, c.role, "content", xxh3_64_intdigest("\n".join(c.texts)) >> 1] += 1
-        yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=columns)
+                    found[host, c.key, "layout", xxh3_64_intdigest(" ".join(layout)) >> 1, digest] = c.role, c.share
+                    found[host, c.key, "content", xxh3_64_intdigest("\n".join(c.texts)) >> 1, digest] = c.role, c.share
+        yield pd.DataFrame([(*key, *weight) for key, weight in found.items()], columns=columns)
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """``host, container, importance`` of all containers with text of their own, from ``host, html``.
 
     Variety is entropy relative to its greatest possible value; a container is
-    important if its layout or its content varies.
+    important if its layout or its content varies.  Equal pages of a host count as one.
     """
-    counts = pages.mapInPandas(_container_counts, "host string, container string, role string, kind string, value long, n long")
-    counts = materialize(pages.sparkSession, counts.groupBy("host", "container", "role", "kind", "value").agg(F.sum("n").alias("n")), "main_text/counts")
-
-    def variety(by: list[str], rows: DataFrame) -> DataFrame:
-        rows = rows.groupBy(*by, "kind", "value").agg(F.sum("n").alias("n")).groupBy(*by, "kind").agg(
-            F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
+    values = pages.mapInPandas(
+        _container_values, "host string, container string, kind string, value long, page long, role int, share double")
+    once = values.groupBy("host", "container", "kind", "value", "page").agg(F.max("role").alias("role"), F.max("share").alias("share"))
+    counts = materialize(pages.sparkSession, once.groupBy("host", "container", "kind", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.max("role").alias("role"), F.sum("share").alias("share")), "main_text/counts")
+
+    def variety(by: list[str]) -> DataFrame:
+        rows = counts.groupBy(*by, "kind", "value").agg(
+            F.sum("n").alias("n"), F.max("role").alias("role"), F.sum("share").alias("share")).groupBy(*by, "kind").agg(
+            F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("nlogn"), F.max("role").alias("role"), F.sum("share").alias("share"))
         entropy = F.when(F.col("pages") > 1, 1 - F.col("nlogn") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
-        return rows.groupBy(*by).agg(F.max("pages").alias("pages"), F.max(entropy).alias("variety"))
+        return rows.groupBy(*by).agg(
+            F.max("pages").alias("pages"), F.max(entropy).alias("variety"), F.max("role").alias("role"), F.max(F.col("share") / F.col("pages")).alias("share"))
 
-    shared = variety(["container"], counts).select("container", F.col("variety").alias("shared"))
-    own = variety(["host", "container", "role"], counts).join(shared, "container")
+    shared = variety(["container"]).select("container", F.col("variety").alias("shared"))
+    own = variety(["host", "container"]).join(shared, "container")
     varied = (F.col("pages") * F.col("variety") + SHARED_PAGES * F.col("shared")) / (F.col("pages") + SHARED_PAGES)
-    return own.select("host", "container", F.when(F.col("role") == "kept", 1.0).when(
-        F.col("role") == "dropped", varied / 2).otherwise(varied).alias("importance"))
+    return own.select("host", "container", F.when(F.col("role") == ARTICLE, 1.0).when(
+        F.col("role") == NAMED, varied * F.col("share")).otherwise(varied).alias("importance"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
