@@ -141,6 +141,13 @@ def page_blocks(page: str) -> tuple[list[tuple[Container, str]], list[Container]
     return blocks, seen
 
 
+def _page_digest(containers: list[Container]) -> int:
+    """Equal for copies of a page: of its blocks outside dropped elements, those at least a quarter as long as the longest."""
+    texts = [t for c in containers if c.role != OUTSIDE for t in c.texts]
+    longest = max(map(len, texts), default=0)
+    return xxh3_64_intdigest("\n".join(t for t in texts if 4 * len(t) >= longest)) >> 1
+
+
 def main_text(page: str | None, unimportant: frozenset[str] | set[str]) -> str:
     """The blocks of a page that lie in no dropped element and directly in no unimportant container, joined by line feeds."""
     if not page:
@@ -157,13 +164,13 @@ def main_text(page: str | None, unimportant: frozenset[str] | set[str]) -> str:
 
 
 def _container_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Which layout and content each container has on which page, equal pages being one."""
+    """Which layout and content each container has on which page, copies of a page being one."""
     columns = ["host", "container", "kind", "value", "page", "role", "share"]
     for batch in batches:
         found: dict[tuple, tuple[int, float]] = {}
         for host, page in zip(batch["host"], batch["html"]):
             containers = page_blocks(page)[1]
-            digest = xxh3_64_intdigest(page) >> 1
+            digest = _page_digest(containers)
             for c in containers:
                 if c.texts and c.role != OUTSIDE:
                     layout = [tag for k, tag in enumerate(c.layout) if not k or tag != c.layout[k - 1]]
@@ -176,7 +183,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """``host, container, importance`` of all containers with text of their own, from ``host, html``.
 
     Variety is entropy relative to its greatest possible value; a container is
-    important if its layout or its content varies.  Equal pages of a host count as one.
+    important if its layout or its content varies.  Copies of a page count as
+    one page of their host, else a page copied often would look like a template.
+    Containers inside an article have half of their importance from it.
     """
     values = pages.mapInPandas(
         _container_values, "host string, container string, kind string, value long, page long, role int, share double")
@@ -195,7 +204,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     shared = variety(["container"]).select("container", F.col("variety").alias("shared"))
     own = variety(["host", "container"]).join(shared, "container")
     varied = (F.col("pages") * F.col("variety") + SHARED_PAGES * F.col("shared")) / (F.col("pages") + SHARED_PAGES)
-    return own.select("host", "container", F.when(F.col("role") == ARTICLE, 1.0).when(
+    return own.select("host", "container", F.when(F.col("role") == ARTICLE, 1.0).when(F.col("role") == INSIDE, (1 + varied) / 2).when(
         F.col("role") == NAMED, varied * F.col("share")).otherwise(varied).alias("importance"))
 
 
