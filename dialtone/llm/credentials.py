@@ -5,13 +5,16 @@ hexadecimal runs are found by pattern.  Other secrets have no fixed shape but
 share a property: they resemble nothing around them.  Each long string of
 letters and digits near a word such as ``auth`` or ``login`` is therefore
 compressed with a dictionary of common identifiers and its surrounding text;
-if it still costs nearly all of its bytes, it is reported as ``novel``.
+if it still costs nearly all of its bytes, it is reported as ``novel``.  So are
+new strings that directly follow or precede a reported one, such as the other
+lines of a key.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,9 +31,13 @@ KINDS = ("assign", "access", "hex", "novel")
 #: Words near which an unfamiliar string is likely to be a secret.
 SENSITIVE = ("password", "passwd", "secret", "token", "apikey", "api_key", "auth", "bearer", "credential", "private", "login", "pwd")
 _SENSITIVE = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
-#: A candidate mixes letters and digits and starts within this many characters after the word.
+#: A candidate mixes letters and digits and lies at most this many characters before or after the word.
 NEAR = 60
-_CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: What stands between the parts of one secret: line ends, quotes and the like.
+_BETWEEN = re.compile(r"\W{0,40}")
+#: The last line of a key in armour, which may be too short for a candidate.
+_LAST_LINE = re.compile(r"(?:\\[rn]|\s)+([A-Za-z0-9+/=]+)(?=(?:\\[rn]|\s)+-----END)")
 SURROUNDING = 2000
 NOVEL_SHARE = 0.8
 
@@ -64,19 +71,72 @@ def marginal_share(candidate: str, before: str, after: str) -> float:
     return (len(compress(candidate.encode())) - len(compress(b""))) / len(candidate)
 
 
+def _is_novel(text: str, start: int, end: int) -> bool:
+    """Whether a part of the text mixes letters and digits and resembles nothing around it."""
+    part = text[start:end]
+    if len(part) < 16 or not re.search("[0-9]", part) or not re.search("[A-Za-z]", part):
+        return False
+    return marginal_share(part, text[max(0, start - SURROUNDING):start], text[end:end + SURROUNDING]) >= NOVEL_SHARE
+
+
 def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Incompressible strings near a sensitive word that overlap no known shape."""
-    found: dict[int, tuple[int, int, int]] = {}
-    for word in _SENSITIVE.finditer(text):
-        for m in _CANDIDATE.finditer(text, word.end()):
-            start, end = m.span()
-            if start > word.end() + NEAR:
-                break
-            if start in found or any(start < e and s < end for s, _, e in known):
-                continue
-            if marginal_share(m[0], text[max(0, start - SURROUNDING):start], text[end:end + SURROUNDING]) >= NOVEL_SHARE:
-                found[start] = (start, 3, end)
-    return list(found.values())
+    """Incompressible strings near a sensitive word or next to a reported string that overlap no known shape."""
+    words = [m.span() for m in _SENSITIVE.finditer(text)]
+    if not words and all(kind == 2 for _, kind, _ in known):
+        return []
+    starts, ends = [w[0] for w in words], [w[1] for w in words]
+
+    def near(start: int, end: int) -> bool:
+        before, after = bisect_right(ends, start) - 1, bisect_left(starts, end)
+        return (before >= 0 and start - ends[before] <= NEAR) or (after < len(words) and starts[after] - end <= NEAR)
+
+    # Known shapes, overlapping ones together, and whether a secret may go on next to them; plain digests are often listed with names.
+    shapes: list[tuple[int, int, bool]] = []
+    for start, kind, end in sorted(known):
+        goes_on = kind != 2 or near(start, end)
+        if shapes and start < shapes[-1][1]:
+            start, last, before = shapes.pop()
+            end, goes_on = max(end, last), goes_on or before
+        shapes.append((start, end, goes_on))
+    shape_ends = [end for _, end, _ in shapes]
+
+    places = [(start, end, True) for start, end, goes_on in shapes if goes_on]
+    for m in _CANDIDATE.finditer(text):
+        at = bisect_right(shape_ends, m.start())
+        if at == len(shapes) or shapes[at][0] >= m.end():
+            places.append((*m.span(), False))
+    places.sort()
+
+    found: dict[int, int] = {}
+    tried: set[int] = set()
+
+    def report(start: int, end: int) -> bool:
+        if start not in tried and _is_novel(text, start, end):
+            found[start] = end
+        tried.add(start)
+        return start in found
+
+    last = None
+    for start, end, shape in places:
+        if shape or ((near(start, end) or (last is not None and _BETWEEN.fullmatch(text, last, start))) and report(start, end)):
+            last = end
+            continue
+        # A word within the candidate makes the parts beside it candidates.
+        inner = words[bisect_left(starts, start):bisect_right(ends, end)]
+        for a, b in zip([w[1] for w in inner], [*(w[0] for w in inner[1:]), end]):
+            if _is_novel(text, a, b):
+                found[a], last = b, b
+        if inner and _is_novel(text, start, inner[0][0]):
+            found[start] = inner[0][0]
+    first = None
+    for start, end, shape in reversed(places):
+        if shape or start in found or (first is not None and _BETWEEN.fullmatch(text, end, first) and report(start, end)):
+            first = start
+    for end in [*found.values(), *(end for _, end, shape in places if shape)]:
+        tail = _LAST_LINE.match(text, end)
+        if tail and tail.start(1) not in found:
+            found[tail.start(1)] = tail.end(1)
+    return [(start, 3, end) for start, end in found.items()]
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, int]]:
