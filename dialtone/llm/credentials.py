@@ -40,6 +40,8 @@ _BETWEEN = re.compile(r"\W{0,40}")
 _LAST_LINE = re.compile(r"(?:\\[rn]|\s)+([A-Za-z0-9+/=]+)(?=(?:\\[rn]|\s)+-----END)")
 SURROUNDING = 2000
 NOVEL_SHARE = 0.8
+#: Longer candidates are compressed in pieces: in a long one the compressor would save bytes by its small alphabet alone.
+PIECE = 40
 
 #: Identifiers common in code and configuration, which no secret resembles.
 IDENTIFIERS = (
@@ -76,7 +78,10 @@ def _is_novel(text: str, start: int, end: int) -> bool:
     part = text[start:end]
     if len(part) < 16 or not re.search("[0-9]", part) or not re.search("[A-Za-z]", part):
         return False
-    return marginal_share(part, text[max(0, start - SURROUNDING):start], text[end:end + SURROUNDING]) >= NOVEL_SHARE
+    pieces = -(-len(part) // PIECE)
+    cuts = [start + len(part) * k // pieces for k in range(pieces + 1)]
+    cost = sum((b - a) * marginal_share(text[a:b], text[max(0, a - SURROUNDING):a], text[end:end + SURROUNDING]) for a, b in zip(cuts, cuts[1:]))
+    return cost >= NOVEL_SHARE * len(part)
 
 
 def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
