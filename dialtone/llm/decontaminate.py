@@ -8,7 +8,7 @@ none of these cannot reach the threshold.  Each passage of each document then
 looks up all items above the threshold by block-max WAND: lists are read in
 item order and blocks whose greatest weights cannot add up to the threshold
 are skipped.  A match counts once enough word triples of both the item's
-question and its answer occur in the passage.
+question and its answer, or most triples of the whole item, occur in the passage.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.5
 #: Share of the word triples of question and answer that must occur in the passage.
 MIN_OVERLAP = 0.5
+#: An answer has at least so many words, if the item has twice as many.
+ANSWER_WORDS = 8
 #: Items indexed at a time: the index of one block is sent to every task, further blocks take further passes.
 ITEMS_PER_BLOCK = 20_000
 _POSTINGS_PER_BLOCK = 16
@@ -41,12 +43,15 @@ def words_of(text: str | None) -> list[str]:
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
-    """The words of an item's last sentence are its answer; of a single sentence, the last third."""
+    """The words of an item's last sentence are its answer; of a single sentence, the last third.
+
+    A short answer is extended by the words before it, up to half of the item,
+    so that one changed word does not hide it.
+    """
     sentences = [s for s in map(words_of, _SENTENCE_END.split(text)) if s]
-    if len(sentences) > 1:
-        return [w for s in sentences[:-1] for w in s], sentences[-1]
-    words = sentences[0] if sentences else []
-    cut = len(words) - len(words) // 3
+    words = [w for s in sentences for w in s]
+    answer = len(sentences[-1]) if len(sentences) > 1 else len(words) // 3
+    cut = len(words) - max(answer, min(ANSWER_WORDS, len(words) // 2))
     return words[:cut], words[cut:]
 
 
@@ -151,7 +156,8 @@ class ItemIndex:
             for item, score in self.search(set(passage)):
                 item_id, question, answer = self.items[item]
                 shares = overlap(question, passage), overlap(answer, passage)
-                if min(shares) >= MIN_OVERLAP and score > best.get(item_id, {"score": 0})["score"]:
+                told = min(shares) >= MIN_OVERLAP or overlap(question + answer, passage) > 0.5
+                if told and score > best.get(item_id, {"score": 0})["score"]:
                     best[item_id] = {"item_id": item_id, "score": min(score, 1.0), "question_overlap": shares[0],
                                      "answer_overlap": shares[1], "first_word": start}
         return list(best.values())
