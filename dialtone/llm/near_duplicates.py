@@ -132,6 +132,11 @@ def _full_sets(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"digest": [xxh3_128_digest(s) for s in sets], "shingles": sets})
 
 
+def _set_digests(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in _few(texts):
+        yield pd.Series([xxh3_128_digest(shingle_set(t).tobytes()) for t in batch], dtype=object)
+
+
 def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
     def linked(a: bytes, b: bytes) -> bool:
         x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
@@ -256,13 +261,14 @@ def one_per_component(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that stay when each component keeps its smallest ``doc_id``.
 
     Rows without shingles or without an id stay.  Of rows that repeat a kept
-    id, one stays.
+    id, one stays for each different set of shingles.
     """
     found = near_duplicates(docs)
     copies = _sendable(found.where("doc_id != component_id").select("doc_id").distinct())
     repeated = _sendable(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("doc")).join(copies, "doc_id", "left_anti")
-    once = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    digest = F.pandas_udf(_set_digests, "binary")("doc.text")
+    once = rows.join(repeated, "doc_id", "left_semi").withColumn("digest", digest).dropDuplicates(["doc_id", "digest"]).drop("digest")
     return rows.join(repeated, "doc_id", "left_anti").unionAll(once).select("doc.*")
 
 

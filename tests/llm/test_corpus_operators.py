@@ -75,6 +75,12 @@ def test_one_document_of_each_component_stays(spark):
     assert near_duplicates.one_per_component(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(1, "a b c d e f"), (1, "A b c d  e f"), (1, "other words under the same id")]
+    left = near_duplicates.one_per_component(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.lower().split()[0] for r in left) == ["a", "other"]
+
+
 def test_packing_is_an_exact_round_trip(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choices("the quick brown Fox, jumps over!! it's 1234 été Straße.\n".split(" "), k=rng.randint(1, 900))) for _ in range(120)]
