@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 
 from dialtone.llm.credentials import redacted
 from dialtone.llm.decontaminate import without_leaks
-from dialtone.llm.language import UNDETERMINED, language_of, train
+from dialtone.llm.language import language_of, train
 from dialtone.llm.near_duplicates import one_per_component
 from dialtone.llm.packing import pack
 from dialtone.sources.workspace import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; empty texts and texts without letters go."""
+    """Keep documents whose language can be told; empty texts, texts without letters and those as close to another language go."""
     found = docs.select(F.struct("*").alias("doc"), language_of(train(docs)).alias("found"))
-    return found.where(F.col("found.lang_pred") != UNDETERMINED).select("doc.*")
+    return found.where(~F.col("found.ambiguous")).select("doc.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -164,3 +164,10 @@ def test_pipeline_stages_keep_columns_and_act_on_odd_rows(spark, tmp_path):
         if k == 3:
             assert not docs.where("text LIKE '%abcdefgh%' OR n_chars != length(text)").count()
     assert {r.doc_id for r in docs.collect()} >= {0, 2, 3, 4, 5, 6, 7, None} and not {8, 9, 11, 12, 13} & {r.doc_id for r in docs.collect()}
+
+
+def test_texts_of_no_clear_language_leave_the_pipeline(spark):
+    english, german = "the house on the hill was sold with all that was in it", "das haus auf dem berg wurde verkauft und niemand fragt"
+    rows = [(1, english, "en"), (2, german, "de"), (3, "the hill", None), (4, "und niemand", None), (5, "\u6f22\u5b57", None), (6, "12", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2, 3, 4]
