@@ -11,9 +11,8 @@ pieces of its length.  A document is cut only if it is longer than a sequence.
 
 from __future__ import annotations
 
-import functools
+import itertools
 import os
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -23,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
+from dialtone.llm.tokens import TextTokenizer
 from dialtone.sources.workspace import materialize
 
 SEQUENCE = 4096
@@ -33,67 +32,6 @@ UNIT = 16
 END_OF_TEXT = 2
 #: The linear program stops once no solution can save more than this share of its sequences.
 SLACK = 0.001
-#: Tokenized words that one Python process remembers; the memory is emptied when full.
-REMEMBERED = 1_000_000
-#: Words tokenized in one call are separated by this token of the vocabulary.
-_BREAK = "<|startoftext|>"
-
-#: A comma or full stop between a letter and a space is a token of its own, so it can stand apart.
-_STOP = re.compile(r"(?<=[A-Za-z])([,.])(?= )")
-
-
-class WordTokens(dict):
-    """Little-endian 32-bit ids of space-separated words, for vocabularies whose tokens never span a space."""
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.separator = self.tokenizer.token_to_id(_BREAK)
-        vocabulary = self.tokenizer.get_vocab()
-        #: Whether a token ends a run of letters.
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def __missing__(self, word: str) -> bytes:
-        return self._encode(word).tobytes()
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def words(self, text: str | None) -> list[str]:
-        return _STOP.sub(r" \1", text.replace("\n", " ")).split(" ") if text else []
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Tokenize the new words of some texts in a few long calls."""
-        words = set().union(*texts)
-        if len(self) > REMEMBERED:
-            # What these texts share with earlier ones is likely to come again.
-            known = {w: self[w] for w in words.intersection(self)}
-            self.clear()
-            self.update(known)
-        letters, others = [], []
-        for word in words.difference(self):
-            (letters if word.isalpha() else others).append(word)
-        for at in range(0, len(letters), 2000):
-            words = letters[at:at + 2000]
-            ids = self._encode(" ".join(words))
-            stops = np.flatnonzero(self.ends[ids]) + 1
-            if len(stops) == len(words):
-                raw, stops = ids.tobytes(), (4 * stops).tolist()
-                self.update(zip(words, map(raw.__getitem__, map(slice, [0, *stops], stops))))
-            else:
-                others += words
-        others = [w for w in others if _BREAK not in w.lower()]
-        for at in range(0, len(others), 2000):
-            words = others[at:at + 2000]
-            ids = self._encode(f" {_BREAK} ".join(words))
-            parts = np.split(ids, np.flatnonzero(ids == self.separator))
-            self.update(zip(words, [parts[0].tobytes(), *(p[1:].tobytes() for p in parts[1:])]))
-
-
-@functools.cache
-def word_tokens(path: str) -> WordTokens:
-    """The tokenizer of this Python process; later tasks in it go on with the words it has learned."""
-    return WordTokens(path)
 
 
 def pieces(ids: bytes, with_ids: bool) -> list[dict]:
@@ -111,17 +49,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, with_ids: bool) -> DataFra
     fields += [("ids", pa.binary())] if with_ids else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(tokenizer)
+        tokens = TextTokenizer(tokenizer)
         for batch in batches:
-            # A few hundred documents at a time, so that little is held beside the batch itself.
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                words = [tokens.words(t) for t in part.column(1).to_pylist()]
-                tokens.learn(words)
-                found = [(k, p) for k, w in enumerate(words) for p in pieces(b"".join(map(tokens.__getitem__, w)) + end, with_ids)]
-                columns = [pa.array([p[name] for _, p in found], kind) for name, kind in fields]
+            found = ((k, p) for k, ids in enumerate(tokens.ids_of(batch.column(1))) for p in pieces(ids.tobytes() + end, with_ids))
+            # A few hundred pieces at a time, so that little is held beside the batch itself.
+            for some in itertools.batched(found, 500):
+                columns = [pa.array([p[name] for _, p in some], kind) for name, kind in fields]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array([k for k, _ in found], pa.int64())), *columns], ["doc_id", *(name for name, _ in fields)])
+                    [batch.column(0).take(pa.array([k for k, _ in some], pa.int64())), *columns], ["doc_id", *(name for name, _ in fields)])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
@@ -197,9 +132,13 @@ def filling_patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[i
 
 
 def place(found: DataFrame) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to materialized pieces with a ``length``."""
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` and a unique ``_row``, both read from files.
+
+    The rows are numbered by more than one job, so their numbers must not
+    depend on how Spark deals out the files at the time.
+    """
     spark = found.sparkSession
-    found = found.withColumn("_size", F.ceil(F.col("length") / UNIT).cast("int")).withColumn("_row", F.monotonically_increasing_id())
+    found = found.withColumn("_size", F.ceil(F.col("length") / UNIT).cast("int"))
     # Ranks within a size are counted in blocks of rows, so a size that most pieces share is not ranked by one task.
     found = found.withColumn("_block", F.shiftright("_row", 33) * 10_000 + F.floor(F.col("_row") % (1 << 33) / 100_000))
     blocks = found.groupBy("_size", "_block").count()
@@ -234,8 +173,8 @@ def pack(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
     the end mark alone.  Each input row is a document of its own, whether or
     not its id is repeated or NULL.  ``tokenizer`` is a ``tokenizers`` file.
     """
-    found = materialize(docs.sparkSession, tokenized_pieces(docs, tokenizer, with_ids), "packing/pieces")
-    return place(found)
+    found = tokenized_pieces(docs, tokenizer, with_ids).withColumn("_row", F.monotonically_increasing_id())
+    return place(materialize(docs.sparkSession, found, "packing/pieces"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from dialtone.llm import near_duplicates, packing, preferences
+from dialtone.llm import near_duplicates, packing, preferences, tokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -102,6 +103,38 @@ def test_packing_is_an_exact_round_trip(spark):
         assert [offset for offset, _ in sorted(held)] == [0, *ends[:-1]] and ends[-1] <= packing.SEQUENCE
 
 
+def test_nothing_is_lost_when_files_are_dealt_out_anew_between_jobs(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(k, " ".join(rng.choices(["one", "two", "three"], k=rng.randint(1, 60)))) for k in range(2000)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8).write.parquet(str(tmp_path / "docs"))
+    packed = packing.pack(spark.read.parquet(str(tmp_path / "docs")), TOKENIZER, with_ids=False)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    # Executors that come or go change how files are put into tasks, as these settings do.
+    for size in ("100", "1000000000"):
+        for name in before:
+            spark.conf.set(name, size)
+        found = packed.select("*").collect()
+        for name, value in before.items():
+            spark.conf.set(name, value)
+        assert sorted(r.doc_id for r in found) == list(range(2000))
+        held = {}
+        for r in found:
+            held.setdefault(r.sequence_id, []).append((r.offset, r.length))
+        for parts in held.values():
+            ends = np.cumsum([length for _, length in sorted(parts)])
+            assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= packing.SEQUENCE
+
+
+def test_ids_equal_the_tokenizer_on_odd_texts():
+    rng = random.Random(2)
+    parts = list("aAbsSt9٣zéÉİßΣς½²'’\"<|>.,!?$_- \t\n\x0b\x1c\x85\xa0́🙂中אִЖ") + ["'s", "'re", "<|startoftext|>", "<|STARTOFTEXT|>", "\r\n", " word", "</w>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(5000)] + [None]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    found = tokens.TextTokenizer(TOKENIZER).ids_of(pa.array(texts))
+    for text, ids in zip(texts, found, strict=True):
+        assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_patterns_hold_the_demand_with_little_waste():
     rng = random.Random(7)
     for capacity, kinds in ((256, 200), (64, 3), (10, 1)):
