@@ -26,6 +26,8 @@ _SYMBOLS = r"!-&(-/:-@\[-`{-~"
 _CUTS = (rf"([a-z0-9])([{_SYMBOLS}])", rf"([{_SYMBOLS}])([a-z0-9])")
 #: Words that are one run. Only letters which stay one when lower-cased and normalized are listed; others take the long way.
 _ONE_RUN = rf"^([a-zÀ-ÖØ-öø-ÿА-я一-鿿]+|[0-9]|[{_SYMBOLS}]+)$"
+#: Texts not to be lower-cased here: names of special tokens count only as written, and an accent may join the small letter alone.
+_AS_WRITTEN = r"<\||[A-Z]\p{M}"
 #: The vocabulary writes each byte as a character; those without a visible one of their own are numbered from 256.
 _BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173]) if b != 32}
 
@@ -82,8 +84,7 @@ class TextTokenizer:
         return _gathered(np.concatenate(ids), np.concatenate(lengths).cumsum(), order)
 
     def _ids_of_some(self, texts: pa.Array) -> list[np.ndarray]:
-        # A text may hold the name of a special token, which counts only as written.
-        special = np.flatnonzero(pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False))
+        special = np.flatnonzero(pc.match_substring_regex(texts, _AS_WRITTEN).to_numpy(zero_copy_only=False))
         cut = pc.ascii_lower(texts)
         for pattern in _CUTS:
             cut = pc.replace_substring_regex(cut, pattern, r"\1 \2")

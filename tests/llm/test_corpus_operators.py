@@ -127,7 +127,7 @@ def test_nothing_is_lost_when_files_are_dealt_out_anew_between_jobs(spark, tmp_p
 
 def test_ids_equal_the_tokenizer_on_odd_texts():
     rng = random.Random(2)
-    parts = list("aAbsSt9٣zéÉİßΣς½²'’\"<|>.,!?$_- \t\n\x0b\x1c\x85\xa0́🙂中אִЖ") + ["'s", "'re", "<|startoftext|>", "<|STARTOFTEXT|>", "\r\n", " word", "</w>"]
+    parts = list("aAbsSt9٣zéÉİßΣς½²'’\"<|>.,!?$_- \t\n\x0b\x1c\x85\xa0́🙂中אִЖ\u030c\u0331JHT") + ["'s", "'re", "<|startoftext|>", "<|STARTOFTEXT|>", "\r\n", " word", "</w>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(5000)] + [None]
     tokenizer = Tokenizer.from_file(TOKENIZER)
     found = tokens.TextTokenizer(TOKENIZER).ids_of(pa.array(texts))
