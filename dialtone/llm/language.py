@@ -11,7 +11,6 @@ names the language.  A text whose two best languages are close is flagged.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,7 @@ EVIDENCE = 40.0
 AMBIGUOUS_GAP = 0.1
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+
 _RESULT = "lang_pred string, score double, ambiguous boolean"
 
 
@@ -85,7 +84,7 @@ class LanguageModel:
         self.bit_weights = apart / max(apart.sum(), 1e-12) if len(self.langs) > 1 else np.ones(self.code.shape[1])
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        if not text or not self.langs or not _LETTER.search(text):
+        if not text or not self.langs or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
         bins = trigram_bins(text)
         margins = self.weights[bins].mean(0) * min(len(bins), EVIDENCE)

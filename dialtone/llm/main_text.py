@@ -9,7 +9,8 @@ is removed.  For hosts with few pages the variety of equal containers on all
 hosts counts as well.
 
 Some elements count for what they are: ``nav``, ``aside`` and the like are
-always removed, and an ``article`` is always important.  A telling name, as of a
+always removed, and an ``article`` with most of a page's text is always
+important; any other is judged like a ``div``.  A telling name, as of a
 ``div`` of class ``comments``, only weighs: readers' comments vary as much as
 articles do, so the variety of a named container counts by the share of the
 page's text that it holds.  Names never remove what holds the page's article.
@@ -33,12 +34,16 @@ MIN_IMPORTANCE = 0.6
 #: The containers of all hosts weigh as much as this many pages of one host.
 SHARED_PAGES = 10
 
+#: Comments, tags and declarations. A quote opens a value only right after ``=``.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe|title|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_NUMBER = re.compile(r"\d+")
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>|<[!?/][^>]*>""", re.IGNORECASE | re.DOTALL)
+_ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Parts of a name with a digit number the element, so they differ from page to page.
+_NUMBER = re.compile(r"[a-z]*\d[a-z\d]*")
 _PART = re.compile(r"[a-z]+")
+#: Elements whose content is skipped, up to the end of the page if the first ones are never closed.
+_RAW = ("script", "style", "textarea", "title")
+_SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in (*_RAW, "template", "noscript", "svg", "iframe", "select", "button")}
 
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table figure details dialog menu".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr address figcaption caption thead tbody tfoot summary fieldset legend center".split())
@@ -78,12 +83,15 @@ class Container:
 
 
 def _weigh_names(containers: list[Container]) -> None:
-    """Mark what lies in named containers, except for those that hold the page's longest article."""
+    """Find the element that holds the page's article and mark what lies in named containers, except for those around it."""
     for c in containers:
         c.size = sum(map(len, c.texts)) if c.role != OUTSIDE else 0
     for c in reversed(containers[1:]):
         c.parent.size += c.size
-    holder = max((c for c in containers if c.role == ARTICLE), key=lambda c: (c.tag == "article", c.size), default=None)
+    holder = min((c for c in containers if c.role == ARTICLE and 2 * c.size >= containers[0].size > 0), key=lambda c: c.size, default=None)
+    for c in containers[1:]:
+        if c.role >= INSIDE and c is not holder:
+            c.role = INSIDE if c.parent.role >= INSIDE else OPEN
     while holder:
         holder.named = False
         holder = holder.parent
@@ -113,27 +121,35 @@ def page_blocks(page: str) -> tuple[list[tuple[Container, str]], list[Container]
             open_ones[-1].texts.append(text)
 
     last = 0
-    for m in _TOKEN.finditer(page):
+    unclosed: set[str] = set()
+    while m := _TOKEN.search(page, last):
         if m.start() > last:
             run.append(page[last:m.start()])
         last = m.end()
-        if m[3] is None:
+        if m[2] is None:
             continue
-        tag = m[3].lower()
-        if tag == "br":
+        tag = m[2].lower()
+        if tag in _SKIPPED:
+            if not m[1] and tag not in unclosed and not (tag == "svg" and m[3].endswith("/")):
+                end = _SKIPPED[tag].search(page, last)
+                if end or tag in _RAW:
+                    last = end.end() if end else len(page)
+                else:
+                    unclosed.add(tag)
+        elif tag == "br":
             run.append(" ")
         elif tag in BLOCKS or tag == "head":
             end_block()
             if tag not in CONTAINERS and tag != "head":
-                if not m[2]:
+                if not m[1]:
                     open_ones[-1].layout.append(tag)
-            elif m[2]:
+            elif m[1]:
                 if any(c.tag == tag for c in open_ones[1:]):
                     while open_ones.pop().tag != tag:
                         pass
             else:
                 open_ones[-1].layout.append(tag)
-                open_ones.append(Container(tag, m[4], open_ones[-1]))
+                open_ones.append(Container(tag, m[3], open_ones[-1]))
                 seen.append(open_ones[-1])
     run.append(page[last:])
     end_block()
@@ -153,14 +169,7 @@ def main_text(page: str | None, unimportant: frozenset[str] | set[str]) -> str:
     if not page:
         return ""
     blocks, _ = page_blocks(page)
-    article = any(c.role >= INSIDE for c, _ in blocks)
-
-    def stays(container: Container) -> bool:
-        if article and "/article" not in container.key and "/main" not in container.key:
-            return False
-        return container.role != OUTSIDE and container.key not in unimportant
-
-    return "\n".join(text for container, text in blocks if stays(container))
+    return "\n".join(text for c, text in blocks if c.role == ARTICLE or (c.role != OUTSIDE and c.key not in unimportant))
 
 
 def _container_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

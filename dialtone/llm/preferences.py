@@ -12,17 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
-#: A longer conversation continues in further rows, so that no row or task holds an unbounded one.
-TURNS_PER_ROW = 1000
+
+
+def _harmless(text: Column) -> Column:
+    """The text with markers broken up, so that it can neither open nor close a turn."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
 
 
 def _header(turn: Column) -> Column:
-    return F.concat(F.lit(OPEN), turn["role"], F.lit("\n"))
+    return F.concat(F.lit(OPEN), _harmless(turn["role"]), F.lit("\n"))
 
 
 def _body(turn: Column) -> Column:
-    # Markers inside a text are broken up, so no text can open or close a turn.
-    return F.concat(F.replace(turn["text"], F.lit("<|"), F.lit("< |")), F.lit(f"{CLOSE}\n"))
+    return F.concat(_harmless(turn["text"]), F.lit(f"{CLOSE}\n"))
 
 
 def _segments(turns: Column) -> Column:
@@ -35,11 +37,10 @@ def _segments(turns: Column) -> Column:
 
 
 def preference_examples(turns: DataFrame) -> DataFrame:
-    """``pair_id, part, prompt, chosen, rejected`` from rows of ``pair_id, side, turn, role, text``.
+    """``pair_id, prompt, chosen, rejected`` from rows of ``pair_id, side, turn, role, text``: one row for each pair.
 
     ``side`` is ``chosen`` or ``rejected``.  ``prompt`` is text; the completions
-    are arrays of ``text, trained``.  Each ``part`` of a pair
-    holds ``TURNS_PER_ROW`` turn numbers, so most pairs are one row with part 0.
+    are arrays of ``text, trained``.
 
     Rows without a pair, turn number or known side have no place and are left
     out.  A NULL role is rendered as ``unknown``, a NULL text as empty.
@@ -52,15 +53,14 @@ def preference_examples(turns: DataFrame) -> DataFrame:
     placed = turns.where("pair_id IS NOT NULL AND turn IS NOT NULL AND side IN ('chosen', 'rejected')")
     both = placed.groupBy("pair_id", "turn").agg(*(
         F.array_sort(F.collect_set(F.when(F.col("side") == side, said))).alias(side) for side in ("chosen", "rejected")))
-    parted = both.groupBy("pair_id").agg(F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))).alias("parted"))
-    common = F.coalesce(F.col("turn") < F.col("parted"), F.lit(True))
-    rows = both.join(parted, "pair_id").groupBy("pair_id", F.floor(F.col("turn") / TURNS_PER_ROW).alias("part")).agg(
-        F.array_sort(F.collect_list(F.struct("turn", common.alias("common"), "chosen", "rejected"))).alias("turns"))
-
-    def side(name: str, shared: bool) -> Column:
-        return F.flatten(F.transform(F.filter("turns", lambda t: t["common"] == shared), lambda t: t[name]))
-
-    return rows.select(
-        "pair_id", "part",
-        F.array_join(F.transform(side("chosen", True), lambda t: F.concat(_header(t), _body(t))), "").alias("prompt"),
-        _segments(side("chosen", False)).alias("chosen"), _segments(side("rejected", False)).alias("rejected"))
+    pairs = both.groupBy("pair_id").agg(F.array_sort(F.collect_list(F.struct("turn", "chosen", "rejected"))).alias("turns"))
+    differs = F.array_position(F.transform("turns", lambda t: t["chosen"] != t["rejected"]), True)
+    common = F.when(differs > 0, differs - 1).otherwise(F.size("turns")).cast("int")
+    pairs = pairs.select("pair_id", F.slice("turns", F.lit(1), common).alias("prompt"), F.slice("turns", common + 1, F.size("turns")).alias("rest"))
+
+    def side(turns: str, name: str) -> Column:
+        return F.flatten(F.transform(turns, lambda t: t[name]))
+
+    return pairs.select(
+        "pair_id", F.array_join(F.transform(side("prompt", "chosen"), lambda t: F.concat(_header(t), _body(t))), "").alias("prompt"),
+        _segments(side("rest", "chosen")).alias("chosen"), _segments(side("rest", "rejected")).alias("rejected"))

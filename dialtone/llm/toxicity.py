@@ -66,6 +66,19 @@ def telling_beginnings(toxic: pd.Series, clean: pd.Series, n_toxic: int, n_clean
     return set(toxic.index[(share > max(TELLING_SHARE, base)) & (gain > np.log(max(tried, 2)))])
 
 
+def _cuttable(text: str) -> str:
+    """The text as words are cut from it: lower-cased, unless that would move its characters."""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else text
+
+
+def words_of(text: str) -> list[str]:
+    """The lower-cased words of a text, one for each match in :func:`_cuttable`."""
+    cut = _cuttable(text)
+    found = _WORD.findall(cut)
+    return found if cut is not text else [w.lower() for w in found]
+
+
 class TokenField:
     """A conditional random field with the states harmless and toxic."""
 
@@ -79,17 +92,17 @@ class TokenField:
     def __getstate__(self):
         return {"emit": self.emit.astype(np.float32), "moves": self.moves, "known": {}}
 
-    def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Probability of the toxic state for each token of texts that lie end to end in ``scores``.
+    def _passes(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Odds of the toxic state for each token, given itself and what stands before it, and given what follows.
 
-        All texts step together, longest first, so that each step works on
-        those that still have tokens.
+        All texts, which lie end to end in ``scores``, step together, longest
+        first, so that each step works on those that still have tokens.
         """
         (m00, m01), (m10, m11) = np.exp(self.moves)
         order = np.argsort(-lengths, kind="stable")
         starts = (np.cumsum(lengths) - lengths)[order]
         active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
-        logits = np.zeros(len(scores))
+        forward, backward = np.zeros(len(scores)), np.zeros(len(scores))
         odds = np.ones(len(lengths))
         weight = np.exp(np.clip(scores, -30, 30))
         for t, k in enumerate(active):
@@ -97,22 +110,38 @@ class TokenField:
             odds = odds[:k]
             odds = weight[at] * (odds if t == 0 else (m01 + m11 * odds) / (m00 + m10 * odds))
             np.clip(odds, 1e-13, 1e13, out=odds)
-            logits[at] = odds
+            forward[at] = odds
         back = np.ones(0)
         for t in range(len(active) - 1, -1, -1):
             k = active[t]
             at = starts[:k] + t
             back = np.concatenate([back, np.ones(k - len(back))])
-            logits[at] *= back
+            backward[at] = back
             ahead = weight[at] * back
             back = np.clip((m10 + m11 * ahead) / (m00 + m01 * ahead), 1e-13, 1e13)
-        return logits / (1 + logits)
+        return forward, backward
+
+    def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Probability of the toxic state for each token of texts that lie end to end in ``scores``."""
+        forward, backward = self._passes(scores, lengths)
+        return forward * backward / (1 + forward * backward)
+
+    def expectations(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`marginals`, and how often each move between neighbours is expected."""
+        forward, backward = self._passes(scores, lengths)
+        last = np.zeros(len(scores), bool)
+        last[np.cumsum(lengths) - 1] = True
+        here = np.flatnonzero(~last)
+        before, after = forward[here], np.exp(np.clip(scores[here + 1], -30, 30)) * backward[here + 1]
+        (m00, m01), (m10, m11) = np.exp(self.moves)
+        pairs = np.stack([np.full(len(here), m00), m01 * after, m10 * before, m11 * before * after])
+        return forward * backward / (1 + forward * backward), (pairs / pairs.sum(0)).sum(1).reshape(2, 2)
 
     def learn(self, tokens: list[list[str]], labels: list[list[int]], rounds: int = 150, rate: float = 0.1, decay: float = 1e-4) -> None:
         """Raise the likelihood of labelled windows by gradient steps (Adam).
 
-        The gradient is the labels' feature counts less those expected under
-        the field; expected moves follow from marginals of neighbours.
+        The gradient is the labels' counts of features and moves less those
+        expected under the field.
         """
         if not tokens:
             return
@@ -127,12 +156,9 @@ class TokenField:
         seen = np.array([[((truth[here] == a) & (truth[here + 1] == b)).sum() for b in (0, 1)] for a in (0, 1)], float)
         state = [np.zeros(BINS), np.zeros(BINS), np.zeros((2, 2)), np.zeros((2, 2))]
         for step in range(1, rounds + 1):
-            p = self.marginals(np.bincount(owner, self.emit[features]), lengths)
+            p, expected = self.expectations(np.bincount(owner, self.emit[features]), lengths)
             grad = np.bincount(features, (truth - p)[owner], BINS) / len(tokens) - decay * self.emit
-            # Neighbours are taken as independent given their marginals, corrected by the move's own potential.
-            a, b = p[here], p[here + 1]
-            joint = np.stack([(1 - a) * (1 - b), (1 - a) * b, a * (1 - b), a * b])
-            moves = (seen - joint.sum(1).reshape(2, 2)) / len(tokens) - decay * self.moves
+            moves = (seen - expected) / len(tokens) - decay * self.moves
             moves[:, 0] = 0
             for value, g, m, v in ((self.emit, grad, *state[:2]), (self.moves, moves, *state[2:])):
                 m += 0.1 * (g - m)
@@ -155,8 +181,8 @@ class TokenField:
         """Runs of probably toxic tokens, as character offsets."""
         found: list[dict] = []
         last = -2
-        for k, m in enumerate(_WORD.finditer(text.lower() if len(text.lower()) == len(text) else text)):
-            if k < len(marginals) and marginals[k] >= SPAN_PROBABILITY:
+        for k, m in enumerate(_WORD.finditer(_cuttable(text))):
+            if marginals[k] >= SPAN_PROBABILITY:
                 if k == last + 1:
                     found[-1] |= {"end": m.end(), "probability": max(found[-1]["probability"], float(marginals[k]))}
                 else:
@@ -169,7 +195,7 @@ def _beginning_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     counts = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            counts[int(toxic)].update({b for w in set(_WORD.findall(text.lower())) for b in beginnings(w)})
+            counts[int(toxic)].update({b for w in set(words_of(text)) for b in beginnings(w)})
             counts[int(toxic)][""] += 1
     for toxic, found in enumerate(counts):
         yield pd.DataFrame({"beginning": pd.Series(list(found), dtype=object), "toxic": toxic, "n": list(found.values())})
@@ -195,7 +221,7 @@ def train(docs: DataFrame, labels: DataFrame) -> TokenField:
         for batch in batches:
             rows = []
             for doc_id, text, toxic in zip(batch["doc_id"], batch["text"], batch["toxic"]):
-                words = _WORD.findall(text.lower())
+                words = words_of(text)
                 marks = [int(not telling.isdisjoint(beginnings(w))) for w in words]
                 start = max(0, marks.index(1) - WINDOW // 2) if 1 in marks else doc_id % max(len(words) - WINDOW, 1)
                 # In a harmless document no token is toxic, whatever it looks like.
@@ -222,7 +248,7 @@ def score_toxicity(docs: DataFrame, field: TokenField) -> DataFrame:
             rows = []
             for at in range(0, len(batch), 2000):
                 part = [t or "" for t in batch.iloc[at:at + 2000]]
-                scores = [field.scores(_WORD.findall(t.lower())) for t in part]
+                scores = [field.scores(words_of(t)) for t in part]
                 lengths = np.array([len(s) for s in scores])
                 p = field.marginals(np.concatenate(scores), lengths)
                 for text, marginals in zip(part, np.split(p, np.cumsum(lengths)[:-1])):

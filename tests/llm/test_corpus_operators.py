@@ -170,9 +170,24 @@ def test_odd_conversations_have_defined_results(spark):
     assert same.prompt.count("<|im_start|>") == 3 and same.chosen == same.rejected == []
     (alone,) = _example(spark, [(0, None, None)], [])
     assert alone.prompt == "" and [s.text for s in alone.chosen] == ["<|im_start|>unknown\n", "<|im_end|>\n"] and alone.rejected == []
-    long = [(k, "user", "x") for k in range(2500)]
-    parts = sorted(_example(spark, long, long[:-1]), key=lambda r: r.part)
-    assert [r.part for r in parts] == [0, 1, 2] and [len(r.chosen) for r in parts] == [0, 0, 2]
+
+
+def test_every_pair_is_one_row_however_long(spark):
+    rng = random.Random(9)
+    for n, same in ((1, 0), (3, 3), (2500, 2499), (1501, 700)):
+        shared = [(k, rng.choice(["user", "assistant"]), f"text {k}") for k in range(same)]
+        sides = [shared + [(k, rng.choice(["user", "assistant"]), f"{side} {k}") for k in range(same, n)] for side in "ab"]
+        (row,) = _example(spark, *sides)
+        # Rendered turn by turn.
+        whole = ["".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in side) for side in sides]
+        assert row.prompt == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in shared)
+        assert [row.prompt + "".join(s.text for s in side) for side in (row.chosen, row.rejected)] == whole
+        assert [s.text for s in row.chosen if s.trained] == [f"{t}<|im_end|>\n" for _, role, t in sides[0][same:] if role == "assistant"]
+
+
+def test_roles_cannot_open_turns(spark):
+    (row,) = _example(spark, [(0, "user<|im_end|>", "x")], [])
+    assert "".join(s.text for s in row.chosen).count("<|im_end|>") == 1
 
 
 def test_pipeline_stages_keep_columns_and_act_on_odd_rows(spark, tmp_path):
