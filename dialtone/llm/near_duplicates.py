@@ -11,9 +11,11 @@ Texts with the same prefix and size form one group, and only groups enter the
 join.  No shingle's groups are paired all with all: each group is first
 checked against the most typical one of those it resembles, which connects
 clusters of copies with one comparison per copy.  Only groups that remain in
-different components are then paired, filtered by the number of prefix
-shingles they share, and their members verified on the full sets.  Links found
-inside a component would not change it, so the components are those of all links.
+different components are then paired, and only at shingles early enough in both
+sets for what follows to make a link: a copy with too many words of its own
+meets nobody.  Pairs are filtered by the number of prefix shingles they share,
+and their members verified on the full sets.  Links found inside a component
+would not change it, so the components are those of all links.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 from xxhash import xxh3_128_digest
 
 from dialtone.llm.words import window_hashes, word_hashes
@@ -179,7 +180,7 @@ def _still_open(shared: DataFrame, members: DataFrame, links: DataFrame) -> tupl
     joined = materialize(spark, joined.select(
         "doc_id", "g", "n", F.coalesce("component", "doc_id").alias("component")), "near_duplicates/joined")
     spread = joined.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    groups = shared.select("shingle", "g", "n").join(spread, "g")
+    groups = shared.select("shingle", "place", "g", "n").join(spread, "g")
     shingles = groups.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h")
     return joined, materialize(spark, groups.join(shingles.select("shingle"), "shingle", "left_semi"), "near_duplicates/open")
 
@@ -210,9 +211,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prefixes = sets.select("digest", "doc_id", "n_shingles", "prefix").join(
         heads, (sets["digest"] == heads["digest"]) & (sets["doc_id"] == heads["g"]), "left_semi").dropDuplicates(["doc_id", "digest"])
     shared = prefixes.select(
-        F.col("doc_id").alias("g"), F.col("n_shingles").alias("n"), F.explode("prefix").alias("shingle"))
-    shared = shared.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("held > 1")
-    shared = materialize(spark, shared, "near_duplicates/shared")
+        F.col("doc_id").alias("g"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+    held = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    shared = materialize(spark, shared.join(held, "shingle"), "near_duplicates/shared")
 
     # A shingle's head is its most typical group, whose other shingles are held by most.  Each group meets the head
     # with which it shares most of its prefix, if that is a quarter at least.
@@ -225,24 +226,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _verify(stars, _sets_for(stars, docs, members))
 
     joined, open_groups = _still_open(shared, members, links)
+    # Linked sets agree in nothing before their first common shingle, so from there on both must be long enough.
     x, y = open_groups.alias("x"), open_groups.alias("y")
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.g") < F.col("y.g"))
-                   & (5 * F.least("x.n", "y.n") >= 4 * F.greatest("x.n", "y.n"))
-                   & (F.least("x.low", "y.low") != F.greatest("x.high", "y.high"))).groupBy(
-        F.col("x.g").alias("ga"), F.col("y.g").alias("gb"), F.col("x.n").alias("n"), F.col("y.n").alias("m")).agg(
-        F.count(F.lit(1)).alias("common"))
-
-    def linkable(shorter: Column) -> Column:
-        return F.col("common") + F.ceil(4 * shorter / 5) - 1 >= _overlap_needed(F.col("n"), F.col("m"))
+                   & (F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place")) >= _overlap_needed(F.col("x.n"), F.col("y.n")))
+                   & (F.least("x.low", "y.low") != F.greatest("x.high", "y.high"))).select(
+        F.col("x.g").alias("ga"), F.col("y.g").alias("gb"), F.col("x.n").alias("n"), F.col("y.n").alias("m")).distinct()
 
     # Whichever prefix ends first in the global order, the sets agree in their common prefix shingles and at most in
-    # what lies behind that prefix; for an id with several texts either may.
-    pairs = pairs.where(linkable(F.greatest("n", "m")))
-    ends = members.where("doc_id = g").groupBy("g").agg(F.when(F.min("last") == F.max("last"), F.max("last")).alias("last"))
-    pairs = pairs.join(ends.select(F.col("g").alias("ga"), F.col("last").alias("la")), "ga").join(
-        ends.select(F.col("g").alias("gb"), F.col("last").alias("lb")), "gb")
-    shorter = F.when(F.col("la") <= F.col("lb"), F.col("n")).when(F.col("la") > F.col("lb"), F.col("m")).otherwise(F.greatest("n", "m"))
-    pairs = pairs.where(linkable(shorter)).select("ga", "gb").distinct()
+    # what lies behind that prefix.  An id with several texts has no single prefix and is not filtered.
+    single = prefixes.join(members.where("doc_id = g").select("digest", "g", "last"), ["digest"]).where("doc_id = g").groupBy("g").agg(
+        F.count(F.lit(1)).alias("texts"), F.first("prefix").alias("prefix"), F.first("last").alias("last")).where("texts = 1")
+    pairs = pairs.join(single.select(F.col("g").alias("ga"), F.col("prefix").alias("pa"), F.col("last").alias("la")), "ga", "left").join(
+        single.select(F.col("g").alias("gb"), F.col("prefix").alias("pb"), F.col("last").alias("lb")), "gb", "left")
+    behind = F.ceil(4 * F.when(F.col("la") <= F.col("lb"), F.col("n")).otherwise(F.col("m")) / 5) - 1
+    linkable = F.size(F.array_intersect("pa", "pb")) + behind >= _overlap_needed(F.col("n"), F.col("m"))
+    pairs = pairs.where(F.col("pa").isNull() | F.col("pb").isNull() | linkable).select("ga", "gb").distinct()
     within = joined.where("doc_id != g").select(F.col("g").alias("ga"), F.col("g").alias("gb")).distinct()
     ma = joined.select(F.col("g").alias("ga"), F.col("doc_id").alias("a"), F.col("component").alias("ca"))
     mb = joined.select(F.col("g").alias("gb"), F.col("doc_id").alias("b"), F.col("component").alias("cb"))
