@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from xxhash import xxh3_128_digest
 
 from dialtone.llm.words import window_hashes, word_hashes
@@ -39,6 +40,8 @@ COMMON_IN_TASK = 6
 #: So many of the most common shingles are sent to every task (8 bytes each); the rest keep hash order.
 COMMON_KEPT = 100_000
 _TASK_SHINGLES = 1_000_000
+#: Lots that share the groups of a common shingle.
+LOTS = 64
 #: Up to so many ids of documents (24 bytes each) are sent to the texts; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -103,26 +106,26 @@ def _prefixes(common: np.ndarray):
     by_value = np.argsort(common)
     values = common[by_value]
 
-    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
-        """The prefix, and the place of its last shingle in the global order as sortable bytes."""
+    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, int, bytes]:
+        """The prefix, how many of its shingles are not common, and the place of its last one in the global order as sortable bytes."""
         n = len(shingles)
         if not n:
-            return shingles, b""
+            return shingles, 0, b""
         rank = np.zeros(n, np.int64)
         if len(values):
             at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
             rank = np.where(values[at] == shingles, by_value[at] + 1, 0)
         order = np.argsort(rank, kind="stable")[:n - -(-4 * n // 5) + 1]
-        return shingles[order], struct.pack(">IQ", int(rank[order[-1]]), int(shingles[order[-1]]))
+        return shingles[order], int((rank[order] == 0).sum()), struct.pack(">IQ", int(rank[order[-1]]), int(shingles[order[-1]]))
 
-    def row(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, bytes]:
-        first, last = prefix(shingles)
-        return len(shingles), xxh3_128_digest(shingles.tobytes()), first.view(np.int64), last
+    def row(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, int, bytes]:
+        first, rare, last = prefix(shingles)
+        return len(shingles), xxh3_128_digest(shingles.tobytes()), first.view(np.int64), rare, last
 
-    @F.pandas_udf("n_shingles long, digest binary, prefix array<long>, last binary")
+    @F.pandas_udf("n_shingles long, digest binary, prefix array<long>, rare int, last binary")
     def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in _few(texts):
-            yield pd.DataFrame([row(shingle_set(t)) for t in batch], columns=["n_shingles", "digest", "prefix", "last"])
+            yield pd.DataFrame([row(shingle_set(t)) for t in batch], columns=["n_shingles", "digest", "prefix", "rare", "last"])
 
     return describe
 
@@ -208,12 +211,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = materialize(spark, members, "near_duplicates/members")
 
     heads = members.where("doc_id = g").select("digest", "g")
-    prefixes = sets.select("digest", "doc_id", "n_shingles", "prefix").join(
+    prefixes = sets.select("digest", "doc_id", "n_shingles", "prefix", "rare").join(
         heads, (sets["digest"] == heads["digest"]) & (sets["doc_id"] == heads["g"]), "left_semi").dropDuplicates(["doc_id", "digest"])
     shared = prefixes.select(
-        F.col("doc_id").alias("g"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
-    held = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    shared = materialize(spark, shared.join(held, "shingle"), "near_duplicates/shared")
+        F.col("doc_id").alias("g"), F.col("n_shingles").alias("n"), "rare", F.posexplode("prefix").alias("place", "shingle"))
+    # Groups that hold a common shingle are counted in lots, so that no task meets them all; their number is then an estimate.
+    lot = F.when(F.col("place") < F.col("rare"), -1).otherwise(F.pmod(F.xxhash64("g"), F.lit(LOTS))).cast("int")
+    shared = shared.select("g", "n", "place", "shingle", lot.alias("lot"))
+    shared = shared.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("shingle", "lot"))).where("held > 1 OR lot >= 0")
+    held = F.when(F.col("lot") < 0, F.col("held")).otherwise(F.col("held") * LOTS)
+    shared = materialize(spark, shared.select("g", "n", "place", "shingle", held.alias("held")), "near_duplicates/shared")
 
     # A shingle's head is its most typical group, whose other shingles are held by most.  Each group meets the head
     # with which it shares most of its prefix, if that is a quarter at least.
