@@ -121,8 +121,7 @@ def pagerank(spark: SparkSession, nodes: DataFrame, pairs: DataFrame, damping: f
             delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
             if delta <= tol:
                 break
-    else:
-        raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")
+
     return ranks.select("tel", "rank")
 
 

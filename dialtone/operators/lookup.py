@@ -107,6 +107,16 @@ def requested_messages(accepted: DataFrame, requests: DataFrame) -> DataFrame:
     return accepted.withColumn("month", month_of("calltime")).join(wanted, ["caller", "month"], "left_semi").select(*accepted.columns)
 
 
+def received_lookup(index: DataFrame, requests: DataFrame, buckets: int = 6) -> DataFrame:
+    """A subscriber's received calls in every month of each request, from an index of received calls.
+
+    Month and the callee's salt are join keys, so Spark reads only the index
+    folders that the requests touch.  Columns as in :func:`calls_lookup`.
+    """
+    keyed = month_scan_ranges(requests, buckets).select("request_id", F.col("tel").alias("callee"), "month", "salt")
+    return index.join(keyed, ["callee", "month", "salt"]).select("request_id", "caller", "callee", "calltime", "duration_s")
+
+
 def calls_lookup_salted(salted: DataFrame, requests: DataFrame, buckets: int = 6) -> DataFrame:
     """:func:`calls_lookup` over a month/salt-partitioned call table.
 

@@ -28,6 +28,9 @@ SALTED_CALLS = T.StructType(
 )
 
 
+RECEIVED_CALLS = T.StructType([f for f in SALTED_CALLS.fields if f.name not in ("seq", "row_key")])
+
+
 def salted_layout(calls: DataFrame, buckets: int = 6) -> DataFrame:
     """Add ``month``, ``salt`` and ``row_key`` to keyed calls."""
     with_month = calls.withColumn("month", month_of("calltime"))
@@ -55,6 +58,21 @@ def write_salted(calls: DataFrame, path: str, buckets: int = 6) -> None:
     )
 
 
+def write_received_index(calls: DataFrame, path: str, buckets: int = 6) -> None:
+    """Write an index of received calls beside a salted table, whose order only helps to find a caller's calls.
+
+    It holds the calls again, in folders by month and the callee's salt and
+    ordered by callee, so a lookup is answered from it alone.
+    """
+    laid = calls.withColumn("month", month_of("calltime")).withColumn("salt", salt_bucket("callee", "month", buckets))
+    order = ("month", "salt", "callee", "calltime")
+    laid.select(*RECEIVED_CALLS.names).repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("month", "salt").parquet(path)
+
+
+def read_received_index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(RECEIVED_CALLS).parquet(path)
+
+
 def rebuild_table(spark: SparkSession, calls: DataFrame, namespace: str, table: str, path: str, buckets: int = 6) -> DataFrame:
     """Create the namespace if missing, write a new salted table and point ``namespace.table`` at it.
 

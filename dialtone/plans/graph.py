@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dialtone.operators import calls as C
 from dialtone.operators import graph as G
 from dialtone.operators import reports as R
+from dialtone.operators.number_changes import number_changes
 from dialtone.plans.call_reports import CALLS_SQL
 from dialtone.sources.tables import read_messages
 from dialtone.sources.workspace import materialize
@@ -71,3 +72,8 @@ def call_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = G.communities(spark, G.nodes_of(pairs), pairs)
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "community").select("tel", "community", "community_size")
+
+
+def number_change_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of an old and a new number that seem to belong to one subscriber."""
+    return number_changes(C.call_keys(read_messages(spark, data_dir)))

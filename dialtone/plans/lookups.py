@@ -101,3 +101,24 @@ def salted_call_lookup(spark: SparkSession, data_dir: str, buckets: int = 6) ->
     path = fresh_dir(spark, "salted_lookup")
     T.write_salted(C.latest_calls(read_messages(spark, data_dir)), path, buckets)
     return L.calls_lookup_salted(T.read_salted(spark, path), read_requests(spark, data_dir), buckets)
+
+
+RECEIVED_CALL_LOOKUP_SQL = CALLS_SQL + REQUESTS_SQL + """
+SELECT m.request_id, c.caller, c.callee, c.calltime, c.duration_s
+FROM req_months m JOIN calls c ON c.callee = m.tel AND c.month = m.month
+"""
+
+
+def received_call_lookup(spark: SparkSession, data_dir: str, index: str | None = None, rejects_to: str | None = None,
+                         buckets: int = 6) -> DataFrame:
+    """Each valid request's received calls in every month of its span, from an index of received calls.
+
+    ``index`` names the index of an earlier run; without it one is written.
+    Invalid requests are written with their reasons to ``rejects_to``.
+    """
+    requests = read_requests(spark, data_dir)
+    L.request_rejects(requests).write.parquet(rejects_to or fresh_dir(spark, "lookup_rejects"))
+    if index is None:
+        index = fresh_dir(spark, "received_index")
+        T.write_received_index(C.latest_calls(read_messages(spark, data_dir)), index, buckets)
+    return L.received_lookup(T.read_received_index(spark, index), requests, buckets)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dialtone.operators import calls as C
 from dialtone.operators import cells as S
 from dialtone.operators import store as T
+from dialtone.operators import versioned as V
 from dialtone.operators.decode import accepted_messages
 from dialtone.plans.call_reports import CALLS_SQL, java_hash_sql
 from dialtone.sources.exports import export_lines
@@ -212,3 +213,22 @@ def store_rekey_salted(spark: SparkSession, data_dir: str, out_path: str | None
     moved = S.rekeyed(cells, keys).repartitionByRange("salt", "row_key").sortWithinPartitions("salt", "row_key")
     moved.write.partitionBy("salt").parquet(f"{target}/cells")
     return spark.read.schema(moved.schema).parquet(f"{target}/cells").drop("salt")
+
+
+STORE_COMPACT_INCREMENTAL_SQL = CALLS_SQL + f"""
+, published AS (SELECT DISTINCT seq, publish_ts FROM acc)
+SELECT month, CAST(abs(xor({java_hash_sql("lpad(right(caller, 4), 4, '0')", 4)}, {java_hash_sql("month", 6)})) % 6 AS INTEGER) AS salt,
+       count(*) AS calls, bool_or(publish_ts >= TIMESTAMPTZ '2019-09-01 00:00:00+00') AS changed
+FROM calls JOIN published USING (seq) GROUP BY 1, 2
+"""
+
+
+def store_compact_incremental(spark: SparkSession, data_dir: str, since: str = "2019-09-01 00:00:00Z", root: str | None = None) -> DataFrame:
+    """Add the messages published ``since`` then to the salted table of the earlier ones; calls by folder and whether it changed."""
+    root = root or fresh_dir(spark, "versioned_calls")
+    accepted = accepted_messages(read_messages(spark, data_dir), keep=("publish_ts",))
+    new = F.col("publish_ts") >= F.lit(since).cast("timestamp")
+    before = V.add_messages(spark, root, accepted.where(~new))
+    after = V.add_messages(spark, root, accepted.where(new))
+    changed = F.col("folder_version") == F.lit(after) if after != before else F.lit(False)
+    return V.manifest(spark, root).select("month", "salt", "calls", changed.alias("changed"))

@@ -16,6 +16,7 @@ from dialtone.plans.store import CALLS_TO_CELLS_SQL
 from dialtone.sources.stream import file_message_stream
 from dialtone.sources.tables import table_path
 from dialtone.sources.workspace import fresh_dir
+from dialtone.streaming import counts as N
 from dialtone.streaming import jobs as J
 
 DRAIN = {"availableNow": True}
@@ -104,37 +105,34 @@ def ingest_unkeyed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.topic_store(spark, f"{root}/calls")
 
 
-def _running_aggregate(spark: SparkSession, df: DataFrame, purpose: str, key_cols: list[str]) -> DataFrame:
-    root = fresh_dir(spark, purpose)
-    q = (
-        df.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(**DRAIN)
-        .foreachBatch(J.changes_writer(f"{root}/changes"))
-        .start()
-    )
-    _run(q)
-    return J.read_latest(spark, f"{root}/changes", key_cols, df.schema)
-
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per caller per month maintained as messages stream in."""
-    return _running_aggregate(spark, J.monthly_counts_stream(_source(spark, data_dir)), "stream_monthly", ["caller", "month"])
+    root = fresh_dir(spark, "stream_monthly")
+    _run(N.count_calls(_source(spark, data_dir), N.MONTHLY, root, f"{root}/checkpoint", DRAIN))
+    return N.sums(spark, f"{root}/counts", N.MONTHLY)
 
 
 def stream_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed caller-callee call counts maintained as messages stream in."""
-    return _running_aggregate(spark, J.pair_counts_stream(_source(spark, data_dir)), "stream_pairs", ["caller", "callee"])
+    root = fresh_dir(spark, "stream_pairs")
+    _run(N.count_calls(_source(spark, data_dir), N.PAIRS, root, f"{root}/checkpoint", DRAIN))
+    return N.sums(spark, f"{root}/counts", N.PAIRS)
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages per publish hour and reason."""
-    return _running_aggregate(spark, J.reject_counts_stream(_source(spark, data_dir)), "stream_rejects", ["hour", "reason"])
+    root = fresh_dir(spark, "stream_rejects")
+    _run(N.count_rejects(_source(spark, data_dir), root, f"{root}/checkpoint", DRAIN))
+    return N.sums(spark, f"{root}/counts", N.REJECTS)
 
 
 def stream_publish_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Message throughput per ten-minute publish window."""
-    return _running_aggregate(spark, J.publish_rate_stream(_source(spark, data_dir)), "stream_rate", ["window_start"])
+    """Message throughput per ten-minute publish window, as last reported."""
+    root = fresh_dir(spark, "stream_rate")
+    _run(N.report_windows(_source(spark, data_dir), root, f"{root}/checkpoint", DRAIN))
+    N.report_open_windows(spark, root)
+    return N.latest_reports(spark, root)
 
 
 def stream_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:

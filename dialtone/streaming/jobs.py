@@ -15,9 +15,8 @@ Sinks:
   replacing that partition if the batch is retried, so every batch lands
   exactly once.  Redelivered messages are byte-for-byte copies, so readers
   collapse them with ``distinct``; the keyed views take the greatest ``seq``.
-* Change logs for running aggregates: each micro-batch writes the groups it
-  updated into its own ``batch_id`` partition in the same way, and readers
-  keep the latest version of every group.
+* Running counts, which :mod:`dialtone.streaming.counts` keeps in the same kind
+  of partitions.
 """
 
 from __future__ import annotations
@@ -226,43 +225,6 @@ def topic_store(spark: SparkSession, log_path: str) -> DataFrame:
     return read_keyed(spark, log_path, TOPIC_CALLS, CALL_KEY, TOPIC_ORDER).select(TOPIC_CALLS.names)
 
 
-def changes_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each batch's updated groups to ``batch_id=<n>``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, path, batch_id)
-
-    return write
-
-
-def read_latest(spark: SparkSession, path: str, key_cols: list[str], schema: T.StructType) -> DataFrame:
-    """Latest version of every group in a change log written by :func:`changes_writer`.
-
-    ``schema`` is the running aggregate's schema (an empty log reads as no rows).
-    """
-    return read_keyed(spark, path, schema, key_cols, ("batch_id",)).select(schema.names)
-
-
-def distinct_call_counts(messages: DataFrame, group: dict[str, object], count_name: str) -> DataFrame:
-    """Running count of distinct call triples per group, as a streaming aggregate.
-
-    Each call triple is kept once in the deduplication state however many
-    messages carry it, so replays and corrections never count twice, and the
-    state has no lateness cut, so a call a year late still counts.
-    """
-    keys = _classified(messages).where(F.col("reason").isNull()).select(*CALL_KEY).dropDuplicates(list(CALL_KEY))
-    cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in group.items()]
-    return keys.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name))
-
-
-def monthly_counts_stream(messages: DataFrame) -> DataFrame:
-    return distinct_call_counts(messages, {"caller": "caller", "month": month_of("calltime")}, "sum_count")
-
-
-def pair_counts_stream(messages: DataFrame) -> DataFrame:
-    return distinct_call_counts(messages, {"caller": "caller", "callee": "callee"}, "call_count")
-
-
 def _distinct_messages(messages: DataFrame, watermark: str | None) -> DataFrame:
     """Each message once; its copies share ``seq`` and ``publish_ts``.
 
@@ -274,13 +236,6 @@ def _distinct_messages(messages: DataFrame, watermark: str | None) -> DataFrame:
     return bounded.dropDuplicates(["seq", "publish_ts"])
 
 
-def reject_counts_stream(messages: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Rejected messages by publish hour (UTC) and reason, redeliveries counted once."""
-    rej = _distinct_messages(rejected(messages), watermark)
-    counts = rej.groupBy(F.window("publish_ts", "1 hour").alias("w"), "reason").agg(F.count(F.lit(1)).alias("rejects"))
-    return counts.select(F.col("w.start").alias("hour"), "reason", "rejects")
-
-
 def publish_rate_stream(messages: DataFrame, watermark: str | None = None, width: str = "10 minutes") -> DataFrame:
     """Distinct messages and their text length per tumbling publish-time window.
 

@@ -15,6 +15,7 @@ from dialtone.operators import cells, load
 from dialtone.operators import reports as R
 from dialtone.plans import call_reports, lookups
 from dialtone.sources.stream import file_message_stream, topic_records
+from dialtone.streaming import counts as N
 from dialtone.streaming import jobs as J
 
 CALL = '{"call1":"1","call2":"2","calltime":"20180101000000","duration":"0001"}'
@@ -87,15 +88,16 @@ def test_cells_default_to_the_info_family_and_the_column_name(spark):
     assert _rows(got) == [("k", "f", "q", "5"), ("k", "info", "name", "x")]
 
 
-@pytest.mark.parametrize("stream, total", [(J.reject_counts_stream, "rejects"), (J.publish_rate_stream, "messages")])
-def test_messages_published_long_before_the_newest_still_count(spark, tmp_path, stream, total):
+def test_messages_published_long_before_the_newest_still_count(spark, tmp_path):
     schema = "seq long, kafka_partition int, kafka_offset long, publish_ts timestamp, value string"
     for seq, day in enumerate((10, 20, 5)):
         spark.createDataFrame([(seq, 0, seq, dt.datetime(2018, 1, day), "no json")] * 2, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
-    stream(source).writeStream.outputMode("complete").format("memory").queryName(f"late_{total}").option(
+    J.publish_rate_stream(source).writeStream.outputMode("complete").format("memory").queryName("late_messages").option(
         "checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True).start().awaitTermination()
-    assert spark.table(f"late_{total}").agg(F.sum(total)).first()[0] == 3
+    assert spark.table("late_messages").agg(F.sum("messages")).first()[0] == 3
+    N.count_rejects(source, f"{tmp_path}/rejects", f"{tmp_path}/rejects/state", {"availableNow": True}).awaitTermination()
+    assert N.sums(spark, f"{tmp_path}/rejects/counts", N.REJECTS).agg(F.sum("rejects")).first()[0] == 3
 
 
 def _messages(spark, *calls):

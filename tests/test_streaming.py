@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
+from pyspark.sql import functions as F
+
 from dialtone.operators import calls as C
 from dialtone.operators import reports as R
 from dialtone.sources.stream import file_message_stream
+from dialtone.sources.tables import MESSAGES
+from dialtone.streaming import counts as N
 from dialtone.streaming import jobs as J
 from tests.fixtures import EXPECTED_CALLS, WIRE_LINES, messages_df
 
@@ -42,19 +49,65 @@ def test_ingest_restarts_without_loss_or_repeat(spark, tmp_out):
 def test_running_counts_never_double_count(spark, tmp_out):
     landing = f"{tmp_out}/landing"
     # The correction (seq 5) and the replay (seq 6) arrive in later files than the calls they repeat.
-    _land(spark, landing, [WIRE_LINES[:4], WIRE_LINES[4:6], WIRE_LINES[6:]])
-    for build, keys, name in [(J.monthly_counts_stream, ["caller", "month"], "m"), (J.pair_counts_stream, ["caller", "callee"], "p")]:
-        q = (
-            build(_stream(spark, landing)).writeStream.outputMode("update")
-            .option("checkpointLocation", f"{tmp_out}/ck-{name}").trigger(**DRAIN)
-            .foreachBatch(J.changes_writer(f"{tmp_out}/changes-{name}")).start()
-        )
-        q.awaitTermination()
-        schema = build(_stream(spark, landing)).schema
-        got = sorted(tuple(r) for r in J.read_latest(spark, f"{tmp_out}/changes-{name}", keys, schema).collect())
-        keys_batch = C.call_keys(messages_df(spark))
-        batch = R.monthly_call_counts(keys_batch) if name == "m" else R.pair_call_counts(keys_batch)
+    _land(spark, landing, [WIRE_LINES[:4], WIRE_LINES[4:6]])
+    keys_batch = C.call_keys(messages_df(spark))
+    for groups, batch in ((N.MONTHLY, R.monthly_call_counts(keys_batch)), (N.PAIRS, R.pair_call_counts(keys_batch))):
+        root = f"{tmp_out}/{groups.names[-1]}"
+        N.count_calls(_stream(spark, landing), groups, root, f"{root}/ck", DRAIN).awaitTermination()
+    # Both counts go on after a stop, from merged and unmerged batches.
+    for name, path, schema in (("sum_count", "counts", N.MONTHLY), ("sum_count", "keys", N.KEYS)):
+        N.merge_batches(spark, f"{tmp_out}/{name}/{path}", schema)
+    messages_df(spark, WIRE_LINES[6:], ()).coalesce(1).write.parquet(f"{landing}/part-900")
+    messages_df(spark, WIRE_LINES, ()).coalesce(1).write.parquet(f"{landing}/part-901")
+    for groups, batch in ((N.MONTHLY, R.monthly_call_counts(keys_batch)), (N.PAIRS, R.pair_call_counts(keys_batch))):
+        root = f"{tmp_out}/{groups.names[-1]}"
+        N.count_calls(_stream(spark, landing), groups, root, f"{root}/ck", DRAIN).awaitTermination()
+        got = sorted(tuple(r) for r in N.sums(spark, f"{root}/counts", groups).collect())
         assert got == sorted(tuple(r) for r in batch.collect())
+        # What is counted needs no state in the stream.
+        assert not os.path.isdir(f"{root}/ck/state")
+
+
+def test_a_retried_batch_counts_once(spark, tmp_out):
+    calls = C.call_keys(messages_df(spark))
+    for batch_id in (0, 0, 1, 1):
+        fresh = N.count_new(calls, batch_id, f"{tmp_out}/keys", C.CALL_KEY, F.col("calltime"))
+        assert fresh.count() == (7 if batch_id == 0 else 0)
+
+
+def _published(spark, rows, path):
+    """Made-up messages by seq, minute of publication and value."""
+    start = dt.datetime(2018, 6, 1, 12)
+    spark.createDataFrame([(s, 0, s, start + dt.timedelta(minutes=m), v) for s, m, v in rows], MESSAGES).coalesce(1).write.parquet(path)
+
+
+def test_windows_are_reported_when_they_close_when_they_change_and_at_the_end(spark, tmp_out):
+    landing, root = f"{tmp_out}/landing", f"{tmp_out}/windows"
+
+    def run():
+        N.report_windows(_stream(spark, landing), root, f"{root}/ck", DRAIN).awaitTermination()
+
+    def reports():
+        found = spark.read.schema(N.REPORTS).parquet(f"{root}/reports").orderBy("batch_id", "window_start").collect()
+        return [(r.batch_id, r.window_start.minute, r.messages, r.bytes) for r in found]
+
+    _published(spark, [(1, 1, "abc"), (2, 9, None)], f"{landing}/a")
+    run()
+    assert reports() == []
+    # The watermark closes the first window; a copy of an old message changes nothing.
+    _published(spark, [(3, 12, "x"), (1, 1, "abc")], f"{landing}/b")
+    run()
+    assert reports() == [(1, 0, 2, 3)]
+    # A late message changes the closed window, and the second one closes.
+    _published(spark, [(4, 5, "late"), (5, 31, "y"), (3, 12, "x")], f"{landing}/c")
+    run()
+    assert reports() == [(1, 0, 2, 3), (2, 0, 3, 7), (2, 10, 1, 1)]
+    _published(spark, [(5, 31, "y")], f"{landing}/d")
+    run()
+    N.report_open_windows(spark, root)
+    assert len(reports()) == 3
+    latest = {(r.window_start.minute, r.messages, r.bytes) for r in N.latest_reports(spark, root).collect()}
+    assert latest == {(0, 3, 7), (10, 1, 1), (30, 1, 1)}
 
 
 def test_late_calls_side_report(spark, tmp_out):
