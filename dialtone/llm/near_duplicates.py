@@ -20,6 +20,7 @@ would not change it, so the components are those of all links.
 
 from __future__ import annotations
 
+import contextlib
 import struct
 from collections.abc import Iterator
 
@@ -40,8 +41,8 @@ COMMON_IN_TASK = 6
 #: So many of the most common shingles are sent to every task (8 bytes each); the rest keep hash order.
 COMMON_KEPT = 100_000
 _TASK_SHINGLES = 1_000_000
-#: Lots that share the groups of a common shingle.
-LOTS = 64
+#: Rows with whole texts or sets that a Python task takes at once.
+ROWS_AT_ONCE = 500
 #: Up to so many ids of documents (24 bytes each) are sent to the texts; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -59,6 +60,23 @@ def _overlap_needed(n: Column, m: Column) -> Column:
     return F.ceil(4 * (n + m) / 9)
 
 
+@contextlib.contextmanager
+def _few_at_once(spark: SparkSession) -> Iterator[None]:
+    """Hand Python few rows at a time in the jobs run inside, as each row holds a whole text or set."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, ROWS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    with _few_at_once(rows.sparkSession):
+        return materialize(rows.sparkSession, rows, purpose)
+
+
 def _few(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The texts a few hundred at a time, so that the sets of a whole batch are never held together."""
     for batch in texts:
@@ -66,27 +84,25 @@ def _few(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             yield batch.iloc[at:at + 500]
 
 
-def _common_in_task(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """For each batch, in its first row, the shingles that many of its texts hold."""
-    for batch in texts:
-        found: list[tuple[int, int]] = []
-        held: list[np.ndarray] = []
+def _common_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each million shingles of a task, those that many texts hold."""
+    held: list[np.ndarray] = []
 
-        def count() -> None:
-            values, times = np.unique(np.concatenate(held or [np.empty(0, np.uint64)]), return_counts=True)
-            common = times >= COMMON_IN_TASK
-            found.extend(zip(values[common].view(np.int64).tolist(), times[common].tolist()))
-            held.clear()
+    def common() -> pd.DataFrame:
+        values, times = np.unique(np.concatenate(held or [np.empty(0, np.uint64)]), return_counts=True)
+        held.clear()
+        often = times >= COMMON_IN_TASK
+        return pd.DataFrame({"shingle": values[often].view(np.int64), "n": times[often]})
 
-        size = 0
-        for text in batch:
+    size = 0
+    for batch in batches:
+        for text in batch["text"]:
             held.append(shingle_set(text))
             size += len(held[-1])
             if size > _TASK_SHINGLES:
-                count()
+                yield common()
                 size = 0
-        count()
-        yield pd.Series([[{"shingle": s, "n": n} for s, n in found]] + [None] * (len(batch) - 1))
+    yield common()
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
@@ -95,9 +111,9 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     Which shingles are listed only decides how much the join compares, never
     what it finds.
     """
-    in_task = F.pandas_udf(_common_in_task, "array<struct<shingle: long, n: long>>")
-    rows = docs.select(F.explode(in_task("text")).alias("c")).groupBy("c.shingle").agg(F.sum("c.n").alias("n"))
-    top = rows.orderBy(F.desc("n"), "shingle").limit(COMMON_KEPT).toPandas()
+    found = docs.select("text").mapInPandas(_common_in_task, "shingle long, n long")
+    with _few_at_once(docs.sparkSession):
+        top = found.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_KEPT).toPandas()
     return top["shingle"].to_numpy(np.int64)[::-1].view(np.uint64).copy()
 
 
@@ -106,26 +122,26 @@ def _prefixes(common: np.ndarray):
     by_value = np.argsort(common)
     values = common[by_value]
 
-    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, int, bytes]:
-        """The prefix, how many of its shingles are not common, and the place of its last one in the global order as sortable bytes."""
+    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+        """The prefix, and the place of its last shingle in the global order as sortable bytes."""
         n = len(shingles)
         if not n:
-            return shingles, 0, b""
+            return shingles, b""
         rank = np.zeros(n, np.int64)
         if len(values):
             at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
             rank = np.where(values[at] == shingles, by_value[at] + 1, 0)
         order = np.argsort(rank, kind="stable")[:n - -(-4 * n // 5) + 1]
-        return shingles[order], int((rank[order] == 0).sum()), struct.pack(">IQ", int(rank[order[-1]]), int(shingles[order[-1]]))
+        return shingles[order], struct.pack(">IQ", int(rank[order[-1]]), int(shingles[order[-1]]))
 
-    def row(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, int, bytes]:
-        first, rare, last = prefix(shingles)
-        return len(shingles), xxh3_128_digest(shingles.tobytes()), first.view(np.int64), rare, last
+    def row(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, bytes]:
+        first, last = prefix(shingles)
+        return len(shingles), xxh3_128_digest(shingles.tobytes()), first.view(np.int64), last
 
-    @F.pandas_udf("n_shingles long, digest binary, prefix array<long>, rare int, last binary")
+    @F.pandas_udf("n_shingles long, digest binary, prefix array<long>, last binary")
     def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in _few(texts):
-            yield pd.DataFrame([row(shingle_set(t)) for t in batch], columns=["n_shingles", "digest", "prefix", "rare", "last"])
+            yield pd.DataFrame([row(shingle_set(t)) for t in batch], columns=["n_shingles", "digest", "prefix", "last"])
 
     return describe
 
@@ -164,7 +180,7 @@ def _sets_for(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFram
         members.select(F.col("doc_id"), F.col("digest").alias("wanted")), "doc_id"))
     sets = docs.join(wanted, "doc_id").select("doc_id", "wanted", sets_of("text").alias("s")).where(
         "s.digest = wanted").select("doc_id", "s.*").dropDuplicates(["doc_id", "digest"]).drop("digest")
-    return materialize(docs.sparkSession, sets, "near_duplicates/sets")
+    return _written(sets, "near_duplicates/sets")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -173,7 +189,7 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
     found = pairs.join(a, "a").join(b, "b").where(linked("sa", "sb")).select("a", "b").distinct()
-    return materialize(sets.sparkSession, found, "near_duplicates/links")
+    return _written(found, "near_duplicates/links")
 
 
 def _still_open(shared: DataFrame, members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -199,7 +215,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    described = materialize(spark, docs.select(
+    described = _written(docs.select(
         "doc_id", _prefixes(common_shingles(docs))("text").alias("d")).select("doc_id", "d.*"), "near_duplicates/described")
 
     group = F.xxhash64("n_shingles", "prefix")
@@ -211,16 +227,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = materialize(spark, members, "near_duplicates/members")
 
     heads = members.where("doc_id = g").select("digest", "g")
-    prefixes = sets.select("digest", "doc_id", "n_shingles", "prefix", "rare").join(
+    prefixes = sets.select("digest", "doc_id", "n_shingles", "prefix").join(
         heads, (sets["digest"] == heads["digest"]) & (sets["doc_id"] == heads["g"]), "left_semi").dropDuplicates(["doc_id", "digest"])
-    shared = prefixes.select(
-        F.col("doc_id").alias("g"), F.col("n_shingles").alias("n"), "rare", F.posexplode("prefix").alias("place", "shingle"))
-    # Groups that hold a common shingle are counted in lots, so that no task meets them all; their number is then an estimate.
-    lot = F.when(F.col("place") < F.col("rare"), -1).otherwise(F.pmod(F.xxhash64("g"), F.lit(LOTS))).cast("int")
-    shared = shared.select("g", "n", "place", "shingle", lot.alias("lot"))
-    shared = shared.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("shingle", "lot"))).where("held > 1 OR lot >= 0")
-    held = F.when(F.col("lot") < 0, F.col("held")).otherwise(F.col("held") * LOTS)
-    shared = materialize(spark, shared.select("g", "n", "place", "shingle", held.alias("held")), "near_duplicates/shared")
+    # Size and place travel as one number: these are by far the most rows that are shuffled.
+    shared = prefixes.select(F.col("doc_id").alias("g"), "n_shingles", F.posexplode("prefix").alias("place", "shingle")).select(
+        "g", "shingle", (F.shiftleft("n_shingles", 32) + F.col("place")).alias("n_place"))
+    shared = shared.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("held > 1").select(
+        "g", F.shiftright("n_place", 32).alias("n"), F.col("n_place").bitwiseAND((1 << 32) - 1).alias("place"), "shingle", "held")
+    shared = materialize(spark, shared, "near_duplicates/shared")
 
     # A shingle's head is its most typical group, whose other shingles are held by most.  Each group meets the head
     # with which it shares most of its prefix, if that is a quarter at least.
