@@ -20,7 +20,6 @@ would not change it, so the components are those of all links.
 
 from __future__ import annotations
 
-import contextlib
 import struct
 from collections.abc import Iterator
 
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from xxhash import xxh3_128_digest
 
+from dialtone.llm.batches import few_at_once
 from dialtone.llm.words import window_hashes, word_hashes
 from dialtone.operators.graph import component_links
 from dialtone.sources.workspace import materialize
@@ -60,20 +60,8 @@ def _overlap_needed(n: Column, m: Column) -> Column:
     return F.ceil(4 * (n + m) / 9)
 
 
-@contextlib.contextmanager
-def _few_at_once(spark: SparkSession) -> Iterator[None]:
-    """Hand Python few rows at a time in the jobs run inside, as each row holds a whole text or set."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, ROWS_AT_ONCE)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _written(rows: DataFrame, purpose: str) -> DataFrame:
-    with _few_at_once(rows.sparkSession):
+    with few_at_once(rows.sparkSession, ROWS_AT_ONCE):
         return materialize(rows.sparkSession, rows, purpose)
 
 
@@ -112,7 +100,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     what it finds.
     """
     found = docs.select("text").mapInPandas(_common_in_task, "shingle long, n long")
-    with _few_at_once(docs.sparkSession):
+    with few_at_once(docs.sparkSession, ROWS_AT_ONCE):
         top = found.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_KEPT).toPandas()
     return top["shingle"].to_numpy(np.int64)[::-1].view(np.uint64).copy()
 
@@ -256,7 +244,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Whichever prefix ends first in the global order, the sets agree in their common prefix shingles and at most in
     # what lies behind that prefix.  An id with several texts has no single prefix and is not filtered.
-    single = prefixes.join(members.where("doc_id = g").select("digest", "g", "last"), ["digest"]).where("doc_id = g").groupBy("g").agg(
+    pairs = materialize(spark, pairs, "near_duplicates/close")
+    close = pairs.select(F.explode(F.array("ga", "gb")).alias("g")).distinct()
+    close = _sendable(members.where("doc_id = g").join(close, "g", "left_semi").select("digest", "g", "last"))
+    single = sets.select("digest", "doc_id", "prefix").join(close, "digest").where("doc_id = g").dropDuplicates(["g", "digest"]).groupBy("g").agg(
         F.count(F.lit(1)).alias("texts"), F.first("prefix").alias("prefix"), F.first("last").alias("last")).where("texts = 1")
     pairs = pairs.join(single.select(F.col("g").alias("ga"), F.col("prefix").alias("pa"), F.col("last").alias("la")), "ga", "left").join(
         single.select(F.col("g").alias("gb"), F.col("prefix").alias("pb"), F.col("last").alias("lb")), "gb", "left")

@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dialtone.llm.batches import few_at_once
 from dialtone.llm.tokens import TextTokenizer
 from dialtone.sources.workspace import materialize
 
 SEQUENCE = 4096
+#: More share more words, which are tokenized once; fewer take less memory.
+DOCUMENTS_AT_ONCE = 2000
 #: Lengths are rounded up to this many tokens for the patterns.
 UNIT = 16
 END_OF_TEXT = 2
@@ -174,7 +177,9 @@ def pack(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
     not its id is repeated or NULL.  ``tokenizer`` is a ``tokenizers`` file.
     """
     found = tokenized_pieces(docs, tokenizer, with_ids).withColumn("_row", F.monotonically_increasing_id())
-    return place(materialize(docs.sparkSession, found, "packing/pieces"))
+    with few_at_once(docs.sparkSession, DOCUMENTS_AT_ONCE):
+        found = materialize(docs.sparkSession, found, "packing/pieces")
+    return place(found)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
