@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtone.llm import batches
 from dialtone.llm.credentials import redacted
 from dialtone.llm.decontaminate import without_leaks
 from dialtone.llm.language import language_of, train
@@ -23,30 +24,44 @@ from dialtone.llm.packing import pack
 from dialtone.sources.workspace import materialize
 
 
+#: Documents that Python takes at once; some are very long.
+DOCUMENTS_AT_ONCE = 1000
+
+
+def _session(spark: SparkSession) -> None:
+    """Settings for the jobs that write a stage's result."""
+    spark.conf.set(batches.SETTING, DOCUMENTS_AT_ONCE)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; empty texts, texts without letters and those as close to another language go."""
+    _session(spark)
     found = docs.select(F.struct("*").alias("doc"), language_of(train(docs)).alias("found"))
     return found.where(~F.col("found.ambiguous")).select("doc.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
+    _session(spark)
     return one_per_component(docs)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote an item of the benchmark table."""
+    _session(spark)
     return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def without_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts and count their characters anew; no document is dropped."""
+    _session(spark)
     cleaned = docs.withColumn("text", redacted())
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their token ids and their places in the training sequences."""
+    _session(spark)
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
