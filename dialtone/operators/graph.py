@@ -16,6 +16,7 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dialtone.sources.workspace import materialize, work_root
 
@@ -188,3 +189,50 @@ def communities(spark: SparkSession, nodes: DataFrame, pairs: DataFrame) -> Data
     chosen = choices.groupBy("tel").agg(F.max(F.struct("tie", "other"))["other"].alias("other"))
     return connected_components(spark, nodes, chosen.select(F.col("tel").alias("a"), F.col("other").alias("b"))).withColumnRenamed(
         "component", "community")
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """How deep in the core of the graph each number lies: ``tel, core`` for every number with an edge.
+
+    A number is in core ``k`` if it belongs to a set whose members each have
+    ``k`` contacts in it.  Starting from the number of contacts, every number
+    takes the greatest ``h`` for which ``h`` of its contacts have ``h`` or more,
+    until nothing falls any further.  Contacts are counted by value before
+    they reach a number, and there are fewer different values than twice the
+    square root of the edges, so a number with many contacts gathers few rows.
+    """
+    spark = edges.sparkSession
+    arcs = materialize(spark, _both_ways(edges), "cores/arcs")
+    cores = materialize(spark, arcs.groupBy(F.col("src").alias("tel")).agg(F.count(F.lit(1)).alias("core")), "cores/cores")
+    from_the_top = Window.partitionBy("src").orderBy(F.desc("core"))
+    total = None
+    while True:
+        before, total = total, cores.agg(F.sum("core")).first()[0]
+        if before == total:
+            return cores
+        held = arcs.join(cores.withColumnRenamed("tel", "dst"), "dst").groupBy("src", "core").agg(F.count(F.lit(1)).alias("n"))
+        reached = held.select("src", F.least("core", F.sum("n").over(from_the_top)).alias("h"))
+        cores = materialize(spark, reached.groupBy(F.col("src").alias("tel")).agg(F.max("h").alias("core")), "cores/cores")
+
+
+def news_times(calls: DataFrame, sources: DataFrame) -> DataFrame:
+    """When each number could first know what the sources know: ``tel, known_from, source``.
+
+    ``calls`` has ``caller, callee, call_ts``; ``sources`` has ``tel`` and the
+    time ``known_from`` which each knows the news, one row per number.  In a
+    call, whoever knew before it began tells the other.  Each round follows
+    only the calls of numbers that now know earlier than in the round before.
+    """
+    spark = calls.sparkSession
+    calls = calls.where("caller != callee AND call_ts IS NOT NULL")
+    arcs = materialize(spark, calls.select(F.inline(F.array(
+        F.struct(F.col("caller").alias("src"), F.col("callee").alias("dst"), "call_ts"),
+        F.struct(F.col("callee").alias("src"), F.col("caller").alias("dst"), "call_ts")))), "news/arcs")
+    known = materialize(spark, sources.select("tel", "known_from", F.lit(True).alias("source"), F.lit(True).alias("earlier")), "news/known")
+    while known.where("earlier").head(1):
+        tellers = known.where("earlier").select(F.col("tel").alias("src"), "known_from")
+        heard = arcs.join(tellers, "src").where("call_ts > known_from").groupBy(F.col("dst").alias("tel")).agg(F.min("call_ts").alias("heard"))
+        known = materialize(spark, known.join(heard, "tel", "full").select(
+            "tel", F.least("known_from", "heard").alias("known_from"), F.coalesce("source", F.lit(False)).alias("source"),
+            F.expr("heard IS NOT NULL AND (known_from IS NULL OR heard < known_from)").alias("earlier")), "news/known")
+    return known.drop("earlier")

@@ -53,3 +53,24 @@ def merged_content(fresh: DataFrame, table: DataFrame) -> DataFrame:
     """
     kept = table.join(fresh.select(*KEY), KEY, "left_anti")
     return fresh.select(*KEY, "sum_count").unionByName(kept.select(*KEY, "sum_count"))
+
+
+def repaired(table: DataFrame, callers: DataFrame) -> DataFrame:
+    """The table with damaged callers restored and repeated rows merged.
+
+    Numbers inserted without quotes lost a leading plus sign and zeros.  A
+    caller that is not among the known ``callers`` (column ``caller``, distinct)
+    becomes the one known number that looks like it after such a loss; if
+    there are several or none it stays.  Later runs saw more calls, so the
+    greatest count stays.  Columns: ``caller, month, sum_count, table_rows, restored``.
+    """
+    cut = F.regexp_replace("caller", r"^\+?0*", "")
+    readings = callers.select(F.inline(F.array(
+        F.struct(F.col("caller").alias("written"), F.lit(None).cast("string").alias("known"), F.lit(True).alias("exact")),
+        F.struct(cut.alias("written"), F.col("caller").alias("known"), F.lit(False).alias("exact")))))
+    restorable = readings.groupBy("written").agg(
+        F.min("known").alias("known"), F.count("known").alias("n"), F.bool_or("exact").alias("exact")).where("n = 1 AND NOT exact")
+    merged = table.groupBy(*KEY).agg(F.max("sum_count").alias("sum_count"), F.count(F.lit(1)).alias("table_rows"))
+    found = merged.join(restorable.select(F.col("written").alias("caller"), "known"), "caller", "left")
+    return found.groupBy(F.coalesce("known", "caller").alias("caller"), "month").agg(
+        F.max("sum_count").alias("sum_count"), F.sum("table_rows").alias("table_rows"), F.bool_or(F.col("known").isNotNull()).alias("restored"))

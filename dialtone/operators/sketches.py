@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from dialtone.functions.values import month_of
+from dialtone.functions.values import is_month_key, month_of
+from dialtone.sources.workspace import materialize
 
 
 def approx_distinct_callees(accepted: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -55,3 +57,31 @@ def top_callers(keys: DataFrame, k: int = 10) -> DataFrame:
     """
     counts = keys.groupBy("caller").agg(F.count(F.lit(1)).alias("calls_est"))
     return counts.orderBy(F.col("calls_est").desc(), F.col("caller").asc()).limit(k)
+
+
+def daily_caller_sketches(accepted: DataFrame, lg_k: int = 17) -> DataFrame:
+    """A small summary of each day's callers, to be stored: ``month, day, callers``.
+
+    A summary holds at most about ``2 ** lg_k`` hashes of 8 bytes and counts
+    exactly up to that many callers.  Days of no valid month are left out.
+    """
+    return accepted.where(is_month_key("calltime")).groupBy(
+        month_of("calltime").alias("month"), F.substring("calltime", 7, 2).alias("day")).agg(F.theta_sketch_agg("caller", lg_k).alias("callers"))
+
+
+def span_callers(daily: DataFrame, lg_k: int = 17) -> DataFrame:
+    """Distinct callers over every span of months, and those in both its first and last month, from daily summaries.
+
+    Columns: ``from_month, to_month, callers_est, returning_est``.  The
+    relative standard deviation is below 0.4 % of the span's callers.
+    """
+    monthly = materialize(daily.sparkSession, daily.groupBy("month").agg(F.theta_union_agg("callers", lg_k).alias("callers")), "spans/monthly")
+    months = F.array(*(F.lit(row.month) for row in monthly.select("month").collect())).cast("array<string>")
+    up_to = monthly.select(F.explode(F.filter(months, lambda m: m <= F.col("month"))).alias("from_month"), "month", "callers")
+    span = Window.partitionBy("from_month").orderBy("month")
+    spans = up_to.select(
+        "from_month", "month", "callers", F.first("callers").over(span).alias("first"),
+        F.theta_union_agg("callers", lg_k).over(span).alias("all"))
+    return spans.select(
+        "from_month", F.col("month").alias("to_month"), F.theta_sketch_estimate("all").cast("double").alias("callers_est"),
+        F.theta_sketch_estimate(F.theta_intersection("first", "callers")).cast("double").alias("returning_est"))

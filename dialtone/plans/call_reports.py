@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dialtone.operators import calls as C
 from dialtone.operators import load
 from dialtone.operators import reports as R
+from dialtone.operators import timing
+from dialtone.operators.decode import accepted_messages
 from dialtone.sources.exports import export_lines, tuple_line
 from dialtone.sources.tables import read_messages
 from dialtone.sources.workspace import fresh_dir, materialize
@@ -429,3 +431,38 @@ def simultaneous_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most calls in progress at once on each day, to size the network's lines."""
     return load.daily_peak_load(C.latest_calls(read_messages(spark, data_dir)))
+
+
+RETURNED_CALLS_SQL = CALLS_SQL + """
+, c AS (SELECT caller, callee, call_ts FROM calls WHERE call_ts IS NOT NULL AND caller <> callee),
+back AS (
+  SELECT a.caller, a.callee, a.call_ts, min(b.call_ts) AS answer FROM c a
+  LEFT JOIN c b ON b.caller = a.callee AND b.callee = a.caller AND b.call_ts > a.call_ts AND b.call_ts <= a.call_ts + INTERVAL 24 HOUR
+  GROUP BY 1, 2, 3)
+SELECT callee AS tel, count(*) AS received, count(answer) AS returned, avg(epoch(answer) - epoch(call_ts)) AS avg_delay_s
+FROM back GROUP BY callee
+"""
+
+USAGE_LIMIT_ALERTS_SQL = CALLS_SQL + r"""
+, spoken AS (
+  SELECT *, CASE WHEN regexp_matches(duration, '^\s*[+-]?[0-9]+\s*$')
+    THEN coalesce(TRY_CAST(regexp_replace(duration, '\s', '', 'g') AS INTEGER), 0) ELSE 0 END AS s FROM acc),
+changes AS (
+  SELECT caller, substr(calltime, 1, 6) AS month, publish_ts, seq,
+    s - coalesce(lag(s) OVER (PARTITION BY caller, callee, calltime ORDER BY publish_ts, seq), 0) AS added FROM spoken),
+level AS (SELECT *, sum(added) OVER (PARTITION BY caller, month ORDER BY publish_ts, seq) AS total FROM changes)
+SELECT caller, month, arg_min(publish_ts, (publish_ts, seq)) FILTER (total >= 18000) AS reached_at,
+  CAST(arg_min(total, (publish_ts, seq)) FILTER (total >= 18000) AS BIGINT) AS reached_s,
+  CAST(arg_max(total, (publish_ts, seq)) AS BIGINT) AS final_s
+FROM level GROUP BY caller, month HAVING max(total) >= 18000
+"""
+
+
+def returned_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the calls it receives each number returns within a day, and how soon."""
+    return timing.returned_calls(C.call_keys(read_messages(spark, data_dir)))
+
+
+def usage_limit_alerts(spark: SparkSession, data_dir: str, limit: int = 18_000) -> DataFrame:
+    """When each caller's talk time in a month first reached the limit, as it was known at that moment."""
+    return timing.talk_time_limits(accepted_messages(read_messages(spark, data_dir), keep=("publish_ts",)), limit)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtone.functions.values import call_timestamp, is_month_key
 from dialtone.operators import calls as C
 from dialtone.operators import graph as G
 from dialtone.operators import reports as R
 from dialtone.operators.number_changes import number_changes
 from dialtone.plans.call_reports import CALLS_SQL
-from dialtone.sources.tables import read_messages
+from dialtone.sources.tables import read_messages, read_requests
 from dialtone.sources.workspace import materialize
 
 _EDGES_SQL = """
@@ -77,3 +78,21 @@ def call_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_change_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of an old and a new number that seem to belong to one subscriber."""
     return number_changes(C.call_keys(read_messages(spark, data_dir)))
+
+
+def call_graph_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep inside the tightly knit core of the call graph each number lies."""
+    return G.core_numbers(G.undirected_edges(C.call_keys(read_messages(spark, data_dir))))
+
+
+def news_spread_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who could have heard the news from the subscribers of the lookup requests, and when at the earliest.
+
+    Each subscriber knows it from the first day of the earliest month asked for.
+    """
+    month = F.substring("start_time", 1, 6)
+    start = call_timestamp(F.concat(month, F.lit("01000000")))
+    sources = read_requests(spark, data_dir).where(is_month_key("start_time") & F.col("tel").isNotNull()).groupBy("tel").agg(
+        F.min(start).alias("known_from"))
+    calls = C.call_keys(read_messages(spark, data_dir)).select("caller", "callee", call_timestamp("calltime").alias("call_ts"))
+    return G.news_times(calls, sources)

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dialtone.operators import calls as C
 from dialtone.operators import report_table as RT
 from dialtone.operators import reports as R
+from dialtone.operators.decode import accepted_messages
 from dialtone.plans.call_reports import CALLS_SQL
 from dialtone.sources.report_sink import CatalogReportTable
 from dialtone.sources.tables import read_messages, read_report_table
+from dialtone.sources.workspace import materialize
 
 _NEW_SQL = CALLS_SQL + """
 , new AS (SELECT caller, month, count(*) AS sum_count FROM calls GROUP BY caller, month)
@@ -85,3 +87,19 @@ def monthly_report_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _staged_table(spark, data_dir)
     table.append(_fresh_report(spark, data_dir))
     return table.read()
+
+
+REPORT_TABLE_REPAIR_SQL = CALLS_SQL + r"""
+, known AS (SELECT DISTINCT caller AS tel FROM acc),
+damaged AS (SELECT regexp_replace(tel, '^\+?0*', '') AS cut, min(tel) AS tel FROM known GROUP BY 1 HAVING count(*) = 1),
+fixed AS (
+  SELECT coalesce(d.tel, t.caller) AS caller, month, sum_count, d.tel IS NOT NULL AS restored FROM tb_month_tel t
+  LEFT JOIN (SELECT * FROM damaged WHERE cut NOT IN (SELECT tel FROM known)) d ON d.cut = t.caller)
+SELECT caller, month, max(sum_count) AS sum_count, count(*) AS table_rows, bool_or(restored) AS restored FROM fixed GROUP BY 1, 2
+"""
+
+
+def report_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report table with damaged callers restored and repeated rows merged, written beside the old one."""
+    callers = accepted_messages(read_messages(spark, data_dir)).select("caller").distinct()
+    return materialize(spark, RT.repaired(read_report_table(spark, data_dir), callers), "report_table/repaired")
