@@ -243,12 +243,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.col("x.g").alias("ga"), F.col("y.g").alias("gb"), F.col("x.n").alias("n"), F.col("y.n").alias("m")).distinct()
 
     # Whichever prefix ends first in the global order, the sets agree in their common prefix shingles and at most in
-    # what lies behind that prefix.  An id with several texts has no single prefix and is not filtered.
+    # what lies behind that prefix.  All shingles that such a pair has in common are open, so only these are compared.
+    # An id with several texts has no single prefix and is not filtered.
     pairs = materialize(spark, pairs, "near_duplicates/close")
     close = pairs.select(F.explode(F.array("ga", "gb")).alias("g")).distinct()
-    close = _sendable(members.where("doc_id = g").join(close, "g", "left_semi").select("digest", "g", "last"))
-    single = sets.select("digest", "doc_id", "prefix").join(close, "digest").where("doc_id = g").dropDuplicates(["g", "digest"]).groupBy("g").agg(
-        F.count(F.lit(1)).alias("texts"), F.first("prefix").alias("prefix"), F.first("last").alias("last")).where("texts = 1")
+    single = members.where("doc_id = g").groupBy("g").agg(F.count(F.lit(1)).alias("texts"), F.first("last").alias("last")).where("texts = 1")
+    single = open_groups.join(close, "g", "left_semi").groupBy("g").agg(F.collect_list("shingle").alias("prefix")).join(single, "g")
+    single = materialize(spark, single, "near_duplicates/prefixes")
     pairs = pairs.join(single.select(F.col("g").alias("ga"), F.col("prefix").alias("pa"), F.col("last").alias("la")), "ga", "left").join(
         single.select(F.col("g").alias("gb"), F.col("prefix").alias("pb"), F.col("last").alias("lb")), "gb", "left")
     behind = F.ceil(4 * F.when(F.col("la") <= F.col("lb"), F.col("n")).otherwise(F.col("m")) / 5) - 1
