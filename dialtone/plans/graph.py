@@ -9,6 +9,7 @@ from dialtone.functions.values import call_timestamp, is_month_key
 from dialtone.operators import calls as C
 from dialtone.operators import graph as G
 from dialtone.operators import reports as R
+from dialtone.operators import schedules
 from dialtone.operators.number_changes import number_changes
 from dialtone.plans.call_reports import CALLS_SQL
 from dialtone.sources.tables import read_messages, read_requests
@@ -80,6 +81,11 @@ def number_change_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_changes(C.call_keys(read_messages(spark, data_dir)))
 
 
+def scheduled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of numbers that call on a fixed schedule, with its period."""
+    return schedules.scheduled_pairs(C.call_keys(read_messages(spark, data_dir)))
+
+
 def call_graph_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep inside the tightly knit core of the call graph each number lies."""
     return G.core_numbers(G.undirected_edges(C.call_keys(read_messages(spark, data_dir))))

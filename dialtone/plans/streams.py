@@ -135,6 +135,25 @@ def stream_publish_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame
     return N.latest_reports(spark, root)
 
 
+#: A call enters the first report after the day it became known, once its month is over.
+STREAM_MONTH_CLOSE_REPORTS_SQL = CALLS_SQL + r"""
+, known AS (
+  SELECT substr(calltime, 1, 6) AS month, caller, callee, calltime, CAST(timezone('UTC', min(publish_ts)) AS DATE) AS day
+  FROM acc WHERE regexp_matches(substr(calltime, 1, 6), '^[0-9]{4}(0[1-9]|1[0-2])$') GROUP BY caller, callee, calltime),
+entry AS (
+  SELECT month, caller, greatest(day + 1, CAST(strptime(month || '01', '%Y%m%d') + INTERVAL 1 MONTH AS DATE)) AS reported_on, count(*) AS n
+  FROM known GROUP BY 1, 2, 3)
+SELECT month, caller, reported_on, CAST(sum(n) OVER (PARTITION BY month, caller ORDER BY reported_on) AS BIGINT) AS sum_count FROM entry
+"""
+
+
+def stream_month_close_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each caller's calls when a month closes, and again whenever late calls change a closed month."""
+    root = fresh_dir(spark, "stream_months")
+    _run(N.report_months(_source(spark, data_dir), root, f"{root}/checkpoint", DRAIN))
+    return N.month_reports(spark, root)
+
+
 def stream_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted calls published more than a day after they took place."""
     root = fresh_dir(spark, "late_calls")

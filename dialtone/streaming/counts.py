@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
-from dialtone.functions.values import month_of
+from dialtone.functions.values import is_month_key, month_of
 from dialtone.operators.calls import CALL_KEY
 from dialtone.sources.workspace import newest_snapshot, read_parquet_or_empty
 from dialtone.streaming.jobs import accepted_calls, rejected, start_query, write_batch_partition
@@ -177,3 +178,59 @@ def latest_reports(spark: SparkSession, root: str) -> DataFrame:
     """The last report of every window: ``window_start, messages, bytes``."""
     both = read_parquet_or_empty(spark, f"{root}/reports", REPORTS).unionByName(read_parquet_or_empty(spark, f"{root}/open", REPORTS))
     return both.groupBy("window_start").agg(F.max(F.struct("batch_id", "messages", "bytes")).alias("r")).select("window_start", "r.messages", "r.bytes")
+
+
+#: When each call became known, and how many calls each daily report adds to a caller's month.
+KNOWN_SINCE = key_schema(*(T.StructField(c, T.StringType()) for c in CALL_KEY), T.StructField("publish_ts", T.TimestampType()))
+ENTRIES = T.StructType([T.StructField("month", T.StringType()), T.StructField("caller", T.StringType()),
+                        T.StructField("reported_on", T.DateType()), T.StructField("calls", T.LongType())])
+
+
+def _first_report(published: Column, month: Column) -> Column:
+    """The day whose report, made at 00:00 UTC, is the first after the day of publication and after the month."""
+    next_day = F.date_from_unix_date((F.floor(F.unix_seconds(published) / 86_400) + 1).cast("int"))
+    first = F.make_date(F.substring(month, 1, 4).cast("int"), F.substring(month, 5, 2).cast("int"), F.lit(1))
+    return F.greatest(next_day, F.add_months(first, 1))
+
+
+def report_months(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the daily reports on closed months: what :func:`month_reports` reads.
+
+    A call counts from its earliest message on.  Where messages come out of
+    order and an earlier one arrives later, the call moves from the report it
+    had entered to the earlier one.  No call is too late, and the stream itself
+    keeps no state.
+    """
+    calls = accepted_calls(messages).where(is_month_key("calltime")).select(*CALL_KEY, "publish_ts")
+    keys = list(CALL_KEY)
+
+    def enter(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64(F.substring("calltime", 1, 8)), F.lit(BUCKETS)).cast("int")
+        rows = batch.groupBy(*keys).agg(F.min("publish_ts").alias("publish_ts")).withColumn("bucket", bucket).persist()
+        try:
+            # At most as many numbers as there are buckets.
+            touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
+            known = _logged(spark, f"{root}/known", KNOWN_SINCE, batch_id).where(F.col("bucket").isin(touched)).groupBy(*keys).agg(
+                F.min("publish_ts").alias("before"))
+            earlier = rows.join(known, keys, "left").where("before IS NULL OR publish_ts < before")
+            earlier.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition("bucket").write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy("batch_id", "bucket").parquet(f"{root}/known")
+        finally:
+            rows.unpersist()
+        written = read_parquet_or_empty(spark, f"{root}/known", T.StructType([*earlier.schema.fields, _BATCH])).where(F.col("batch_id") == batch_id)
+        month = month_of("calltime")
+        moves = F.array(F.struct(_first_report(F.col("publish_ts"), month).alias("reported_on"), F.lit(1).alias("n")),
+                        F.struct(_first_report(F.col("before"), month).alias("reported_on"), F.lit(-1).alias("n")))
+        entries = written.select(month.alias("month"), "caller", F.inline(F.when(F.col("before").isNull(), F.slice(moves, 1, 1)).otherwise(moves)))
+        write_batch_partition(entries.groupBy("month", "caller", "reported_on").agg(F.sum("n").alias("calls")), f"{root}/entries", batch_id)
+
+    return start_query(calls, checkpoint, trigger, batch_fn=enter)
+
+
+def month_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every report on a caller's closed month that differs from the one before: ``month, caller, reported_on, sum_count``."""
+    entries = sums(spark, f"{root}/entries", ENTRIES).where("calls != 0")
+    # One row for each day on which late calls came in, not for each call.
+    so_far = Window.partitionBy("month", "caller").orderBy("reported_on")
+    return entries.select("month", "caller", "reported_on", F.sum("calls").over(so_far).alias("sum_count"))

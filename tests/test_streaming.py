@@ -110,6 +110,31 @@ def test_windows_are_reported_when_they_close_when_they_change_and_at_the_end(sp
     assert latest == {(0, 3, 7), (10, 1, 1), (30, 1, 1)}
 
 
+def test_closed_months_are_reported_again_when_late_calls_come_in(spark, tmp_out):
+    landing, root = f"{tmp_out}/landing", f"{tmp_out}/months"
+
+    def publish(name, rows):
+        """Made-up calls by caller, call time and day of publication."""
+        value = '{"call1":"%s","call2":"z","calltime":"%s","duration":"1"}'
+        spark.createDataFrame([(k, 0, k, dt.datetime.fromisoformat(day), value % (a, t)) for k, (a, t, day) in enumerate(rows)], MESSAGES).coalesce(
+            1).write.parquet(f"{landing}/{name}")
+        N.report_months(_stream(spark, landing), root, f"{root}/ck", DRAIN).awaitTermination()
+        return sorted((r.caller, r.month, r.reported_on.isoformat(), r.sum_count) for r in N.month_reports(spark, root).collect())
+
+    first = publish("a", [("a", "20180510120000", "2018-05-10"), ("a", "20180531235900", "2018-05-31T23:59:59"), ("a", "20181310", "2018-05-10"),
+                          ("b", "20180511120000", "2018-06-20")])
+    assert first == [("a", "201805", "2018-06-01", 2), ("b", "201805", "2018-06-21", 1)]
+    # A replay adds nothing; a call that comes in a year late is reported then.
+    second = publish("b", [("a", "20180510120000", "2018-08-01"), ("a", "20180512000000", "2019-06-01")])
+    assert second == [first[0], ("a", "201805", "2019-06-02", 3), first[1]]
+    # An earlier message that comes last moves its call to the earlier report, also after the batches were merged.
+    N.merge_batches(spark, f"{root}/known", N.KNOWN_SINCE)
+    N.merge_batches(spark, f"{root}/entries", N.ENTRIES)
+    third = publish("c", [("b", "20180511120000", "2018-06-03"), ("a", "20180510120000", "2018-05-11")])
+    assert third == [*second[:2], ("b", "201805", "2018-06-04", 1)]
+    assert not os.path.isdir(f"{root}/ck/state")
+
+
 def test_late_calls_side_report(spark, tmp_out):
     # Made-up message published more than a year after the call.
     lines = [(1, '{"call1":"a","call2":"b","calltime":"20170101000000","duration":"1"}'),
