@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Bytes of text worked on at once.
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
 #: A token of the vocabulary that separates words tokenized in one call.
 _BREAK = "<|startoftext|>"
 #: ASCII symbols but the apostrophe, as "it's" has tokens of its own.
