@@ -49,9 +49,19 @@ def _enclosed(value: Column) -> Column:
     return F.concat(F.lit('{"m":['), value, F.lit('],"end":1}'))
 
 
-def _only_element(parsed: Column) -> Column:
+def _closes_no_list(value: Column) -> Column:
+    """Whether the value is JSON outside a list too.
+
+    Text that closes the list it is put in, and opens another, is not.  Only values with a closing bracket are parsed for it.
+    """
+    outside = F.from_json(F.concat(F.lit('{"m":'), value, F.lit(',"end":1}')), "end int", _JSON_OPTIONS)
+    return ~F.contains(value, F.lit("]")) | F.coalesce(outside["end"] == 1, F.lit(False))
+
+
+def _only_element(parsed: Column, value: Column) -> Column:
     # A lambda variable, so that the parse is written, and run, once.
-    return F.element_at(F.transform(F.array(parsed), lambda p: F.when((p["end"] == 1) & (F.size(p["m"]) == 1), p["m"][0])), 1)
+    return F.element_at(F.transform(F.array(parsed), lambda p: F.when(
+        (p["end"] == 1) & (F.size(p["m"]) == 1) & _closes_no_list(value), p["m"][0])), 1)
 
 
 def parse_wire(value: Column | str) -> Column:
@@ -62,7 +72,7 @@ def parse_wire(value: Column | str) -> Column:
     ``"x"``).
     """
     quoted = F.regexp_replace(col_(value), _BARE_NUMBER, '$1"$2"')
-    return _only_element(F.from_json(_enclosed(quoted), f"m array<struct<{_WIRE_STRUCT}>>, end int", _JSON_OPTIONS))
+    return _only_element(F.from_json(_enclosed(quoted), f"m array<struct<{_WIRE_STRUCT}>>, end int", _JSON_OPTIONS), col_(value))
 
 
 def reject_reason(parsed: Column) -> Column:
@@ -81,4 +91,4 @@ def reject_reason(parsed: Column) -> Column:
 def json_members(value: Column | str) -> Column:
     """Top-level members of a JSON object as ``map<string, variant>``, NULL when not an object."""
     parsed = F.from_json(_enclosed(col_(value)), "m array<map<string,variant>>, end int", _JSON_OPTIONS)
-    return _only_element(parsed)
+    return _only_element(parsed, col_(value))

@@ -26,6 +26,8 @@ CALL = '{"call1":"1","call2":"2","calltime":"20180101000000","duration":"0001"}'
     (CALL + "}", "malformed"), (f"{CALL},{CALL}", "malformed"), (CALL + ',"x":1', "malformed"), (None, "malformed"), ("", "malformed"), ("null", "malformed"),
     ("[]", "malformed"), ('"x"', "malformed"), (f"[{CALL}]", "malformed"), (CALL[:-1], "malformed"), ("{}", "missing_field"),
     (CALL.replace('"0001"', "null"), "missing_field"), (CALL.replace("20180101000000", "20181"), "short_calltime"), (CALL.replace('"0001"', "007"), "malformed"),
+    # Made-up text that closes a list around it and opens another, and a call with lists of its own.
+    (CALL + '],"z":[1', "malformed"), (CALL + '],"z":[{}', "malformed"), (CALL[:-1] + ',"x":[[1],{"y":[2]}]}', None),
 ])
 def test_only_a_whole_json_object_with_all_fields_is_a_call(spark, value, want):
     parsed = spark.createDataFrame([(value,)], "value string").select(F.explode(F.array(parse_wire("value"))).alias("w"))
