@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from dialtone.functions.values import salt_bucket
 from dialtone.operators import calls as C
 from dialtone.operators import contacts as K
 from dialtone.operators import lookup as L
@@ -94,3 +97,29 @@ def test_upsert_on_top_of_an_existing_table(spark):
     merged = C.upsert_calls(C.accepted_messages(later), existing=first)
     whole = C.latest_calls(messages_df(spark))
     assert sorted(merged.collect()) == sorted(whole.collect())
+
+
+def _busy_number(spark):
+    """One number with 40 calls in a month and 1,000 requests for them."""
+    calls = spark.range(40).selectExpr("'1' AS caller", "'1' AS callee", "concat('201801010000', lpad(id, 2, '0')) AS calltime", "1 AS duration_s", "'201801' AS month")
+    requests = spark.range(1000).selectExpr("id AS request_id", "'1' AS tel", "'201801' AS start_time", "'201801' AS end_time")
+    return calls, requests
+
+
+def _largest_share(spark, found):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        sizes = [r["count"] for r in found().groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 40_000
+    return max(sizes) / sum(sizes)
+
+
+def test_a_busy_number_is_looked_up_by_several_tasks(spark):
+    calls, requests = _busy_number(spark)
+    assert _largest_share(spark, lambda: L.calls_lookup(requests, calls)) < 0.6
