@@ -123,3 +123,9 @@ def _largest_share(spark, found):
 def test_a_busy_number_is_looked_up_by_several_tasks(spark):
     calls, requests = _busy_number(spark)
     assert _largest_share(spark, lambda: L.calls_lookup(requests, calls)) < 0.6
+
+
+def test_received_calls_of_a_busy_number_are_looked_up_by_several_tasks(spark):
+    calls, requests = _busy_number(spark)
+    index = calls.withColumn("salt", salt_bucket("callee", "month"))
+    assert _largest_share(spark, lambda: L.received_lookup(index, requests)) < 0.6
