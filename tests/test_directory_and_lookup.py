@@ -129,3 +129,9 @@ def test_received_calls_of_a_busy_number_are_looked_up_by_several_tasks(spark):
     calls, requests = _busy_number(spark)
     index = calls.withColumn("salt", salt_bucket("callee", "month"))
     assert _largest_share(spark, lambda: L.received_lookup(index, requests)) < 0.6
+
+
+def test_salted_calls_of_a_busy_number_are_looked_up_by_several_tasks(spark):
+    calls, requests = _busy_number(spark)
+    salted = calls.withColumn("salt", salt_bucket("caller", "month"))
+    assert _largest_share(spark, lambda: L.calls_lookup_salted(salted, requests)) < 0.6
