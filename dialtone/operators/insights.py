@@ -25,15 +25,16 @@ def caller_features(calls: DataFrame) -> DataFrame:
     """
     hour = F.hour(call_timestamp("calltime"))
     night = (hour >= NIGHT_HOURS[0]) | (hour < NIGHT_HOURS[1])
-    per_pair = calls.groupBy("caller", "callee").agg(
+    # Written once, since both partners and months are counted from it.
+    per_month = materialize(calls.sparkSession, calls.groupBy("caller", "callee", month_of("calltime").alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("duration_s")).alias("dur"),
         F.count("duration_s").alias("timed"),
         F.sum(night.cast("int")).alias("night"),
         F.sum((F.col("duration_s") < SHORT_CALL_S).cast("int")).alias("short"),
-    )
-    per_month = calls.groupBy("caller", month_of("calltime").alias("month")).agg(F.count(F.lit(1)).alias("n"))
-    months = per_month.groupBy("caller").agg(F.count(F.lit(1)).alias("months"))
+    ), "behaviour/months")
+    per_pair = per_month.groupBy("caller", "callee").agg(*[F.sum(c).alias(c) for c in ("n", "dur", "timed", "night", "short")])
+    months = per_month.select("caller", "month").distinct().groupBy("caller").agg(F.count(F.lit(1)).alias("months"))
     feats = per_pair.groupBy("caller").agg(
         F.sum("n").alias("calls"),
         F.count(F.lit(1)).alias("partners"),
@@ -64,7 +65,8 @@ def behavior_clusters(calls: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = caller_features(calls)
+    # The scaler and every round of k-means read the features again.
+    feats = materialize(calls.sparkSession, caller_features(calls), "behaviour/features")
     model_in = feats.select(
         "*",
         F.log1p("calls_per_month").alias("_v"),

@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from dialtone.functions.wire import parse_wire
+from dialtone.operators import calls as C
+from dialtone.operators import insights as I
+from tests.fixtures import messages_df
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_segments_are_predicted_from_stored_features(spark):
+    found = I.behavior_clusters(C.latest_calls(messages_df(spark)), k=2)
+    assert "Aggregate" not in _plan(found)
 
 
 def test_plain_messages_parse_as_any_other_json(spark):
