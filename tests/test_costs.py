@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dialtone.functions.wire import parse_wire
 from dialtone.operators import calls as C
+from dialtone.operators import graph as G
 from dialtone.operators import insights as I
 from tests.fixtures import messages_df
 
@@ -19,6 +20,15 @@ def test_segments_are_predicted_from_stored_features(spark):
     assert "Aggregate" not in _plan(found)
 
 
+def test_pagerank_rounds_broadcast_no_ranks(spark, monkeypatch):
+    plans, write = [], G.materialize
+    monkeypatch.setattr(G, "materialize", lambda s, df, purpose: plans.append(_plan(df)) or write(s, df, purpose))
+    pairs = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1)], "caller string, callee string, call_count long")
+    G.pagerank(spark, G.nodes_of(pairs), pairs)
+    rounds = [p for p in plans if "inflow" in p]
+    assert rounds and not any("BroadcastHashJoin" in p for p in rounds)
+
+
 def test_plain_messages_parse_as_any_other_json(spark):
     # Made-up messages; the second column holds the same message with a space, which the producer never writes.
     plain = ['{"call1":"%s","call2":"b","calltime":"201801","duration":""}' % v for v in ("a", "", " ", "é全", "a]b", "},{", "\\u0041", '\\"', "a\tb", "a\nb")]
