@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from dialtone.functions.values import call_timestamp, epoch_seconds_utc
 from dialtone.functions.wire import parse_wire
 from dialtone.operators import calls as C
 from dialtone.operators import graph as G
@@ -29,6 +30,13 @@ def test_pagerank_rounds_broadcast_no_ranks(spark, monkeypatch):
     assert rounds and not any("BroadcastHashJoin" in p for p in rounds)
 
 
+def test_seconds_of_a_call_time_are_read_once(spark):
+    df = spark.createDataFrame([("19691231235959",), ("20180101000001",), ("20180230000000",)], "t string")
+    at = df.select(epoch_seconds_utc(call_timestamp("t")).alias("at"))
+    assert [r["at"] for r in at.collect()] == [-1, 1514764801, None]
+    assert at._jdf.queryExecution().optimizedPlan().toString().count("make_timestamp") <= 1
+
+
 def test_plain_messages_parse_as_any_other_json(spark):
     # Made-up messages; the second column holds the same message with a space, which the producer never writes.
     plain = ['{"call1":"%s","call2":"b","calltime":"201801","duration":""}' % v for v in ("a", "", " ", "é全", "a]b", "},{", "\\u0041", '\\"', "a\tb", "a\nb")]
