@@ -41,6 +41,20 @@ TRIANGLE_COUNTS_SQL = CALLS_SQL + _EDGES_SQL + """
 SELECT t.tel, (SELECT count(*) FROM credit c WHERE c.tel = t.tel) AS triangles FROM touched t
 """
 
+SCHEDULED_PAIRS_SQL = CALLS_SQL + """
+, t AS (SELECT DISTINCT caller, callee, epoch(try_strptime(calltime, '%Y%m%d%H%M%S')) AS at FROM calls
+        WHERE regexp_matches(calltime, '^[0-9]{14}$') AND try_strptime(calltime, '%Y%m%d%H%M%S') IS NOT NULL),
+g AS (SELECT caller, callee, at - lag(at) OVER (PARTITION BY caller, callee ORDER BY at) AS gap FROM t),
+p AS (SELECT caller, callee, count(*) AS gaps, quantile_cont(gap, 0.5) AS period, avg(gap) AS mean FROM g WHERE gap IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT caller, callee, gaps, period, mean, count(*) FILTER (abs(gap - period) <= 0.05 * period) AS regular
+      FROM p JOIN g USING (caller, callee) WHERE gap IS NOT NULL GROUP BY ALL),
+e AS (SELECT *, regular / gaps AS share, exp(-0.95 * period / mean) - exp(-1.05 * period / mean) AS expected FROM k),
+c AS (SELECT *, ln(gaps) + CASE WHEN share > expected THEN -gaps * (share * ln(share / expected)
+        + CASE WHEN regular < gaps THEN (1 - share) * ln((1 - share) / (1 - expected)) ELSE 0 END) ELSE 0 END AS chance FROM e)
+SELECT caller, callee, gaps + 1 AS calls, period AS period_s, share AS regular_share, chance / ln(10) AS log10_chance FROM c
+WHERE 2 * regular >= gaps AND chance + ln((SELECT greatest(count(*), 1) FROM p)) < ln(0.01)
+"""
+
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per directed pair, written once so that the message log is parsed once however often they are read."""
