@@ -179,7 +179,12 @@ def pack(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> DataFrame:
     found = tokenized_pieces(docs, tokenizer, with_ids).withColumn("_row", F.monotonically_increasing_id())
     with few_at_once(docs.sparkSession, DOCUMENTS_AT_ONCE):
         found = materialize(docs.sparkSession, found, "packing/pieces")
-    return place(found)
+    if not with_ids:
+        return place(found)
+    # The ids are most of the data and are joined at the end, so that they are not sorted with every step.
+    placed = place(found.drop("ids").withColumn("_piece", F.col("_row")))
+    return placed.join(found.select(F.col("_row").alias("_piece"), "ids"), "_piece").select(
+        *[c for c in found.columns if c != "_row"], "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

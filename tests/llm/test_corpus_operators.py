@@ -219,3 +219,10 @@ def test_texts_of_no_clear_language_leave_the_pipeline(spark):
     rows = [(1, english, "en"), (2, german, "de"), (3, "the hill", None), (4, "und niemand", None), (5, "\u6f22\u5b57", None), (6, "12", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2, 3, 4]
+
+
+def test_ids_are_not_sorted_with_the_places(spark, monkeypatch):
+    seen, place = [], packing.place
+    monkeypatch.setattr(packing, "place", lambda found: seen.append(found.columns) or place(found))
+    packed = packing.pack(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), TOKENIZER)
+    assert "ids" not in seen[0] and all(len(r.ids) == 4 * r.length for r in packed.collect())
