@@ -42,9 +42,9 @@ SELECT t.tel, (SELECT count(*) FROM credit c WHERE c.tel = t.tel) AS triangles F
 """
 
 SCHEDULED_PAIRS_SQL = CALLS_SQL + """
-, t AS (SELECT DISTINCT caller, callee, epoch(try_strptime(calltime, '%Y%m%d%H%M%S')) AS at FROM calls
+, t AS (SELECT DISTINCT caller, callee, epoch(try_strptime(calltime, '%Y%m%d%H%M%S')) AS sec FROM calls
         WHERE regexp_matches(calltime, '^[0-9]{14}$') AND try_strptime(calltime, '%Y%m%d%H%M%S') IS NOT NULL),
-g AS (SELECT caller, callee, at - lag(at) OVER (PARTITION BY caller, callee ORDER BY at) AS gap FROM t),
+g AS (SELECT caller, callee, sec - lag(sec) OVER (PARTITION BY caller, callee ORDER BY sec) AS gap FROM t),
 p AS (SELECT caller, callee, count(*) AS gaps, quantile_cont(gap, 0.5) AS period, avg(gap) AS mean FROM g WHERE gap IS NOT NULL GROUP BY 1, 2),
 k AS (SELECT caller, callee, gaps, period, mean, count(*) FILTER (abs(gap - period) <= 0.05 * period) AS regular
       FROM p JOIN g USING (caller, callee) WHERE gap IS NOT NULL GROUP BY ALL),
