@@ -127,39 +127,51 @@ def pagerank(spark: SparkSession, nodes: DataFrame, pairs: DataFrame, damping: f
     return ranks.select("tel", "rank")
 
 
+def _short_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges between short ids, and the numbers these stand for: ``a, b, da, db`` and ``id, tel, partners``.
+
+    Ids follow the order of the numbers, so the smallest id is the smallest
+    number.  ``da`` and ``db`` count the partners of both ends; other columns of
+    ``edges`` are kept.  Lists of ids take a fraction of the room of lists of numbers.
+    """
+    spark = edges.sparkSession
+    edges = materialize(spark, edges, "ids/edges")
+    partners = edges.select(F.explode(F.array("a", "b")).alias("tel")).groupBy("tel").agg(F.count(F.lit(1)).alias("partners"))
+    numbers = materialize(spark, partners.orderBy("tel").select(F.monotonically_increasing_id().alias("id"), "tel", "partners"), "ids/numbers")
+    of_a = numbers.select(F.col("tel").alias("a"), F.col("id").alias("ia"), F.col("partners").alias("da"))
+    of_b = numbers.select(F.col("tel").alias("b"), F.col("id").alias("ib"), F.col("partners").alias("db"))
+    short = edges.join(of_a, "a").join(of_b, "b").drop("a", "b").withColumnsRenamed({"ia": "a", "ib": "b"})
+    return materialize(spark, short, "ids/short"), numbers
+
+
 def closed_edges(edges: DataFrame) -> DataFrame:
     """Edges with the contacts that close triangles over them: ``u, v, ws``, each triangle once.
 
-    Every edge points from the number with fewer partners to the one with more,
-    so no list of outgoing partners grows beyond the square root of twice the
-    number of edges.  Intersecting two lists replaces enumerating neighbour pairs.
+    ``edges`` are those of :func:`_short_ids`.  Every edge points from the number
+    with fewer partners to the one with more, so no list of outgoing partners
+    grows beyond the square root of twice the number of edges.  Intersecting two
+    lists replaces enumerating neighbour pairs.  The list that travels with an
+    edge is that of the number with more partners, as fewer of them lie ahead of it.
     """
-    spark = edges.sparkSession
-    edges = materialize(spark, edges, "triangles/edges")
-    degree = edges.select(F.explode(F.array("a", "b")).alias("tel")).groupBy("tel").agg(F.count(F.lit(1)).alias("deg"))
-    da = degree.select(F.col("tel").alias("a"), F.col("deg").alias("da"))
-    db = degree.select(F.col("tel").alias("b"), F.col("deg").alias("db"))
     a_first = F.struct("da", "a") < F.struct(F.col("db").alias("da"), F.col("b").alias("a"))
-    oriented = edges.join(da, "a").join(db, "b").select(
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
-    )
-    oriented = materialize(spark, oriented, "triangles/oriented")
-    out_lists = materialize(spark, oriented.groupBy("u").agg(F.collect_list("v").alias("nbrs")), "triangles/lists")
-    with_u = oriented.join(out_lists.select("u", F.col("nbrs").alias("nu")), "u")
-    with_v = with_u.join(out_lists.select(F.col("u").alias("v"), F.col("nbrs").alias("nv")), "v")
-    closed = with_v.select("u", "v", F.array_intersect("nu", "nv").alias("ws")).where(F.size("ws") > 0)
-    return materialize(spark, closed, "triangles/closed")
+    oriented = edges.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
+                            F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
+    lists = materialize(edges.sparkSession, oriented.groupBy("u").agg(F.collect_list("v").alias("nbrs")), "triangles/lists")
+    # Joined by hash: sorting would write the edges with their lists to disk once more.
+    with_v = oriented.join(lists.select(F.col("u").alias("v"), F.col("nbrs").alias("nv")).hint("shuffle_hash"), "v")
+    with_u = with_v.join(lists.select("u", F.col("nbrs").alias("nu")).hint("shuffle_hash"), "u")
+    return with_u.select("u", "v", F.array_intersect("nu", "nv").alias("ws")).where(F.size("ws") > 0)
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """Closed triangles each number belongs to: ``tel, triangles`` for every number with an edge."""
+    edges, numbers = _short_ids(edges)
     found = F.size("ws").cast("bigint")
     credits = F.concat(
-        F.array(F.struct(F.col("u").alias("tel"), found.alias("t")), F.struct(F.col("v").alias("tel"), found.alias("t"))),
-        F.transform("ws", lambda w: F.struct(w.alias("tel"), F.lit(1).cast("bigint").alias("t"))))
-    none = edges.select(F.explode(F.array("a", "b")).alias("tel"), F.lit(0).cast("bigint").alias("t"))
-    return closed_edges(edges).select(F.inline(credits)).unionAll(none).groupBy("tel").agg(F.sum("t").alias("triangles"))
+        F.array(F.struct(F.col("u").alias("id"), found.alias("t")), F.struct(F.col("v").alias("id"), found.alias("t"))),
+        F.transform("ws", lambda w: F.struct(w.alias("id"), F.lit(1).cast("bigint").alias("t"))))
+    counts = closed_edges(edges).select(F.inline(credits)).groupBy("id").agg(F.sum("t").alias("triangles"))
+    return numbers.join(counts, "id", "left").select("tel", F.coalesce("triangles", F.lit(0).cast("bigint")).alias("triangles"))
 
 
 def communities(spark: SparkSession, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -172,8 +184,8 @@ def communities(spark: SparkSession, nodes: DataFrame, pairs: DataFrame) -> Data
     one pass and the rounds of the component search.
     """
     a, b = F.least("caller", "callee"), F.greatest("caller", "callee")
-    calls = materialize(spark, pairs.where(F.col("caller") != F.col("callee")).groupBy(a.alias("a"), b.alias("b")).agg(
-        F.sum("call_count").alias("calls")), "communities/calls")
+    calls, numbers = _short_ids(pairs.where(F.col("caller") != F.col("callee")).groupBy(a.alias("a"), b.alias("b")).agg(
+        F.sum("call_count").alias("calls")))
 
     def shared(x, y, n):
         return F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), n.cast("bigint").alias("shared"))
@@ -182,14 +194,16 @@ def communities(spark: SparkSession, nodes: DataFrame, pairs: DataFrame) -> Data
     over = F.concat(
         F.array(shared(F.col("u"), F.col("v"), F.size("ws"))), F.transform("ws", lambda w: shared(F.col("u"), w, one)),
         F.transform("ws", lambda w: shared(F.col("v"), w, one)))
-    common = closed_edges(calls.select("a", "b")).select(F.inline(over)).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    common = closed_edges(calls).select(F.inline(over)).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
     ties = calls.join(common, ["a", "b"], "left").select(
         "a", "b", (F.col("calls") * (1 + F.coalesce("shared", F.lit(0)))).alias("tie"))
     choices = ties.select(F.inline(F.array(
-        F.struct(F.col("a").alias("tel"), "tie", F.col("b").alias("other")), F.struct(F.col("b").alias("tel"), "tie", F.col("a").alias("other")))))
-    chosen = choices.groupBy("tel").agg(F.max(F.struct("tie", "other"))["other"].alias("other"))
-    return connected_components(spark, nodes, chosen.select(F.col("tel").alias("a"), F.col("other").alias("b"))).withColumnRenamed(
-        "component", "community")
+        F.struct(F.col("a").alias("id"), "tie", F.col("b").alias("other")), F.struct(F.col("b").alias("id"), "tie", F.col("a").alias("other")))))
+    chosen = choices.groupBy("id").agg(F.max(F.struct("tie", "other"))["other"].alias("other"))
+    found = component_links(spark, chosen.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    named = found.join(numbers.select(F.col("id").alias("node"), "tel"), "node").join(
+        numbers.select(F.col("id").alias("component"), F.col("tel").alias("community")), "component")
+    return nodes.join(named, "tel", "left").select("tel", F.coalesce("community", "tel").alias("community"))
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:

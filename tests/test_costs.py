@@ -43,3 +43,12 @@ def test_plain_messages_parse_as_any_other_json(spark):
     df = spark.createDataFrame([(v, " " + v) for v in plain] + [(v + "\n", " " + v + "\n") for v in plain[:2]], "v string, spaced string")
     rows = df.select(parse_wire("v").alias("p"), parse_wire("spaced").alias("q"), F.col("v")).collect()
     assert all(r.p == r.q for r in rows), [r for r in rows if r.p != r.q]
+
+
+def test_lists_of_contacts_travel_as_short_ids(spark, monkeypatch):
+    lists, write = [], G.materialize
+    monkeypatch.setattr(G, "materialize", lambda s, df, purpose: lists.append(df.schema) or write(s, df, purpose))
+    pairs = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1)], "caller string, callee string, call_count long")
+    assert {r.community for r in G.communities(spark, G.nodes_of(pairs), pairs).collect()} == {"a"}
+    kinds = {f.dataType.elementType.typeName() for schema in lists for f in schema if f.dataType.typeName() == "array"}
+    assert kinds == {"long"}
