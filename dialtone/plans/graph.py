@@ -10,6 +10,7 @@ from dialtone.operators import calls as C
 from dialtone.operators import graph as G
 from dialtone.operators import reports as R
 from dialtone.operators import schedules
+from dialtone.operators.decode import accepted_messages
 from dialtone.operators.number_changes import number_changes
 from dialtone.plans.call_reports import CALLS_SQL
 from dialtone.sources.tables import read_messages, read_requests
@@ -61,6 +62,11 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, R.pair_call_counts(C.call_keys(read_messages(spark, data_dir))), "graph/pairs")
 
 
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different numbers with a call between them; how many calls there were doesn't matter, so they aren't told apart."""
+    return G.undirected_edges(accepted_messages(read_messages(spark, data_dir)))
+
+
 def call_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each number with the smallest number of its connected component (calls in either direction)."""
     pairs = _pairs(spark, data_dir)
@@ -75,8 +81,7 @@ def call_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed triangles of mutual contacts per number."""
-    pairs = _pairs(spark, data_dir)
-    return G.triangle_counts(G.undirected_edges(pairs))
+    return G.triangle_counts(_edges(spark, data_dir))
 
 
 def call_communities(spark: SparkSession, data_dir: str) -> DataFrame:

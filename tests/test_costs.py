@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from dialtone.functions.values import call_timestamp, epoch_seconds_utc
@@ -9,6 +11,7 @@ from dialtone.functions.wire import parse_wire
 from dialtone.operators import calls as C
 from dialtone.operators import graph as G
 from dialtone.operators import insights as I
+from dialtone.plans import graph
 from tests.fixtures import messages_df
 
 
@@ -52,3 +55,12 @@ def test_lists_of_contacts_travel_as_short_ids(spark, monkeypatch):
     assert {r.community for r in G.communities(spark, G.nodes_of(pairs), pairs).collect()} == {"a"}
     kinds = {f.dataType.elementType.typeName() for schema in lists for f in schema if f.dataType.typeName() == "array"}
     assert kinds == {"long"}
+
+
+def test_triangles_do_not_tell_the_calls_of_a_pair_apart(spark, small_dir, monkeypatch):
+    plans, write = [], G.materialize
+    for module in (G, graph):
+        monkeypatch.setattr(module, "materialize", lambda s, df, purpose: plans.append(_plan(df)) or write(s, df, purpose))
+    graph.triangle_counts(spark, small_dir)
+    assert any("call_messages" in p for p in plans)
+    assert not any(re.search(r"Aggregate\(keys=\[[^\]]*calltime", p) for p in plans)
