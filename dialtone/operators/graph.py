@@ -206,6 +206,10 @@ def communities(spark: SparkSession, nodes: DataFrame, pairs: DataFrame) -> Data
     return nodes.join(named, "tel", "left").select("tel", F.coalesce("community", "tel").alias("community"))
 
 
+# Share of the numbers below which following those that fell costs less than looking at all.
+FEW_FALLEN = 0.02
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """How deep in the core of the graph each number lies: ``tel, core`` for every number with an edge.
 
@@ -215,19 +219,30 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     until nothing falls any further.  Contacts are counted by value before
     they reach a number, and there are fewer different values than twice the
     square root of the edges, so a number with many contacts gathers few rows.
+    Once few numbers fall in a round, the next one looks only at those that had
+    counted on them: the last numbers fall one after another, over many rounds.
     """
     spark = edges.sparkSession
+    edges, numbers = _short_ids(edges)
     arcs = materialize(spark, _both_ways(edges), "cores/arcs")
-    cores = materialize(spark, arcs.groupBy(F.col("src").alias("tel")).agg(F.count(F.lit(1)).alias("core")), "cores/cores")
+    cores = numbers.select("id", F.col("partners").alias("core"))
+    n_numbers = cores.count()
     from_the_top = Window.partitionBy("src").orderBy(F.desc("core"))
-    total = None
+    unsure = arcs
     while True:
-        before, total = total, cores.agg(F.sum("core")).first()[0]
-        if before == total:
-            return cores
-        held = arcs.join(cores.withColumnRenamed("tel", "dst"), "dst").groupBy("src", "core").agg(F.count(F.lit(1)).alias("n"))
-        reached = held.select("src", F.least("core", F.sum("n").over(from_the_top)).alias("h"))
-        cores = materialize(spark, reached.groupBy(F.col("src").alias("tel")).agg(F.max("h").alias("core")), "cores/cores")
+        held = unsure.join(cores.withColumnRenamed("id", "dst").hint("shuffle_hash"), "dst").groupBy("src", "core").agg(F.count(F.lit(1)).alias("n"))
+        reached = held.select("src", F.least("core", F.sum("n").over(from_the_top)).alias("h")).groupBy(
+            F.col("src").alias("id")).agg(F.max("h").alias("now"))
+        fallen = materialize(spark, cores.join(reached, "id").where("now < core").select("id", "now", F.col("core").alias("was")), "cores/fallen")
+        n_fallen = fallen.count()
+        if n_fallen == 0:
+            return numbers.join(cores, "id").select("tel", "core")
+        cores = materialize(spark, cores.join(fallen, "id", "left").select("id", F.coalesce("now", "core").alias("core")), "cores/cores")
+        unsure = arcs
+        if n_fallen < FEW_FALLEN * n_numbers:
+            let_down = arcs.join(fallen.withColumnRenamed("id", "src"), "src").join(cores.withColumnRenamed("id", "dst"), "dst").where(
+                "now < core AND core <= was").select(F.col("dst").alias("src")).distinct()
+            unsure = arcs.join(materialize(spark, let_down, "cores/let_down"), "src", "left_semi")
 
 
 def news_times(calls: DataFrame, sources: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def scheduled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_graph_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep inside the tightly knit core of the call graph each number lies."""
-    return G.core_numbers(G.undirected_edges(C.call_keys(read_messages(spark, data_dir))))
+    return G.core_numbers(_edges(spark, data_dir))
 
 
 def news_spread_times(spark: SparkSession, data_dir: str) -> DataFrame:

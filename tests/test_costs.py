@@ -48,6 +48,17 @@ def test_plain_messages_parse_as_any_other_json(spark):
     assert all(r.p == r.q for r in rows), [r for r in rows if r.p != r.q]
 
 
+def test_late_rounds_of_cores_follow_only_numbers_that_fell(spark, monkeypatch):
+    written, write = [], G.materialize
+    monkeypatch.setattr(G, "materialize", lambda s, df, purpose: written.append((purpose, write(s, df, purpose))) or written[-1][1])
+    ring = [(f"r{k:03}", f"r{(k + 1) % 400:03}") for k in range(400)]
+    chain = [(f"c{k:02}", f"c{k + 1:02}") for k in range(10)]
+    got = {r.tel: r.core for r in G.core_numbers(spark.createDataFrame(ring + chain, "a string, b string")).collect()}
+    assert got == {a: 2 for a, _ in ring} | {f"c{k:02}": 1 for k in range(11)}
+    followed = [df.count() for purpose, df in written if purpose == "cores/let_down"]
+    assert followed and max(followed) <= 4
+
+
 def test_lists_of_contacts_travel_as_short_ids(spark, monkeypatch):
     lists, write = [], G.materialize
     monkeypatch.setattr(G, "materialize", lambda s, df, purpose: lists.append(df.schema) or write(s, df, purpose))
